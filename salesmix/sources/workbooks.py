@@ -1,0 +1,67 @@
+"""Turn workbooks held in a binary column into rows, on the executors."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from salesmix.sources import xlsx
+
+# The helper travels with the tasks, so executors do not need this package installed.
+cloudpickle.register_pickle_by_value(xlsx)
+
+ROWS_PER_BLOCK = 10_000
+
+_BLOCK_SCHEMA = """
+    file_name string, exported_at timestamp_ntz, readable boolean, sheet string,
+    absent array<string>, rows array<struct<sheet_row: bigint, cells: array<string>>>
+"""
+
+
+def read_sheet_rows(files: DataFrame, request: xlsx.Request) -> DataFrame:
+    """Give one row per filled row below the header of each requested sheet.
+
+    `cells` holds the text under each requested header, null where blank; `absent` lists the headers
+    that the sheet lacks. A sheet without rows still gives one row, whose `cells` is null, and so
+    does a broken workbook, with `readable` false.
+
+    Unpacking costs far more than moving the zipped bytes, so the files are evened out first.
+    """
+    schema = StructType.fromDDL(_BLOCK_SCHEMA)
+    arrow_schema = to_arrow_schema(schema)
+    read_sheets, damage = xlsx.read_sheets, xlsx.DAMAGE
+
+    def blocks_of(file: dict) -> Iterator[dict]:
+        try:
+            sheets = read_sheets(file.pop("file_bytes"), request)
+        except damage:
+            yield {**file, "readable": False, "absent": [], "rows": []}
+            return
+        for name, absent, rows in sheets:
+            for start in range(0, len(rows) or 1, ROWS_PER_BLOCK):
+                block = rows[start : start + ROWS_PER_BLOCK]
+                yield {**file, "readable": True, "sheet": name, "absent": absent, "rows": block}
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pending, size = [], 0
+        for batch in batches:
+            for block in (block for file in batch.to_pylist() for block in blocks_of(file)):
+                pending.append(block)
+                size += len(block["rows"]) + 1
+                if size >= ROWS_PER_BLOCK:
+                    yield pa.RecordBatch.from_pylist(pending, arrow_schema)
+                    pending, size = [], 0
+        if pending:
+            yield pa.RecordBatch.from_pylist(pending, arrow_schema)
+
+    return (
+        files.select("file_name", "exported_at", "file_bytes")
+        .hint("rebalance")
+        .mapInArrow(unpack, schema)
+        .selectExpr("* EXCEPT (rows)", "inline_outer(rows)")
+    )
