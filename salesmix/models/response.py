@@ -1,0 +1,148 @@
+"""How sales respond to price and to advertising, per brand and product group.
+
+Both are least-squares slopes within series: each SKU and marketplace is compared only with itself,
+so that dear or heavily advertised products are not mistaken for an effect.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from salesmix.analytics.availability import months_out_of_stock
+from salesmix.functions.numbers import ZERO_TOLERANCE, snap_to_zero
+from salesmix.models.panel import monthly_activity
+from salesmix.operators.catalog import require_product
+from salesmix.operators.sharing import shared
+from salesmix.operators.skew import attach_group_totals, group_totals
+from salesmix.schemas import MONTH, PRODUCT, SERIES
+
+# A month in which more of the units than this were liquidated or promoted is not an ordinary one.
+MAX_DISCOUNTED_SHARE = 0.2
+
+# With fewer degrees of freedom than this, a group gets no estimate of incrementality.
+MIN_DEGREES_OF_FREEDOM = 10
+
+
+def price_elasticity(daily_sales: DataFrame, products: DataFrame) -> DataFrame:
+    """Fit the percent change in monthly Amazon units per percent change in price.
+
+    It is null for a group whose prices never moved.
+    """
+    spread, covariation = F.sum("price_spread"), F.sum("covariation")
+    per_series = (
+        monthly_activity(daily_sales)
+        .where(f"qty > {ZERO_TOLERANCE}D AND price > {ZERO_TOLERANCE}D")
+        .groupBy(*SERIES)
+        .agg(
+            F.expr("count(*) AS months"),
+            F.expr("regr_sxx(ln(qty), ln(price)) AS price_spread"),
+            F.expr("regr_sxy(ln(qty), ln(price)) AS covariation"),
+        )
+    )
+    slope = F.when(spread >= ZERO_TOLERANCE, snap_to_zero(F.try_divide(covariation, spread)))
+    return (
+        require_product(per_series, products)
+        .groupBy(*PRODUCT)
+        .agg(
+            F.expr("sum(months) AS observations"),
+            F.expr("count(*) AS series"),
+            slope.alias("elasticity"),
+        )
+    )
+
+
+def ppc_incrementality(
+    daily_sales: DataFrame,
+    sku_ppc: DataFrame,
+    promotions: DataFrame,
+    stockouts: DataFrame,
+    products: DataFrame,
+) -> DataFrame:
+    """Estimate which share of a group's advertising orders would not have come anyway.
+
+    Regressing sales on advertising orders would credit advertising with every swing in demand, as
+    both rise together. The advertised *share* s of the orders is free of that. If a fraction k of
+    advertising orders is additional, orders = demand / (1 - k * s), so the slope b of log orders on
+    s gives k = b / (1 + b * s). With pure displacement, the slope is 0.
+
+    Only ordinary months in stock count, and each marketplace's month-to-month swings are removed.
+    The shares are limited to between 0 and 1, and `share_low` to `share_high` is a 95% interval.
+    This is an observation, not an experiment: a seller who advertises more just when demand rises
+    gets too high a figure, and chance variation in small series pulls it toward 0.
+    """
+    month = F.expr("trunc(date, 'month') AS month_start")
+    advertised = shared(
+        sku_ppc.groupBy(*SERIES, month).agg(F.expr("coalesce(sum(ppc_orders), 0) AS ppc_orders"))
+    )
+    promoted = promotions.groupBy(*SERIES, month).agg(F.expr("sum(qty) AS promotion_qty"))
+    ordinary = (
+        monthly_activity(daily_sales)
+        .join(advertised, MONTH, "left")
+        .join(promoted, MONTH, "left")
+        .join(months_out_of_stock(stockouts), MONTH, "left")
+        .where("out_days IS NULL")
+        .where(f"liquidation_qty + coalesce(promotion_qty, 0) < {MAX_DISCOUNTED_SHARE} * qty")
+        .selectExpr(*MONTH, "ln(lines) AS y", "least(greatest(ppc_orders, 0) / lines, 1) AS share")
+    )
+    fits = (
+        require_product(_remove_series_and_month_effects(ordinary), products)
+        .groupBy(*PRODUCT)
+        .agg(
+            F.expr("count(*) AS observations"),
+            F.expr("count(*) - round(sum(1 / months)) - 1 AS freedom"),
+            F.expr("avg(share) AS advertised_share"),
+            *(F.expr(f"sum({a} * {b}) AS {a}{b}") for a, b in ("xx", "xy", "yy")),
+        )
+        .selectExpr(
+            "*",
+            f"if(freedom >= {MIN_DEGREES_OF_FREEDOM} AND xx >= {ZERO_TOLERANCE}D, xy / xx, NULL)"
+            " AS slope",
+        )
+        .selectExpr("*", "1.96 * sqrt(try_divide(greatest(yy - slope * xy, 0), freedom * xx)) AS margin")
+    )
+    totals = require_product(advertised, products).groupBy(*PRODUCT).agg(
+        F.expr("sum(ppc_orders) AS ppc_orders")
+    )
+    return (
+        totals.join(fits, PRODUCT, "left")
+        .selectExpr(
+            *PRODUCT,
+            "ppc_orders",
+            "coalesce(observations, 0) AS observations",
+            "advertised_share",
+            f"{_additional_share('slope')} AS incremental_share",
+            f"{_additional_share('(slope - margin)')} AS share_low",
+            f"{_additional_share('(slope + margin)')} AS share_high",
+        )
+        .selectExpr(
+            "*",
+            "ppc_orders * incremental_share AS incremental_orders",
+            "ppc_orders * (1 - incremental_share) AS displaced_orders",
+        )
+    )
+
+
+def _remove_series_and_month_effects(observed: DataFrame) -> DataFrame:
+    """Keep the advertised series; give `x` and `y` as deviations from series and month means."""
+    series = Window.partitionBy(*SERIES)
+    centred = shared(
+        observed.select(
+            *MONTH,
+            "share",
+            F.count("*").over(series).alias("months"),
+            F.max("share").over(series).alias("top_share"),
+            (F.col("share") - F.avg("share").over(series)).alias("x"),
+            (F.col("y") - F.avg("y").over(series)).alias("y"),
+        ).where("months > 1 AND top_share > 0")
+    )
+    period = ["marketplace", "month_start"]
+    means = group_totals(centred, period, "sku", F.expr("avg(x) AS mean_x"), F.expr("avg(y) AS mean_y"))
+    return attach_group_totals(centred, means, period, "sku").withColumns(
+        {"x": F.expr("x - mean_x"), "y": F.expr("y - mean_y")}
+    )
+
+
+def _additional_share(slope: str) -> str:
+    rising = f"least({slope} / (1 + {slope} * advertised_share), 1)"
+    return f"CASE WHEN {slope} > 0 THEN {rising} WHEN {slope} <= 0 THEN 0 END"
