@@ -1,6 +1,6 @@
 """The two hand-kept maps: from listing (ASIN) to SKU, and from SKU to brand and product group.
 
-Both grow with the catalogue, so neither is ever forced into a broadcast.
+Both grow with the catalogue, so neither is broadcast without a check of its size.
 """
 
 from __future__ import annotations
@@ -8,6 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesmix.operators.skew import join_lookup
+
 
 def listing_skus(asin_map: DataFrame) -> DataFrame:
     """Reduce the listing map to its different complete (asin, sku) pairs."""
@@ -19,7 +21,7 @@ def map_asin_to_sku(rows: DataFrame, listings: DataFrame) -> DataFrame:
 
     A listing with several SKUs gives its whole row to each of them.
     """
-    return rows.join(listings, "asin")
+    return join_lookup(rows, listings, ["asin"])
 
 
 def product_lookup(product_map: DataFrame) -> DataFrame:

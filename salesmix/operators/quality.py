@@ -43,9 +43,8 @@ def order_exceptions(order_lines: DataFrame, listings: DataFrame, limits: DataFr
     `reason` is one of the reasons to reject a line, or no_sku, or no_limit. A line lacks a limit
     once for each of its SKUs that has none.
     """
-    inspected = split_channels(inspect_orders(order_lines))
-    links = listings.withColumnRenamed("asin", "linked_asin")
-    mapped = inspected.join(links, F.expr("asin = linked_asin AND reason IS NULL"), "left")
+    inspected = split_channels(inspect_orders(order_lines)).selectExpr("*", "reason IS NULL AS clean")
+    mapped = join_lookup(inspected, listings.selectExpr("*", "true AS clean"), ["asin", "clean"], "left")
     reason = f"""
         CASE
             WHEN reason IS NOT NULL THEN reason

@@ -2,7 +2,7 @@
 
 The steps pass on *tallies*: rows that stand for `line_count` order lines, with their total `qty`
 and `receipts`, their mean `unit_price` and their `last_exported_at`. Tallies can be added up again
-at any coarser grain. So the lines are folded before they meet any lookup, which shrinks a
+at any coarser grain. So the lines can be folded before they are shuffled, which shrinks a
 best-selling listing to a few rows per day, and new loads can be merged into stored days.
 
 All prices are plain means, from lines to days and from days to months; none is weighted by units.
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from salesmix.operators.catalog import map_asin_to_sku
 from salesmix.operators.limits import IS_LIQUIDATION, attach_price_limit
+from salesmix.operators.sizes import fits_broadcast
 from salesmix.schemas import DAY, MONTH, PRODUCT
 
 # The kinds of daily sales, each with the prefix of its columns in the ledgers.
@@ -22,6 +23,8 @@ KINDS = {"Amazon": "amazon", "Liquidation": "liquidation", "Non-Amazon": "non_am
 
 DAILY_SALES_COLUMNS = ["kind", *DAY, "line_count", "qty", "unit_price"]
 
+_LISTING_DAY = ("asin", "marketplace", "date", "channel")
+
 
 def tally_orders(orders: DataFrame, by_price: bool) -> DataFrame:
     """Fold channel-labelled order lines into tallies per listing, marketplace, day and channel.
@@ -29,7 +32,7 @@ def tally_orders(orders: DataFrame, by_price: bool) -> DataFrame:
     With `by_price`, lines at different unit prices stay apart, as the liquidation test needs. Lines
     without a marketplace belong to no report and are dropped.
     """
-    keys = ["asin", "marketplace", "date", "channel"]
+    keys = list(_LISTING_DAY)
     measures = [
         "count(*) AS line_count",
         "sum(qty) AS qty",
@@ -43,6 +46,28 @@ def tally_orders(orders: DataFrame, by_price: bool) -> DataFrame:
     return orders.where("marketplace IS NOT NULL").groupBy(*keys).agg(*map(F.expr, measures))
 
 
+def sku_tallies(
+    orders: DataFrame, listings: DataFrame, limits: DataFrame | None = None
+) -> DataFrame:
+    """Turn channel-labelled order lines into tallies with a SKU, ready to meet `limits` if given.
+
+    Order lines are never shuffled one by one. If a lookup is too large to broadcast, they are folded
+    first. If all are small, each line is its own tally until the next aggregation folds it.
+    """
+    lookups = [listings] if limits is None else [listings, limits]
+    if not all(map(fits_broadcast, lookups)):
+        return map_asin_to_sku(tally_orders(orders, by_price=limits is not None), listings)
+    lines = orders.where("marketplace IS NOT NULL").selectExpr(
+        *_LISTING_DAY,
+        "unit_price",
+        "1L AS line_count",
+        "qty",
+        "price AS receipts",
+        "exported_at AS last_exported_at",
+    )
+    return map_asin_to_sku(lines, listings)
+
+
 def label_channels(tallies: DataFrame) -> DataFrame:
     """Add `kind` and `month_start` where liquidations do not matter: the kind is the channel."""
     return tallies.selectExpr("*", "channel AS kind", "trunc(date, 'month') AS month_start")

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from salesmix.operators.sizes import fits_broadcast
 from salesmix.session import materialize
 
 # A group is dealt into this many slices, one for each bit of a BIGINT.
@@ -16,13 +17,14 @@ SLICES = 64
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join rows whose keys may be hot to a lookup that was aggregated on the same keys.
+    """Join rows whose keys may be hot to a lookup, which is broadcast only if its size allows.
 
-    Spark broadcasts the lookup if its measured size allows. Otherwise adaptive execution cuts the
-    hot partitions into many tasks, which it can only do if both sides come straight from a
-    shuffle. The rebalance puts that shuffle between the lookup's aggregation and the join.
+    Otherwise adaptive execution cuts the hot partitions into many tasks. It can only do so if both
+    sides come straight from a shuffle, which a lookup aggregated on the join keys would not. The
+    rebalance makes Spark shuffle the lookup afresh.
     """
-    return rows.join(lookup.hint("rebalance"), list(keys), how)
+    prepared = F.broadcast(lookup) if fits_broadcast(lookup) else lookup.hint("rebalance")
+    return rows.join(prepared, list(keys), how)
 
 
 def group_totals(rows: DataFrame, keys: Sequence[str], salt: str, *totals: Column) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The whole attribution as one lazy dataflow, from the nine input tables to the summary.
+"""The whole attribution as one dataflow, from the nine input tables to the summary.
 
     order_lines -> clean -> tally by listing -> SKU -> price limit -> daily -> monthly ledger
     ppc_lines -> distinct -> SKU -> distinct -> group totals ---------------------+   |
@@ -8,15 +8,16 @@
     stockout_lines -> smallest -> first listing -> monthly facts <--------------------+
 
 Every step is a property that builds its DataFrame on first use, so a query opens only the tables
-that it needs and Catalyst sees the whole plan. A job that has stored a step assigns the stored rows
-to that property; the steps that are first used after that build on them.
+that it needs. Up to the monthly ledger the steps are lazy. The later ones read the ledger more than
+once, so using one of them first stores its monthly inputs: the order lines are then scanned a single
+time, and the loss of an executor never sends the job back to them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,12 +28,13 @@ from salesmix.operators import (
     history,
     limits,
     orders,
+    quality,
     reports,
     sales,
     stockouts,
 )
-from salesmix.operators.sharing import shared
 from salesmix.schemas import DAY, HISTORY_TABLES
+from salesmix.session import materialize, run_together
 from salesmix.sources.tables import StoredTables
 
 
@@ -52,6 +54,7 @@ class SalesFlow:
     ) -> None:
         self.tables = tables
         self.rules = rules
+        self._stored: set[str] = set()
 
     @classmethod
     def from_folder(
@@ -60,12 +63,26 @@ class SalesFlow:
         """Start from a folder that holds the input tables as `<name>.parquet`."""
         return cls(StoredTables(spark, folder), rules)
 
-    def resume_from_daily_sales(self, daily_sales: DataFrame) -> None:
-        """Build the later steps on daily sales that were stored, instead of on the order lines."""
-        promoted = sales.label_channels(sales.promotion_tallies(self.promotions))
-        stacked = daily_sales.unionByName(promoted, allowMissingColumns=True)
-        self.daily_sales = daily_sales
-        self.daily_ledger = sales.daily_ledger(stacked)
+    def store(self, *steps: str) -> None:
+        """Compute the named steps side by side and keep them, unless that has been done.
+
+        Steps that are first used from now on build on the stored rows.
+        """
+
+        def compute(step: str) -> DataFrame:
+            return materialize(getattr(self, step))
+
+        if pending := [step for step in steps if step not in self._stored]:
+            stored = run_together(self.listings.sparkSession, [partial(compute, s) for s in pending])
+            self.resume_from(**dict(zip(pending, stored)))
+
+    def resume_from(self, **stored_steps: DataFrame) -> None:
+        """Take steps from rows that are already stored, instead of computing them."""
+        for step, rows in stored_steps.items():
+            if not isinstance(getattr(type(self), step, None), cached_property):
+                raise ValueError(f"the flow has no step called {step}")
+            setattr(self, step, rows)
+            self._stored.add(step)
 
     # Lookups
 
@@ -133,12 +150,12 @@ class SalesFlow:
         return mapped.select(*DAY, "channel", "qty", "price", "unit_price")
 
     @cached_property
-    def listing_tallies(self) -> DataFrame:
-        return sales.tally_orders(self.clean_orders, by_price=True)
+    def order_exceptions(self) -> DataFrame:
+        return quality.order_exceptions(self.tables["order_lines"], self.listings, self.price_limits)
 
     @cached_property
     def sku_tallies(self) -> DataFrame:
-        return catalog.map_asin_to_sku(self.listing_tallies, self.listings)
+        return sales.sku_tallies(self.clean_orders, self.listings, self.price_limits)
 
     @cached_property
     def daily_sales(self) -> DataFrame:
@@ -147,9 +164,8 @@ class SalesFlow:
     @cached_property
     def daily_channel_sales(self) -> DataFrame:
         """The Amazon and Non-Amazon rows of `daily_sales`, computed without the limits."""
-        tallies = sales.tally_orders(self.clean_orders, by_price=False)
-        mapped = catalog.map_asin_to_sku(tallies, self.listings)
-        return sales.daily_sales(sales.label_channels(mapped))
+        tallies = sales.sku_tallies(self.clean_orders, self.listings)
+        return sales.daily_sales(sales.label_channels(tallies))
 
     @cached_property
     def monthly_amazon_units(self) -> DataFrame:
@@ -158,6 +174,9 @@ class SalesFlow:
     @cached_property
     def daily_ledger(self) -> DataFrame:
         promoted = sales.promotion_tallies(self.promotions)
+        if "daily_sales" in self._stored:
+            labelled = sales.label_channels(promoted)
+            return sales.daily_ledger(self.daily_sales.unionByName(labelled, allowMissingColumns=True))
         stacked = self.sku_tallies.unionByName(promoted, allowMissingColumns=True)
         return sales.daily_ledger(sales.label_kinds(stacked, self.price_limits))
 
@@ -171,7 +190,7 @@ class SalesFlow:
 
     @cached_property
     def product_ledger(self) -> DataFrame:
-        return shared(catalog.require_product(self.monthly_ledger, self.products))
+        return catalog.require_product(self.monthly_ledger, self.products)
 
     # Attribution
 
@@ -179,19 +198,19 @@ class SalesFlow:
     def monthly_net_sales(self) -> DataFrame:
         return sales.monthly_net_sales(self.product_ledger)
 
-    @cached_property
-    def group_sales(self) -> DataFrame:
-        return attribution.group_sales(self.monthly_net_sales)
-
     @cached_property
     def portions(self) -> DataFrame:
-        return attribution.sku_portions(self.monthly_net_sales, self.group_sales)
+        self.store("product_ledger")
+        net_sales = sales.monthly_net_sales(self.product_ledger)
+        return attribution.sku_portions(net_sales, attribution.group_sales(net_sales))
 
     @cached_property
     def allocation_basis(self) -> DataFrame:
         """Smoothed `portions` with the group's `ppc_total`, which rides on the same salted join."""
-        groups = attribution.attach_ppc_totals(self.group_sales, self.ppc_totals)
-        portions = attribution.sku_portions(self.monthly_net_sales, groups)
+        self.store("product_ledger", "ppc_totals")
+        net_sales = sales.monthly_net_sales(self.product_ledger)
+        groups = attribution.attach_ppc_totals(attribution.group_sales(net_sales), self.ppc_totals)
+        portions = attribution.sku_portions(net_sales, groups)
         return attribution.smooth_portions(portions, self.rules.smoothing_rows)
 
     @cached_property
@@ -211,6 +230,7 @@ class SalesFlow:
 
     @cached_property
     def monthly_facts(self) -> DataFrame:
+        self.store("product_ledger", "ppc_totals", "sku_stockouts", "history_types")
         typed = self.direct_types.unionByName(self.allocated_types.drop("has_ppc_total"))
         return reports.monthly_facts(typed, self.sku_stockouts)
 
@@ -226,5 +246,6 @@ class SalesFlow:
 
     def allocation_report(self, sales_type: str) -> DataFrame:
         """Lay out the "PPC" or the "Organic" half of the allocation."""
+        self.store("product_ledger", "ppc_totals", "sku_stockouts")
         facts = reports.monthly_facts(self.allocated_types, self.sku_stockouts)
         return reports.monthly_report(facts, sales_type)

@@ -14,6 +14,8 @@ from salesmix.analytics import (
     reconciliation,
     sketches,
 )
+from salesmix.operators.catalog import map_asin_to_sku
+from salesmix.operators.sales import tally_orders
 from salesmix.operators.sharing import shared
 from salesmix.plans.flow import SalesFlow
 from salesmix.session import scratch_path
@@ -23,16 +25,16 @@ from salesmix.sinks.reports import replace_table
 def unit_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every ordered unit per marketplace and month: attributed, set apart or lost on the way."""
     flow = SalesFlow.from_folder(spark, data_dir)
-    flow.listing_tallies = shared(flow.listing_tallies.drop("receipts", "last_exported_at"))
+    tallies = shared(tally_orders(flow.clean_orders, by_price=True))
+    flow.resume_from(sku_tallies=map_asin_to_sku(tallies, flow.listings))
     return reconciliation.unit_reconciliation(
-        flow.listing_tallies, flow.listings, flow.monthly_ledger, flow.products, flow.ppc_totals
+        tallies, flow.listings, flow.monthly_ledger, flow.products, flow.ppc_totals
     )
 
 
 def ppc_allocation_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each group's reported advertising orders beside what the allocation handed to its SKUs."""
     flow = SalesFlow.from_folder(spark, data_dir)
-    flow.ppc_totals = shared(flow.ppc_totals)
     return reconciliation.ppc_allocation_gap(flow.allocation, flow.ppc_totals)
 
 
@@ -155,6 +157,7 @@ def capped_ppc_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
 def whole_unit_ppc_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Advertising orders allocated in whole units that add up to each group's reported total."""
     flow = SalesFlow.from_folder(spark, data_dir)
+    flow.store("monthly_net_sales", "ppc_totals")
     return allocations.whole_unit_ppc_allocation(flow.monthly_net_sales, flow.ppc_totals)
 
 

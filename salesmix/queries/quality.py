@@ -38,8 +38,7 @@ def orders_missing_limit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_exceptions(spark: SparkSession, data_dir: str) -> DataFrame:
     """One work list of all order lines that are rejected, have no SKU or have no limit."""
-    flow = SalesFlow.from_folder(spark, data_dir)
-    listed = quality.order_exceptions(flow.tables["order_lines"], flow.listings, flow.price_limits)
+    listed = SalesFlow.from_folder(spark, data_dir).order_exceptions
     return listed.drop("date", "line_price", "unit_price")
 
 

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -27,6 +29,8 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+_FOLDER_LOCK = threading.Lock()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -44,14 +48,13 @@ def shared_folder(spark: SparkSession) -> str:
     Only a local session may fall back on a temporary folder. A cluster has to name one.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-        if not folder:
-            if context.master.partition("[")[0] != "local":
+    with _FOLDER_LOCK:
+        if context.getCheckpointDir() is None:
+            folder = spark.conf.get("spark.checkpoint.dir", None)
+            if not folder and context.master.partition("[")[0] != "local":
                 raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-            folder = tempfile.mkdtemp(prefix="salesmix-")
-        context.setCheckpointDir(folder)
-    return context.getCheckpointDir()
+            context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="salesmix-"))
+        return context.getCheckpointDir()
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
@@ -67,9 +70,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def materialize_all(*tables: DataFrame) -> list[DataFrame]:
     """Materialize several independent tables side by side."""
-    spark = tables[0].sparkSession
-    shared_folder(spark)
-    return run_together(spark, [rows.checkpoint for rows in tables])
+    return run_together(tables[0].sparkSession, [partial(materialize, rows) for rows in tables])
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:

@@ -9,6 +9,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesmix.operators.sizes import stored_bytes
 from salesmix.schemas import HISTORY_TABLES, TABLE_COLUMNS, InputError, table_schema
 from salesmix.session import run_together
 from salesmix.storage import Folder
@@ -104,8 +105,7 @@ def _spread(rows: DataFrame, table: str) -> DataFrame:
     if table != "order_lines":
         return rows
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    size = rows._jdf.queryExecution().analyzed().stats().sizeInBytes()
-    if not _WORTH_SPREADING_BYTES <= size < cores * _SMALLEST_SPLIT_BYTES // 2:
+    if not _WORTH_SPREADING_BYTES <= stored_bytes(rows) < cores * _SMALLEST_SPLIT_BYTES // 2:
         return rows
     return rows.repartition(cores, F.expr("_metadata.row_index DIV 2048"))
 

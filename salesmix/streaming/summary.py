@@ -87,14 +87,14 @@ class SummaryStream:
         )
         flow = SalesFlow(self._tables, self._rules)
         if daily.loads():
-            flow.resume_from_daily_sales(daily.read(touched))
-            flow.daily_ledger = flow.daily_ledger.where(F.col("month_start").isin(touched))
-            self._ledger.replace(load, flow.product_ledger, touched)
-            flow.product_ledger = self._ledger.read()
+            flow.resume_from(daily_sales=daily.read(touched))
+            ledger = flow.product_ledger.where(F.col("month_start").isin(touched))
+            self._ledger.replace(load, ledger, touched)
+            flow.resume_from(product_ledger=self._ledger.read())
         if ppc.loads():
-            flow.ppc_totals = ppc.read()
+            flow.resume_from(ppc_totals=ppc.read())
         if stockouts.loads():
-            flow.sku_stockouts = stockouts.read()
+            flow.resume_from(sku_stockouts=stockouts.read())
 
         if not self._facts.loads():
             self._facts.replace(load, flow.monthly_facts)
