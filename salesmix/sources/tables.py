@@ -76,6 +76,12 @@ def read_checked_tables(
     return conform_tables(dict(zip(names, opened)))
 
 
+def check_present_tables(spark: SparkSession, folder: str) -> None:
+    """Raise `InputError` if a table of the folder lacks a column, which `read_table` would not."""
+    paths = table_paths(folder, TABLE_COLUMNS)
+    read_checked_tables(spark, paths, [t for t, path in paths.items() if Folder(spark, path).exists()])
+
+
 def conform_tables(tables: Mapping[str, DataFrame | None]) -> dict[str, DataFrame]:
     """Bring tables from any source to the declared columns and types, or raise `InputError`."""
     conformed, problems = {}, []
