@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import sys
+from typing import Literal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -36,9 +37,14 @@ def money(column: str) -> Column:
     return number(column, ignoring=MONEY_MARKS)
 
 
-def whole_number(column: str, kind: str = "int") -> Column:
+def whole_number(column: str, kind: Literal["int", "bigint"] = "int") -> Column:
     """Read a number and cut it toward zero; null if it does not fit the integer type `kind`."""
-    return number(column).try_cast(kind)
+    value = number(column)
+    if kind == "int":
+        return value.try_cast(kind)
+    # A double cannot tell neighbouring BIGINTs apart, so plain digits are read directly.
+    cut = F.when(F.abs(value) < 2.0**63, value).try_cast(kind)
+    return F.when(value.isNotNull(), F.coalesce(F.col(column).try_cast(kind), cut))
 
 
 def round_half_even(column: str) -> Column:

@@ -29,7 +29,9 @@ def sales_type_shares(facts: DataFrame) -> DataFrame:
 def sku_mix_segments(facts: DataFrame, segments: int = 5, seed: int = 1) -> DataFrame:
     """Add a k-means `segment`, numbered from 0, to `sales_type_shares`."""
     shares = materialize(sales_type_shares(facts))
-    if shares.isEmpty():
+    # Spark's k-means fails if it is asked for more clusters than there are different points.
+    segments = shares.select(*SHARES).distinct().limit(segments).count()
+    if segments < 2:
         return shares.withColumn("segment", F.lit(0))
     points = shares.withColumn("features", array_to_vector(F.array(*SHARES)))
     kmeans = KMeans(k=segments, seed=seed, maxIter=50, tol=1e-3, predictionCol="segment")

@@ -19,7 +19,7 @@ def date_stockout_lines(stockout_lines: DataFrame) -> DataFrame:
 def files_without_period(stockout_lines: DataFrame) -> DataFrame:
     """List the inventory files that must be renamed before their rows can count."""
     files = stockout_lines.groupBy("file_name").agg(F.expr("count(*) AS row_count"))
-    return files.where(period_in_name("file_name").isNull())
+    return date_stockout_lines(files).where("month_start IS NULL").drop("month_start")
 
 
 def min_stockout_per_asin(stockout_lines: DataFrame) -> DataFrame:

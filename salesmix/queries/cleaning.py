@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from salesmix.operators import stockouts
 from salesmix.plans.flow import SalesFlow
+from salesmix.session import scratch_path
+from salesmix.sinks.reports import write_report
 from salesmix.sources.tables import read_table
 
 
@@ -44,12 +46,17 @@ def dedupe_ppc_per_sku(spark: SparkSession, data_dir: str) -> DataFrame:
     return SalesFlow.from_folder(spark, data_dir).sku_ppc
 
 
-def min_stockout_per_asin(spark: SparkSession, data_dir: str) -> DataFrame:
+def min_stockout_per_asin(
+    spark: SparkSession, data_dir: str, undated_files: str | None = None
+) -> DataFrame:
     """The smallest stock-out count per listing and month, dated by the export's file name.
 
-    `quality.stockout_files_without_period` lists the files that cannot be dated.
+    The names that give no period are written to `undated_files`.
     """
-    return SalesFlow.from_folder(spark, data_dir).listing_stockouts
+    lines = read_table(spark, data_dir, "stockout_lines")
+    listing = undated_files or scratch_path(spark, "stockout_files_without_period")
+    write_report(stockouts.files_without_period(lines), listing)
+    return stockouts.min_stockout_per_asin(lines)
 
 
 def stockout_per_sku(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,29 +11,30 @@ class Folder:
     """A folder on shared storage, for listings and small marker files. It never removes anything."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
+        self.path = path
         self._jvm = spark.sparkContext._jvm
         self._make_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
-        self._path = self._make_path(path)
-        self._files = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._location = self._make_path(path)
+        self._files = self._location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def exists(self) -> bool:
         """Say whether anything is at the path, which may be a glob."""
-        return bool(self._files.globStatus(self._path))
+        return bool(self._files.globStatus(self._location))
 
     def names(self) -> list[str]:
         """List the folder's entries in order, hidden ones left out; none if it does not exist."""
-        if not self._files.exists(self._path):
+        if not self._files.exists(self._location):
             return []
         # Joined inside the JVM, because fetching an array costs several calls per element.
         file_util = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil")
-        paths = file_util.stat2Paths(self._files.listStatus(self._path))
+        paths = file_util.stat2Paths(self._files.listStatus(self._location))
         listing = getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\n")
         names = (path.rpartition("/")[2] for path in listing.splitlines())
         return sorted(name for name in names if not name.startswith((".", "_")))
 
     def read_text(self, name: str) -> str:
         """Read a small UTF-8 file in the folder."""
-        stream = self._files.open(self._make_path(self._path, name))
+        stream = self._files.open(self._make_path(self._location, name))
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:
@@ -41,8 +42,8 @@ class Folder:
 
     def create_text(self, name: str, text: str) -> None:
         """Create a small UTF-8 file that appears whole or not at all; fail if the name is taken."""
-        target = self._make_path(self._path, name)
-        draft = self._make_path(self._path, f".draft-{uuid.uuid4().hex}")
+        target = self._make_path(self._location, name)
+        draft = self._make_path(self._location, f".draft-{uuid.uuid4().hex}")
         stream = self._files.create(draft, False)
         try:
             stream.write(text.encode())

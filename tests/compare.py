@@ -34,6 +34,8 @@ def connect(folder: str | Path) -> duckdb.DuckDBPyConnection:
     """Open an in-process DuckDB with the tables of a folder as views."""
     database = duckdb.connect()
     for path in Path(folder).glob("*.parquet"):
+        if path.is_dir() and not any(path.iterdir()):
+            continue
         files = path / "*.parquet" if path.is_dir() else path
         database.sql(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
     return database
