@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from string import ascii_lowercase, ascii_uppercase
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from salesmix.functions.text import folded
+
 # Month names as the exports, sheets and reports spell them, whatever the locale.
 MONTH_NAMES = (
     "January",
@@ -47,9 +47,7 @@ def read_date(column: str) -> Column:
 def month_number(name: Column) -> Column:
     """Give 1 to 12 for a full English month name in any case, outer spaces ignored; else null."""
     pairs = ", ".join(f"'{month.lower()}', {n}" for n, month in enumerate(MONTH_NAMES, start=1))
-    # `lower` would make each executor load its Unicode case tables, which takes seconds.
-    folded = F.translate(F.trim(name), ascii_uppercase, ascii_lowercase)
-    return F.try_element_at(F.expr(f"map({pairs})"), folded)
+    return F.try_element_at(F.expr(f"map({pairs})"), folded(name))
 
 
 def date_from_parts(year: Column, month: Column, day: Column | int = 1) -> Column:

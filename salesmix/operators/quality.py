@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesmix.functions.text import folded
 from salesmix.operators.advertising import date_ppc_lines
 from salesmix.operators.history import read_history_cells
 from salesmix.operators.limits import LACKS_LIMIT, attach_price_limit, type_limits, usable_limits
@@ -90,6 +91,23 @@ def skus_missing_product(sources: Iterable[DataFrame], products: DataFrame) -> D
     )
 
 
+def near_miss_keys(unmatched: DataFrame, known: DataFrame, key: str) -> DataFrame:
+    """For unmatched values of `key`, suggest a known one that differs only in case or outer spaces.
+
+    If there are several `candidates`, the suggestion is the first of them.
+    """
+    spellings = (
+        known.select(key)
+        .distinct()
+        .groupBy(folded(key).alias("folded"))
+        .agg(F.min(key).alias("suggestion"), F.expr("count(*) AS candidates"))
+    )
+    written = unmatched.select(key).distinct().withColumn("folded", folded(key))
+    return written.join(spellings, "folded").selectExpr(
+        f"'{key}' AS key_kind", f"{key} AS written", "suggestion", "candidates"
+    )
+
+
 def unusable_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
     """List the advertising, stock-out, limit and history rows that a run cannot fully use.
 

@@ -249,3 +249,14 @@ class SalesFlow:
         self.store("product_ledger", "ppc_totals", "sku_stockouts")
         facts = reports.monthly_facts(self.allocated_types, self.sku_stockouts)
         return reports.monthly_report(facts, sales_type)
+
+    # What the maps lack. A job passes in whichever form of the orders it already has at hand.
+
+    def unmapped_asins(self, ordered: DataFrame) -> DataFrame:
+        """Count the rows without a SKU in `ordered` and in the two other feeds."""
+        feeds = {"orders": ordered, "ppc": self.listing_ppc, "stockouts": self.listing_stockouts}
+        return quality.unmapped_asins(feeds, self.listings)
+
+    def skus_missing_product(self, sold: DataFrame) -> DataFrame:
+        """List the SKUs without a product in `sold`, the advertising and the history sheets."""
+        return quality.skus_missing_product([sold, self.sku_ppc, self.typed_history], self.products)

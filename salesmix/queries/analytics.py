@@ -50,6 +50,17 @@ def revenue_against_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconciliation.revenue_against_receipts(daily)
 
 
+def refund_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly units and money per SKU that the reports count although they were refunded."""
+    flow = SalesFlow.from_folder(spark, data_dir)
+    return reconciliation.refund_exposure(flow.clean_orders, flow.listings)
+
+
+def order_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many months order lines take to be exported, and so how long a month keeps changing."""
+    return reconciliation.order_arrival_lag(SalesFlow.from_folder(spark, data_dir).clean_orders)
+
+
 def observed_normal_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """A normal price per SKU and month from what buyers most often paid, beside the sheet's."""
     flow = SalesFlow.from_folder(spark, data_dir)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from salesmix.operators import catalog, limits, orders, quality, stockouts
+from salesmix.operators.sharing import shared
 from salesmix.plans.flow import SalesFlow
 from salesmix.plans.quarantine import quarantine_unusable
 from salesmix.session import scratch_path
@@ -45,20 +46,24 @@ def order_exceptions(spark: SparkSession, data_dir: str) -> DataFrame:
 def unmapped_asins(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listings whose order, advertising or stock-out rows are lost because they have no SKU."""
     flow = SalesFlow.from_folder(spark, data_dir)
-    feeds = {
-        "orders": flow.clean_orders,
-        "ppc": flow.listing_ppc,
-        "stockouts": flow.listing_stockouts,
-    }
-    return quality.unmapped_asins(feeds, flow.listings)
+    return flow.unmapped_asins(flow.clean_orders)
 
 
 def skus_missing_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """The SKUs with sales or advertising that the monthly reports drop for lack of a product."""
     flow = SalesFlow.from_folder(spark, data_dir)
     ordered = flow.clean_orders.where("marketplace IS NOT NULL").select("asin").distinct()
-    active = [catalog.map_asin_to_sku(ordered, flow.listings), flow.sku_ppc, flow.typed_history]
-    return quality.skus_missing_product(active, flow.products)
+    return flow.skus_missing_product(catalog.map_asin_to_sku(ordered, flow.listings))
+
+
+def near_miss_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The unmatched listings and SKUs that a map does have, in another case or with outer spaces."""
+    flow = SalesFlow.from_folder(spark, data_dir)
+    ordered = shared(flow.clean_orders.select("asin", "marketplace").distinct())
+    sold = catalog.map_asin_to_sku(ordered.where("marketplace IS NOT NULL"), flow.listings)
+    unlisted = flow.skus_missing_product(sold).where("reason = 'not_listed'")
+    asins = quality.near_miss_keys(flow.unmapped_asins(ordered), flow.listings, "asin")
+    return asins.unionByName(quality.near_miss_keys(unlisted, flow.products, "sku"))
 
 
 def stockout_files_without_period(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -68,7 +68,7 @@ def tables(seed: int) -> dict[str, list[tuple]]:
             asin(),
             mostly(price, BAD_MONEY, ODD_MONEY),
             mostly(qty, odd_qty),
-            chance.choice(["No", "No", None]),
+            chance.choice(["No", "No", "No", "No", None, "Yes", " YES", "requested"]),
             mostly(chance.choice(["Amazon US"] * 7 + ["Non-Amazon"]), [None, "non-amazon"]),
             mostly(price, BAD_MONEY, ODD_MONEY),
             f"ORDERS {at:%Y-%m} {chance.choice('ab')}.csv",
