@@ -54,7 +54,8 @@ def whole_unit_ppc_allocation(net_sales: DataFrame, ppc_totals: DataFrame) -> Da
     weighted = net_sales.selectExpr(
         *GROUP, "sku", "net_qty", f"if(net_qty > 0, greatest({billionths}, 1), 0) AS weight"
     )
-    groups = group_totals(weighted, GROUP, "sku", F.expr("greatest(sum(weight), 1) AS group_weight"))
+    group_weight = F.expr("greatest(sum(weight), 1) AS group_weight")
+    groups = group_totals(weighted, GROUP, "sku", group_weight)
     claim = f"{_TO_HAND_OUT} * weight"
     quotas = attach_group_totals(
         weighted, attach_ppc_totals(groups, ppc_totals), GROUP, "sku"

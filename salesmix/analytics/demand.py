@@ -107,7 +107,8 @@ def daily_sales_anomalies(
         # At most 31 entries, one per day of the month.
         .agg(F.expr("map_from_entries(collect_list(struct(day, qty))) AS sold"))
         .selectExpr(
-            *brand_month, f"transform({every_day}, d -> coalesce(try_element_at(sold, d), 0)) AS days"
+            *brand_month,
+            f"transform({every_day}, d -> coalesce(try_element_at(sold, d), 0)) AS days",
         )
         .selectExpr("*", f"{_median_of('days')} AS median_qty")
         .selectExpr("*", "transform(days, qty -> abs(qty - median_qty)) AS distances")

@@ -36,7 +36,7 @@ def listing_families(listings: DataFrame) -> DataFrame:
 
 
 def _stars(edges: DataFrame) -> DataFrame:
-    """Rewire edges from a `node` to a smaller `other` until all point at their component's least."""
+    """Rewire edges, from `node` to a smaller `other`, until all end at their component's least."""
     while True:
         large, small = Observation(), Observation()
         edges = materialize(_small_star(materialize(_large_star(edges, large)), small))

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from salesmix.functions.dates import month_start
 from salesmix.operators.catalog import map_asin_to_sku
 from salesmix.operators.limits import LIMIT_KEY
 from salesmix.operators.sharing import shared
@@ -18,7 +19,7 @@ def monthly_price_tallies(orders: DataFrame, listings: DataFrame) -> DataFrame:
     """Fold Amazon order lines by listing, marketplace, month and unit price, then add the SKU."""
     tallies = (
         orders.where("channel = 'Amazon'")
-        .groupBy("asin", "marketplace", F.expr("trunc(date, 'month') AS month_start"), "unit_price")
+        .groupBy("asin", "marketplace", month_start(), "unit_price")
         .agg(F.expr("count(*) AS line_count"), F.expr("sum(qty) AS qty"))
     )
     return map_asin_to_sku(tallies, listings)
@@ -111,7 +112,7 @@ def liquidation_limit_sensitivity(
 
 
 def liquidation_episodes(daily_sales: DataFrame, max_gap_days: int = 14) -> DataFrame:
-    """Group liquidation days into sell-offs. A pause of more than `max_gap_days` starts a new one."""
+    """Group liquidation days into sell-offs. A pause of over `max_gap_days` starts a new one."""
     in_order = Window.partitionBy(*SERIES).orderBy("date")
     after_pause = F.datediff("date", F.lag("date").over(in_order)) > max_gap_days
     return (

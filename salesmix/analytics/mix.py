@@ -80,7 +80,7 @@ def top_skus_per_group(facts: DataFrame, places: int = 5) -> DataFrame:
 
 
 def monthly_growth(facts: DataFrame) -> DataFrame:
-    """Compare units with exactly one and twelve months earlier; no growth is given on a base of 0."""
+    """Compare units with exactly one and twelve months earlier. Growth needs a base above 0."""
     series = ["sales_type", "sku", "country"]
     by_month = Window.partitionBy(*series).orderBy("month_index")
 

@@ -7,7 +7,9 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesmix.functions.dates import month_start
 from salesmix.operators.catalog import map_asin_to_sku
+from salesmix.operators.skew import join_lookup
 
 # 2^14 registers give a standard error of about 0.8%.
 HLL_LOG_REGISTERS = 14
@@ -27,13 +29,13 @@ def monthly_listing_sketches(orders: DataFrame) -> DataFrame:
     sketch = F.hll_sketch_agg(F.xxhash64("asin"), HLL_LOG_REGISTERS)
     return (
         orders.where(_HAS_LISTING)
-        .groupBy("marketplace", F.expr("trunc(date, 'month') AS month_start"))
+        .groupBy("marketplace", month_start())
         .agg(F.expr("count(*) AS line_count"), sketch.alias("sketch"))
     )
 
 
 def active_listings(sketches: DataFrame) -> DataFrame:
-    """Estimate the different listings per month, per year and overall by merging monthly sketches."""
+    """Estimate the different listings per month, year and overall by merging monthly sketches."""
     periods = "array(left(string(month_start), 7), left(string(month_start), 4), 'all')"
     return (
         sketches.selectExpr("*", f"explode({periods}) AS period")
@@ -78,10 +80,10 @@ def price_quantiles(orders: DataFrame, listings: DataFrame, products: DataFrame)
             F.expr(f"kll_sketch_agg_double(unit_price, {KLL_SIZE}) AS sketch"),
         )
     )
-    quantiles = (f"kll_sketch_get_quantile_double(sketch, {p / 100}D) AS p{p}" for p in (10, 50, 90))
+    quantiles = (f"kll_sketch_get_quantile_double(sketch, 0.{p}D) AS p{p}" for p in (10, 50, 90))
+    groups = products.where("product_group IS NOT NULL")
     return (
-        map_asin_to_sku(by_listing, listings)
-        .join(products.where("product_group IS NOT NULL"), "sku")
+        join_lookup(map_asin_to_sku(by_listing, listings), groups, ["sku"])
         .groupBy("marketplace", "product_group", "year")
         .agg(
             F.expr("sum(line_count) AS line_count"),

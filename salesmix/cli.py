@@ -79,7 +79,7 @@ def _refresh_limits(spark: SparkSession, options: Options) -> None:
 
 def _merge_limits(spark: SparkSession, options: Options) -> None:
     """Store the hand-set limits, and add the default wherever there is none."""
-    flow = SalesFlow(_checked(spark, options, "product_map", "liquidation_limits"))
+    flow = SalesFlow(spark, _checked(spark, options, "product_map", "liquidation_limits"))
     defaults = _settings(default_limits.DefaultLimits, options)
     default_limits.store_limits(flow.price_limits, options.output)
     merged = default_limits.merge_limits(flow.tables["product_map"], options.output, defaults)
@@ -175,5 +175,5 @@ def _parser() -> argparse.ArgumentParser:
             kind = _day if isinstance(field.default, date) else float
             sub.add_argument(f"--{field.name.replace('_', '-')}", type=kind, default=field.default)
     for sub in (watch_orders, watch_summary):
-        sub.add_argument("--every", help='keep running, such as "10 minutes"; else catch up and stop')
+        sub.add_argument("--every", help='such as "10 minutes"; without it, catch up and stop')
     return parser

@@ -67,8 +67,14 @@ def period_in_name(column: str) -> Column:
     leftmost 19xx or 20xx that touches no other digit.
     """
     year = F.regexp_extract(column, _STANDALONE_YEAR, 1)
-    month = month_number(F.regexp_extract(column, _ANY_MONTH, 1)).cast("string")
-    return F.concat(year, F.lit("-"), month, F.lit("-01")).try_cast("date")
+    month = month_number(F.regexp_extract(column, _ANY_MONTH, 1))
+    # The leading zero turns "no match" into year 0 without the cost of a failed cast.
+    return F.make_date(F.nullifzero(F.concat(F.lit("0"), year).cast("int")), month, F.lit(1))
+
+
+def month_start(column: str = "date") -> Column:
+    """Give the first day of a date's month, under the name that the jobs group months by."""
+    return F.expr(f"trunc({column}, 'month') AS month_start")
 
 
 def month_name(column: str) -> Column:

@@ -1,8 +1,8 @@
 """Forecast monthly Amazon units per SKU and marketplace.
 
-Most series are too short and too sparse for a model of their own, so one Poisson regression is fitted
-across all of them. Every past month in which a series was active is an example: from what was known
-then, predict the months that followed.
+Most series are too short and too sparse for a model of their own, so one Poisson regression is
+fitted across all of them. Every past month in which a series was active is an example: from what
+was known then, predict the months that followed.
 """
 
 from __future__ import annotations
@@ -32,6 +32,9 @@ from salesmix.session import materialize, materialize_all
 # A series is forecast if it sold within this many months.
 ACTIVE_MONTHS = 3
 
+# Further ahead, the same month of the year before would not be known yet.
+MAX_HORIZON = 12
+
 # A price this far below its recent high is taken for a sell-off, which often precedes a delisting.
 SELL_OFF_DISCOUNT = 0.2
 
@@ -67,10 +70,10 @@ def demand_forecast(
 ) -> DataFrame:
     """Predict `months` months from `first_month` on, using only what happened before it.
 
-    `actual_qty` shows what really sold, and `baseline_qty` repeats the last month before the forecast.
+    `actual_qty` shows what really sold, and `baseline_qty` repeats the last known month.
     """
-    if not 1 <= months <= LOOKBACK_MONTHS - ACTIVE_MONTHS:
-        raise ValueError(f"months must be from 1 to {LOOKBACK_MONTHS - ACTIVE_MONTHS}, not {months}")
+    if not 1 <= months <= MAX_HORIZON:
+        raise ValueError(f"months must be from 1 to {MAX_HORIZON}, not {months}")
     now = index_of(first_month) - 1
     activity, stockouts, groups = materialize_all(
         monthly_activity(daily_sales), stockouts, products.select("sku", "product_group")
@@ -90,7 +93,7 @@ def demand_forecast(
         fallback=F.expr("greatest(recent_qty, 0)"),
     )
     start = f"DATE '{first_month.replace(day=1).isoformat()}'"
-    actual = activity.where(F.col("t") > now).selectExpr(*SERIES, "month_start", "qty AS actual_qty")
+    actual = activity.where(f"t > {now}").selectExpr(*SERIES, "month_start", "qty AS actual_qty")
     return (
         predicted.withColumn("month_start", F.expr(f"add_months({start}, horizon - 1)"))
         .join(actual, [*SERIES, "month_start"], "left")
@@ -105,7 +108,7 @@ def demand_forecast(
 
 
 def _origins(panel: DataFrame, now: int, months: int) -> DataFrame:
-    """Give one row per active series, month and horizon, with the units that followed as `label`."""
+    """Give one row per active series, month and horizon; `label` is the units that followed."""
     marked = panel.selectExpr(
         "*",
         f"int(coalesce(price <= {1 - SELL_OFF_DISCOUNT} * {trailing('max(price)', 6)}, false))"
@@ -136,19 +139,15 @@ def _origins(panel: DataFrame, now: int, months: int) -> DataFrame:
 
 
 def _last_years_change(past: DataFrame, keys: Sequence[str], months: int, name: str) -> DataFrame:
-    """For each month and horizon, the log change in order lines over the same span a year before."""
+    """For each month and horizon, the log change in order lines over that span a year before."""
     # A month's lines are the base for the origins 12 and 13 months on, and one origin's outcome.
     roles = "stack(3, t + 12, lines / 2, 0D, t + 13, lines / 2, 0D, t + 12 - horizon, 0D, lines)"
-    prior = SEASON_PRIOR_LINES
+    change = f"ln((sum(outcome) + {SEASON_PRIOR_LINES}) / (sum(base) + {SEASON_PRIOR_LINES}))"
     return (
         past.groupBy(*keys, "t")
         .agg(F.expr("double(sum(lines)) AS lines"))
         .selectExpr("*", f"explode(sequence(1, {months})) AS horizon")
         .selectExpr(*keys, "horizon", f"{roles} AS (t, base, outcome)")
         .groupBy(*keys, "t", "horizon")
-        .agg(
-            F.expr(
-                f"if(count_if(base > 0) = 2, ln((sum(outcome) + {prior}) / (sum(base) + {prior})), 0)"
-            ).alias(name)
-        )
+        .agg(F.expr(f"if(count_if(base > 0) = 2, {change}, 0) AS {name}"))
     )

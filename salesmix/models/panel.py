@@ -72,7 +72,8 @@ def monthly_panel(activity: DataFrame, stockouts: DataFrame, last_month: int) ->
     return (
         activity.where(F.col("t").between(first_month, last_month))
         .withColumn("next_sale", next_sale)
-        .selectExpr("*", f"explode(sequence(0, least(next_sale - t - 1, {LOOKBACK_MONTHS}))) AS idle")
+        .selectExpr("*", f"least(next_sale - t - 1, {LOOKBACK_MONTHS}) AS quiet_months")
+        .selectExpr("*", "explode(sequence(0, quiet_months)) AS idle")
         .selectExpr(
             *SERIES,
             "t + idle AS t",
@@ -98,7 +99,8 @@ def fit_and_predict(
         count, varies = examples.selectExpr("count(*)", "min(label) < max(label)").first()
         if count < 5 * len(features) or not varies:
             return cases.withColumn("prediction", fallback)
-        model = GeneralizedLinearRegression(family=family, regParam=1 / count, tol=1e-3).fit(examples)
+        regression = GeneralizedLinearRegression(family=family, regParam=1 / count, tol=1e-3)
+        model = regression.fit(examples)
     finally:
         examples.unpersist()
     return model.transform(cases.withColumn("features", vector))

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmix.analytics.availability import months_out_of_stock
+from salesmix.functions.dates import month_start
 from salesmix.functions.numbers import ZERO_TOLERANCE, snap_to_zero
 from salesmix.models.panel import monthly_activity
 from salesmix.operators.catalog import require_product
@@ -71,11 +72,9 @@ def ppc_incrementality(
     This is an observation, not an experiment: a seller who advertises more just when demand rises
     gets too high a figure, and chance variation in small series pulls it toward 0.
     """
-    month = F.expr("trunc(date, 'month') AS month_start")
-    advertised = shared(
-        sku_ppc.groupBy(*SERIES, month).agg(F.expr("coalesce(sum(ppc_orders), 0) AS ppc_orders"))
-    )
-    promoted = promotions.groupBy(*SERIES, month).agg(F.expr("sum(qty) AS promotion_qty"))
+    reported = F.expr("coalesce(sum(ppc_orders), 0) AS ppc_orders")
+    advertised = shared(sku_ppc.groupBy(*SERIES, month_start()).agg(reported))
+    promoted = promotions.groupBy(*SERIES, month_start()).agg(F.expr("sum(qty) AS promotion_qty"))
     ordinary = (
         monthly_activity(daily_sales)
         .join(advertised, MONTH, "left")
@@ -99,11 +98,10 @@ def ppc_incrementality(
             f"if(freedom >= {MIN_DEGREES_OF_FREEDOM} AND xx >= {ZERO_TOLERANCE}D, xy / xx, NULL)"
             " AS slope",
         )
-        .selectExpr("*", "1.96 * sqrt(try_divide(greatest(yy - slope * xy, 0), freedom * xx)) AS margin")
-    )
-    totals = require_product(advertised, products).groupBy(*PRODUCT).agg(
-        F.expr("sum(ppc_orders) AS ppc_orders")
+        .withColumn("noise", F.expr("try_divide(greatest(yy - slope * xy, 0), freedom)"))
+        .withColumn("margin", F.expr("1.96 * sqrt(try_divide(noise, xx))"))
     )
+    totals = require_product(advertised, products).groupBy(*PRODUCT).agg(reported)
     return (
         totals.join(fits, PRODUCT, "left")
         .selectExpr(
@@ -137,7 +135,8 @@ def _remove_series_and_month_effects(observed: DataFrame) -> DataFrame:
         ).where("months > 1 AND top_share > 0")
     )
     period = ["marketplace", "month_start"]
-    means = group_totals(centred, period, "sku", F.expr("avg(x) AS mean_x"), F.expr("avg(y) AS mean_y"))
+    averages = F.expr("avg(x) AS mean_x"), F.expr("avg(y) AS mean_y")
+    means = group_totals(centred, period, "sku", *averages)
     return attach_group_totals(centred, means, period, "sku").withColumns(
         {"x": F.expr("x - mean_x"), "y": F.expr("y - mean_y")}
     )

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmix.functions.dates import date_from_parts
+from salesmix.functions.dates import date_from_parts, month_start
 from salesmix.operators.catalog import map_asin_to_sku, require_product
 from salesmix.operators.sharing import with_parsed
 from salesmix.schemas import DAY, GROUP, SERIES
@@ -47,7 +47,7 @@ def ppc_totals(sku_counts: DataFrame, products: DataFrame) -> DataFrame:
 
     Days are folded into months first, so only one row per SKU and month meets the product map.
     """
-    monthly = sku_counts.groupBy(*SERIES, F.expr("trunc(date, 'month') AS month_start")).agg(
+    monthly = sku_counts.groupBy(*SERIES, month_start()).agg(
         F.expr("sum(ppc_orders) AS ppc_orders")
     )
     return (

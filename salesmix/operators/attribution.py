@@ -50,7 +50,7 @@ def allocate_ppc(smoothed: DataFrame, missing_ppc: MissingPpc = "unattributed")
     """Give each SKU its smoothed portion of `ppc_total`; the rest of its net units are organic.
 
     Units and price are each rounded to whole numbers by themselves, so the two parts may miss
-    `product_sum` by 1. Without a `ppc_total` both parts are null, unless `missing_ppc` is "organic".
+    `product_sum` by 1. Without a `ppc_total` both are null, unless `missing_ppc` is "organic".
     """
     totals = {"unattributed": "ppc_total", "organic": "coalesce(ppc_total, 0)"}
     if missing_ppc not in totals:

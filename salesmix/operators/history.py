@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmix.functions.dates import date_from_parts
+from salesmix.functions.dates import date_from_parts, month_start
 from salesmix.functions.numbers import number, whole_number
 from salesmix.operators.sharing import with_parsed
 from salesmix.schemas import DAY, SERIES
@@ -40,6 +40,6 @@ def history_entries(history: DataFrame) -> DataFrame:
 
 def monthly_history(entries: DataFrame) -> DataFrame:
     """Total `history_entries` by month. The price is the plain mean of the entries' prices."""
-    return entries.groupBy("sales_type", *SERIES, F.expr("trunc(date, 'month') AS month_start")).agg(
+    return entries.groupBy("sales_type", *SERIES, month_start()).agg(
         F.expr("coalesce(sum(qty), 0) AS sales_qty"), F.expr("avg(unit_price) AS avg_sale_price")
     )

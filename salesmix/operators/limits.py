@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmix.functions.dates import date_from_parts
+from salesmix.functions.dates import date_from_parts, month_start
 from salesmix.functions.numbers import number, whole_number
 from salesmix.operators.sharing import with_parsed
 from salesmix.operators.skew import join_lookup
@@ -45,24 +45,25 @@ def usable_limits(sheet: DataFrame) -> DataFrame:
 
 
 def price_limits(sheet: DataFrame) -> DataFrame:
-    """Give each SKU and month one limit: the highest, so an order counts if any row would take it."""
+    """Give each SKU and month one limit: the highest, so an order counts if any row takes it."""
     highest = "max(struct(price_limit, normal_price, -liquidation_limit AS negated)) AS best"
     return (
         usable_limits(sheet)
         .groupBy(*LIMIT_KEY)
-        .agg(F.expr(highest))
+        # Asked for by itself, the price limit needs no sort; the struct is then pruned away.
+        .agg(F.expr(highest), F.expr("max(price_limit) AS price_limit"))
         .selectExpr(
             *LIMIT_KEY,
             "best.normal_price",
             "-best.negated AS liquidation_limit",
-            "best.price_limit",
+            "price_limit",
         )
     )
 
 
 def attach_price_limit(sales: DataFrame, limits: DataFrame) -> DataFrame:
     """Add `month_start` and the `price_limit` of that month, null where the SKU has none."""
-    dated = sales.withColumn("month_start", F.trunc("date", "month"))
+    dated = sales.withColumn("month_start", month_start())
     return join_lookup(dated, limits.select(*LIMIT_KEY, "price_limit"), LIMIT_KEY, "left")
 
 
@@ -84,7 +85,7 @@ def _pick_lines(sku_orders: DataFrame, limits: DataFrame, condition: str) -> Dat
 def generate_limits(
     product_map: DataFrame, start: date, end: date, normal_price: float, liquidation_limit: float
 ) -> DataFrame:
-    """Give every SKU the same limit for each monthly step from `start` up to but excluding `end`."""
+    """Give every SKU the same limit for each monthly step from `start` to just before `end`."""
     steps = _monthly_steps(start, end)
     first_month = f"DATE '{start.replace(day=1).isoformat()}'"
     return (

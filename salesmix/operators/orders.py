@@ -25,7 +25,7 @@ _FIRST_FAULT = f"""
 
 
 def inspect_orders(order_lines: DataFrame) -> DataFrame:
-    """Add `date`, `line_price`, `amount_paid`, `unit_price` and the first `reason` to reject a line."""
+    """Add `date`, `line_price`, `amount_paid`, `unit_price` and any `reason` to reject a line."""
     parsed = with_parsed(
         order_lines,
         date=read_date("order_date"),
@@ -79,7 +79,7 @@ def orders_missing_unit_price(inspected: DataFrame) -> DataFrame:
 
 
 def split_channels(orders: DataFrame) -> DataFrame:
-    """Add `channel`: Non-Amazon if the export says exactly that, else Amazon, even if it is blank."""
+    """Add `channel`: Non-Amazon if the export says exactly that, else Amazon, even if blank."""
     return orders.selectExpr(
         "*", "if(sales_channel <=> 'Non-Amazon', 'Non-Amazon', 'Amazon') AS channel"
     )

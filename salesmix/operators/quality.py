@@ -17,6 +17,7 @@ from salesmix.operators.sharing import shared
 from salesmix.operators.skew import join_lookup
 from salesmix.operators.stockouts import date_stockout_lines
 from salesmix.schemas import HISTORY_TABLES, TABLE_COLUMNS
+from salesmix.session import materialize
 
 # For each checked table: how its cells are read, then its keys, its period and its measures.
 _ROW_CHECKS = {
@@ -44,8 +45,9 @@ def order_exceptions(order_lines: DataFrame, listings: DataFrame, limits: DataFr
     `reason` is one of the reasons to reject a line, or no_sku, or no_limit. A line lacks a limit
     once for each of its SKUs that has none.
     """
-    inspected = split_channels(inspect_orders(order_lines)).selectExpr("*", "reason IS NULL AS clean")
-    mapped = join_lookup(inspected, listings.selectExpr("*", "true AS clean"), ["asin", "clean"], "left")
+    inspected = split_channels(inspect_orders(order_lines)).withColumn("clean", F.isnull("reason"))
+    for_clean_lines = listings.withColumn("clean", F.lit(True))
+    mapped = join_lookup(inspected, for_clean_lines, ["asin", "clean"], "left")
     reason = f"""
         CASE
             WHEN reason IS NOT NULL THEN reason
@@ -162,23 +164,24 @@ def overlapping_order_exports(order_lines: DataFrame) -> DataFrame:
     Files are never compared in pairs. Each different line is credited to the first file that holds
     it, and whatever else a file holds was seen before.
     """
-    files = shared(
-        order_lines.groupBy("file_name").agg(
-            F.expr("min(exported_at) AS first_exported_at"), F.expr("count(*) AS line_count")
-        )
+    sizes = order_lines.groupBy("file_name").agg(
+        F.expr("min(exported_at) AS first_exported_at"), F.expr("count(*) AS line_count")
     )
+    # Numbers in sorted order need not be consecutive, so no task has to see all files.
+    in_order = sizes.orderBy("first_exported_at", "file_name")
+    files = materialize(in_order.withColumn("place", F.monotonically_increasing_id()))
     copies = shared(order_lines.groupBy("file_name", *_ORDER_CELLS).count())
     different = copies.groupBy("file_name").agg(F.expr("count(*) AS different_lines"))
     introduced = (
-        join_lookup(copies, files.drop("line_count"), ["file_name"])
+        join_lookup(copies, files.select("file_name", "place"), ["file_name"])
         .groupBy(*_ORDER_CELLS)
-        .agg(F.expr("min(struct(first_exported_at, file_name, count)) AS first_file"))
-        .groupBy("first_file.file_name")
-        .agg(F.expr("sum(first_file.count) AS new_lines"))
+        .agg(F.expr("min(place) AS first_place"), F.expr("min_by(count, place) AS count"))
+        .groupBy(F.expr("first_place AS place"))
+        .agg(F.expr("sum(count) AS new_lines"))
     )
     return (
         files.join(different, "file_name")
-        .join(introduced, "file_name", "left")
+        .join(introduced, "place", "left")
         .selectExpr(
             "file_name",
             "line_count",

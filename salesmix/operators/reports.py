@@ -13,13 +13,14 @@ from pyspark.sql import functions as F
 from salesmix.functions.dates import month_name, report_date
 from salesmix.operators.catalog import attach_product
 from salesmix.operators.stockouts import attach_stockout_days
-from salesmix.schemas import PRODUCT, SERIES
+from salesmix.schemas import MONTH, PRODUCT, SERIES
 
 # Sales types that the summary files under the Non-Amazon channel. The type called Non-Amazon is not
 # among them, because those orders still come from the marketplace's exports.
 OFF_MARKETPLACE_TYPES = ("Shopify", "Wholesale")
 
 _LABELS = ["brand", "country", "sales_channel", "product_group", "sku", "sales_type"]
+_MONTHLY_FIGURES = ["sales_qty", "out_of_stock_days", "avg_sale_price", "revenue"]
 
 
 def daily_report(daily_sales: DataFrame, products: DataFrame, stockouts: DataFrame) -> DataFrame:
@@ -43,21 +44,26 @@ def daily_report(daily_sales: DataFrame, products: DataFrame, stockouts: DataFra
     )
 
 
-def monthly_facts(typed_sales: DataFrame, stockouts: DataFrame) -> DataFrame:
-    """Complete monthly sales by type with revenue and stock-out days. Unknown figures become 0."""
-    return attach_stockout_days(typed_sales, stockouts).selectExpr(
+def with_revenue(typed_sales: DataFrame) -> DataFrame:
+    """Add `country` and `revenue` to monthly sales by type. Unknown units and prices become 0."""
+    return typed_sales.selectExpr(
         "sales_type",
-        "sku",
+        *MONTH,
         "marketplace AS country",
-        "month_start",
         *PRODUCT,
         "coalesce(double(sales_qty), 0) AS sales_qty",
-        "out_of_stock_days",
         "coalesce(avg_sale_price, 0) AS avg_sale_price",
         "coalesce(sales_qty * avg_sale_price, 0) + 0D AS revenue",
     )
 
 
+def monthly_facts(monthly_sales: DataFrame, stockouts: DataFrame) -> DataFrame:
+    """Complete the rows of `with_revenue` with stock-out days: the figures of the summary."""
+    return attach_stockout_days(monthly_sales, stockouts).select(
+        "sales_type", "sku", "country", "month_start", *PRODUCT, *_MONTHLY_FIGURES
+    )
+
+
 def sales_summary(
     facts: DataFrame, off_marketplace_types: Sequence[str] = OFF_MARKETPLACE_TYPES
 ) -> DataFrame:
@@ -68,10 +74,7 @@ def sales_summary(
         *_LABELS,
         report_date("month_start").alias("date"),
         *_year_and_month("month_start"),
-        "sales_qty",
-        "out_of_stock_days",
-        "avg_sale_price",
-        "revenue",
+        *_MONTHLY_FIGURES,
     )
 
 

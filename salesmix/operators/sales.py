@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from salesmix.functions.dates import month_start
 from salesmix.operators.catalog import map_asin_to_sku
 from salesmix.operators.limits import IS_LIQUIDATION, attach_price_limit
 from salesmix.operators.sizes import fits_broadcast
@@ -51,8 +52,8 @@ def sku_tallies(
 ) -> DataFrame:
     """Turn channel-labelled order lines into tallies with a SKU, ready to meet `limits` if given.
 
-    Order lines are never shuffled one by one. If a lookup is too large to broadcast, they are folded
-    first. If all are small, each line is its own tally until the next aggregation folds it.
+    If a lookup is too large to broadcast, the lines are folded before they are shuffled to it. If
+    all are small, each line is its own tally until the next aggregation folds it.
     """
     lookups = [listings] if limits is None else [listings, limits]
     if not all(map(fits_broadcast, lookups)):
@@ -94,10 +95,10 @@ def daily_sales(tallies: DataFrame) -> DataFrame:
 
 
 def monthly_amazon_units(orders: DataFrame, listings: DataFrame) -> DataFrame:
-    """Sum the Amazon units per SKU, marketplace and month, for analyses that need no days or prices."""
+    """Sum Amazon units per SKU, marketplace and month, for analyses that need no days or prices."""
     by_listing = (
         orders.where("channel = 'Amazon' AND marketplace IS NOT NULL")
-        .groupBy("asin", "marketplace", F.expr("trunc(date, 'month') AS month_start"))
+        .groupBy("asin", "marketplace", month_start())
         .agg(F.expr("sum(qty) AS qty"))
     )
     return map_asin_to_sku(by_listing, listings).groupBy(*MONTH).agg(F.expr("sum(qty) AS qty"))
@@ -149,7 +150,7 @@ def daily_net_sales(ledger: DataFrame) -> DataFrame:
 
 
 def monthly_ledger(ledger: DataFrame) -> DataFrame:
-    """Fold `daily_ledger` into months. `promotion_qty` keeps only the units that were subtracted."""
+    """Fold `daily_ledger` into months. `promotion_qty` keeps only what was subtracted."""
     measures = [
         "sum(net_qty) AS net_qty",
         "sum(promotion_qty) FILTER (WHERE net_qty IS NOT NULL) AS promotion_qty",

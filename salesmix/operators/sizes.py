@@ -4,17 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-# Spark's own check takes compressed bytes at face value. This one allows for them to grow in memory.
+# Spark's own check takes compressed bytes at face value. This one lets them grow in memory.
 EXPANSION_IN_MEMORY = 8
 
 
 def stored_bytes(rows: DataFrame) -> int:
-    """Add up the size of the files that the rows come from. A source of unknown size counts as huge."""
+    """Add up the sizes of the files behind the rows. A source of unknown size counts as huge."""
     sources = rows._jdf.queryExecution().analyzed().collectLeaves()
     return sum(sources.apply(i).stats().sizeInBytes() for i in range(sources.size()))
 
 
 def fits_broadcast(lookup: DataFrame) -> bool:
-    """Check a lookup that was reduced from its sources against the session's broadcast threshold."""
+    """Check a lookup, which is no larger than its sources, against the broadcast threshold."""
     settings = lookup.sparkSession._jsparkSession.sessionState().conf()
     return stored_bytes(lookup) * EXPANSION_IN_MEMORY <= settings.autoBroadcastJoinThreshold()

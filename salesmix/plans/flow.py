@@ -1,16 +1,18 @@
 """The whole attribution as one dataflow, from the nine input tables to the summary.
 
-    order_lines -> clean -> tally by listing -> SKU -> price limit -> daily -> monthly ledger
-    ppc_lines -> distinct -> SKU -> distinct -> group totals ---------------------+   |
-                                                                                  v   v
-    history sheets -> monthly --------------------+   portions -> smoothing -> allocation
-                                                  v                                   |
-    stockout_lines -> smallest -> first listing -> monthly facts <--------------------+
+    order_lines     -> clean_orders -> sku_tallies -> daily_ledger -> product_ledger
+    ppc_lines       -> listing_ppc -> sku_ppc -> ppc_totals
+    stockout_lines  -> listing_stockouts -> sku_stockouts
+    history sheets  -> typed_history -> history_types
+
+    product_ledger + ppc_totals                  -> allocation_basis -> allocation
+    allocation + product_ledger + history_types  -> monthly_sales
+    monthly_sales + sku_stockouts                -> monthly_facts -> sales_summary
 
 Every step is a property that builds its DataFrame on first use, so a query opens only the tables
 that it needs. Up to the monthly ledger the steps are lazy. The later ones read the ledger more than
-once, so using one of them first stores its monthly inputs: the order lines are then scanned a single
-time, and the loss of an executor never sends the job back to them.
+once, so using one of them first stores its monthly inputs: the order lines are then scanned a
+single time, and the loss of an executor never sends the job back to them.
 """
 
 from __future__ import annotations
@@ -50,8 +52,12 @@ class SalesFlow:
     """The steps of the attribution over input tables given by name."""
 
     def __init__(
-        self, tables: Mapping[str, DataFrame], rules: AttributionRules = AttributionRules()
+        self,
+        spark: SparkSession,
+        tables: Mapping[str, DataFrame],
+        rules: AttributionRules = AttributionRules(),
     ) -> None:
+        self.spark = spark
         self.tables = tables
         self.rules = rules
         self._stored: set[str] = set()
@@ -61,7 +67,7 @@ class SalesFlow:
         cls, spark: SparkSession, folder: str, rules: AttributionRules = AttributionRules()
     ) -> SalesFlow:
         """Start from a folder that holds the input tables as `<name>.parquet`."""
-        return cls(StoredTables(spark, folder), rules)
+        return cls(spark, StoredTables(spark, folder), rules)
 
     def store(self, *steps: str) -> None:
         """Compute the named steps side by side and keep them, unless that has been done.
@@ -73,7 +79,7 @@ class SalesFlow:
             return materialize(getattr(self, step))
 
         if pending := [step for step in steps if step not in self._stored]:
-            stored = run_together(self.listings.sparkSession, [partial(compute, s) for s in pending])
+            stored = run_together(self.spark, [partial(compute, step) for step in pending])
             self.resume_from(**dict(zip(pending, stored)))
 
     def resume_from(self, **stored_steps: DataFrame) -> None:
@@ -151,7 +157,8 @@ class SalesFlow:
 
     @cached_property
     def order_exceptions(self) -> DataFrame:
-        return quality.order_exceptions(self.tables["order_lines"], self.listings, self.price_limits)
+        lines = self.tables["order_lines"]
+        return quality.order_exceptions(lines, self.listings, self.price_limits)
 
     @cached_property
     def sku_tallies(self) -> DataFrame:
@@ -175,10 +182,12 @@ class SalesFlow:
     def daily_ledger(self) -> DataFrame:
         promoted = sales.promotion_tallies(self.promotions)
         if "daily_sales" in self._stored:
-            labelled = sales.label_channels(promoted)
-            return sales.daily_ledger(self.daily_sales.unionByName(labelled, allowMissingColumns=True))
-        stacked = self.sku_tallies.unionByName(promoted, allowMissingColumns=True)
-        return sales.daily_ledger(sales.label_kinds(stacked, self.price_limits))
+            promoted = sales.label_channels(promoted)
+            labelled = self.daily_sales.unionByName(promoted, allowMissingColumns=True)
+        else:
+            stacked = self.sku_tallies.unionByName(promoted, allowMissingColumns=True)
+            labelled = sales.label_kinds(stacked, self.price_limits)
+        return sales.daily_ledger(labelled)
 
     @cached_property
     def daily_net_sales(self) -> DataFrame:
@@ -200,15 +209,13 @@ class SalesFlow:
 
     @cached_property
     def portions(self) -> DataFrame:
-        self.store("product_ledger")
-        net_sales = sales.monthly_net_sales(self.product_ledger)
+        net_sales = self._stored_net_sales()
         return attribution.sku_portions(net_sales, attribution.group_sales(net_sales))
 
     @cached_property
     def allocation_basis(self) -> DataFrame:
         """Smoothed `portions` with the group's `ppc_total`, which rides on the same salted join."""
-        self.store("product_ledger", "ppc_totals")
-        net_sales = sales.monthly_net_sales(self.product_ledger)
+        net_sales = self._stored_net_sales("ppc_totals")
         groups = attribution.attach_ppc_totals(attribution.group_sales(net_sales), self.ppc_totals)
         portions = attribution.sku_portions(net_sales, groups)
         return attribution.smooth_portions(portions, self.rules.smoothing_rows)
@@ -217,6 +224,12 @@ class SalesFlow:
     def allocation(self) -> DataFrame:
         return attribution.allocate_ppc(self.allocation_basis, self.rules.missing_ppc)
 
+    def _stored_net_sales(self, *alongside: str) -> DataFrame:
+        """Store the net sales, unless the wider ledger that holds them is stored already."""
+        own = () if "product_ledger" in self._stored else ("monthly_net_sales",)
+        self.store(*own, *alongside)
+        return self.monthly_net_sales
+
     # Monthly sales by type
 
     @cached_property
@@ -228,11 +241,18 @@ class SalesFlow:
     def allocated_types(self) -> DataFrame:
         return attribution.split_allocation(self.allocation)
 
+    @cached_property
+    def monthly_sales(self) -> DataFrame:
+        """Units, price and revenue of all seven sales types."""
+        self.store("product_ledger", "ppc_totals", "history_types")
+        allocated = self.allocated_types.drop("has_ppc_total")
+        return reports.with_revenue(self.direct_types.unionByName(allocated))
+
     @cached_property
     def monthly_facts(self) -> DataFrame:
-        self.store("product_ledger", "ppc_totals", "sku_stockouts", "history_types")
-        typed = self.direct_types.unionByName(self.allocated_types.drop("has_ppc_total"))
-        return reports.monthly_facts(typed, self.sku_stockouts)
+        """`monthly_sales` with stock-out days: the summary before it is laid out."""
+        self.store("product_ledger", "ppc_totals", "history_types", "sku_stockouts")
+        return reports.monthly_facts(self.monthly_sales, self.sku_stockouts)
 
     # Reports
 
@@ -246,8 +266,9 @@ class SalesFlow:
 
     def allocation_report(self, sales_type: str) -> DataFrame:
         """Lay out the "PPC" or the "Organic" half of the allocation."""
-        self.store("product_ledger", "ppc_totals", "sku_stockouts")
-        facts = reports.monthly_facts(self.allocated_types, self.sku_stockouts)
+        self._stored_net_sales("ppc_totals", "sku_stockouts")
+        allocated = reports.with_revenue(self.allocated_types)
+        facts = reports.monthly_facts(allocated, self.sku_stockouts)
         return reports.monthly_report(facts, sales_type)
 
     # What the maps lack. A job passes in whichever form of the orders it already has at hand.
@@ -259,4 +280,6 @@ class SalesFlow:
 
     def skus_missing_product(self, sold: DataFrame) -> DataFrame:
         """List the SKUs without a product in `sold`, the advertising and the history sheets."""
-        return quality.skus_missing_product([sold, self.sku_ppc, self.typed_history], self.products)
+        reported = advertising.usable_ppc_lines(self.tables["ppc_lines"]).select("asin").distinct()
+        advertised = catalog.map_asin_to_sku(reported, self.listings)
+        return quality.skus_missing_product([sold, advertised, self.typed_history], self.products)

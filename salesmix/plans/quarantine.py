@@ -15,7 +15,7 @@ from salesmix.sinks.reports import replace_table
 def quarantine_unusable(tables: Mapping[str, DataFrame], destination: str) -> DataFrame:
     """Replace the quarantine at `destination`, and count the rows of each table by status.
 
-    The cells are parsed only once: the rows that are ok are a table's size less its quarantined rows.
+    The cells are parsed only once: a table's ok rows are its size less its quarantined rows.
     """
     quarantined = replace_table(unusable_rows(tables), destination)
     moves = quarantined.selectExpr("table_name", "stack(2, status, 1, 'ok', -1) AS (status, rows)")

@@ -1,7 +1,7 @@
 """Ready-made queries. Each takes a session and a folder of input tables, and returns a DataFrame.
 
-Those that stand for a job run it into a fresh folder under `spark.checkpoint.dir` and return what it
-wrote. To choose the destination, call the job in `salesmix.plans` or `salesmix.streaming` instead.
+Those that write something take its destination as a further argument. Without one, they write to a
+fresh folder under `spark.checkpoint.dir`.
 """
 
 from __future__ import annotations

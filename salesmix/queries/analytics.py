@@ -91,7 +91,7 @@ def liquidation_episodes(spark: SparkSession, data_dir: str, max_gap_days: int =
 
 def sales_mix_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly totals of each sales type at product group, brand and country level."""
-    return mix.sales_mix_rollup(SalesFlow.from_folder(spark, data_dir).monthly_facts)
+    return mix.sales_mix_rollup(SalesFlow.from_folder(spark, data_dir).monthly_sales)
 
 
 def sales_type_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,12 +101,12 @@ def sales_type_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_skus_per_group(spark: SparkSession, data_dir: str, places: int = 5) -> DataFrame:
     """The best-selling SKUs of each brand and product group, per country and year."""
-    return mix.top_skus_per_group(SalesFlow.from_folder(spark, data_dir).monthly_facts, places)
+    return mix.top_skus_per_group(SalesFlow.from_folder(spark, data_dir).monthly_sales, places)
 
 
 def monthly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Month-on-month and year-on-year change in units per SKU, country and sales type."""
-    return mix.monthly_growth(SalesFlow.from_folder(spark, data_dir).monthly_facts)
+    return mix.monthly_growth(SalesFlow.from_folder(spark, data_dir).monthly_sales)
 
 
 def abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,7 +132,7 @@ def seasonal_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_sales_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Days on which a brand sold far more or less than usual, such as doubled or missing exports."""
+    """Days on which a brand sold far more or less than usual, as after a doubled or lost export."""
     flow = SalesFlow.from_folder(spark, data_dir)
     return demand.daily_sales_anomalies(flow.daily_channel_sales, flow.products)
 
@@ -188,5 +188,5 @@ def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_best_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The listings that hold a large share of a marketplace's order lines, with estimated counts."""
+    """The listings with a large share of a marketplace's order lines, and estimated counts."""
     return sketches.best_sellers(SalesFlow.from_folder(spark, data_dir).clean_orders)

@@ -35,7 +35,7 @@ def has_crosscheck(name: str) -> bool:
 
 
 def crosscheck_sql(name: str) -> str:
-    """Return one self-contained statement, with the files that it reads as common table expressions."""
+    """Return one statement that has the files it reads as common table expressions."""
     name = _SAME_RESULT.get(name, name)
     steps = ",\n".join(f"{step} AS (\n{_statements()[step]})" for step in _steps_of(name))
     return f"WITH {steps}\nSELECT * FROM {name}"

@@ -27,7 +27,7 @@ def scan_orders_csv(
 def scan_stockout_csv(
     spark: SparkSession, data_dir: str, listings_root: str | None = None
 ) -> DataFrame:
-    """All inventory exports, dated by name, as the smallest stock-out count per listing and month."""
+    """All inventory exports, dated by name, as the smallest count per listing and month."""
     files = read_table(spark, data_dir, "export_files")
     return ingest.scan_stockout_csv(files, listings_root or scratch_path(spark, "stockout_files"))
 
@@ -58,13 +58,14 @@ def load_sheet_with_fallback(
     sheet: str = "Input-Cin7-Product-Map",
     fallback_table: str = "product_map",
 ) -> DataFrame:
-    """A sheet as a run would load it from each folder: from its first workbook, else from a table."""
+    """A sheet as a run loads it from each folder: from its first workbook, else from a table."""
 
     def stored() -> sheets.LoadedSheet:
         return sheets.LoadedSheet(fallback_table, read_table(spark, data_dir, fallback_table))
 
     def load_from(folder: str) -> DataFrame:
-        loaded = sheets.scan_named_sheet(read_table(spark, data_dir, folder), pattern, sheet, stored)
+        files = read_table(spark, data_dir, folder)
+        loaded = sheets.scan_named_sheet(files, pattern, sheet, stored)
         source = [F.lit(folder).alias("folder"), F.lit(loaded.origin).alias("origin")]
         return loaded.rows.select(*source, "*")
 

@@ -31,7 +31,7 @@ def liquidation_risk(spark: SparkSession, data_dir: str, month: date = HELD_OUT_
 
 def sku_mix_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """SKUs in five segments, by how their units divide over the seven sales types."""
-    return segments.sku_mix_segments(SalesFlow.from_folder(spark, data_dir).monthly_facts)
+    return segments.sku_mix_segments(SalesFlow.from_folder(spark, data_dir).monthly_sales)
 
 
 def price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +41,7 @@ def price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ppc_incrementality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many of a product group's advertising orders were additional, not displaced organic ones."""
+    """How many of a group's advertising orders were additional, not displaced organic ones."""
     flow = SalesFlow.from_folder(spark, data_dir)
     return response.ppc_incrementality(
         flow.daily_sales, flow.sku_ppc, flow.promotions, flow.sku_stockouts, flow.products

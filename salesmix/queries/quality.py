@@ -16,7 +16,7 @@ from salesmix.sources.tables import StoredTables, read_table
 def orders_missing_price(
     spark: SparkSession, data_dir: str, quarantine: str | None = None
 ) -> DataFrame:
-    """Quarantine the order lines whose price, paid amount or date is unreadable, with the reason."""
+    """Quarantine the order lines whose price, paid amount or date is unreadable, with a reason."""
     inspected = orders.inspect_orders(read_table(spark, data_dir, "order_lines"))
     destination = quarantine or scratch_path(spark, "orders_missing_price")
     return replace_table(orders.orders_missing_price(inspected), destination)
@@ -57,7 +57,7 @@ def skus_missing_product(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_miss_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The unmatched listings and SKUs that a map does have, in another case or with outer spaces."""
+    """Unmatched listings and SKUs that a map does have, in another case or with outer spaces."""
     flow = SalesFlow.from_folder(spark, data_dir)
     ordered = shared(flow.clean_orders.select("asin", "marketplace").distinct())
     sold = catalog.map_asin_to_sku(ordered.where("marketplace IS NOT NULL"), flow.listings)
@@ -74,7 +74,7 @@ def stockout_files_without_period(spark: SparkSession, data_dir: str) -> DataFra
 def unusable_input_rows(
     spark: SparkSession, data_dir: str, quarantine: str | None = None
 ) -> DataFrame:
-    """Count the advertising, stock-out, limit and history rows by status; quarantine the bad ones."""
+    """Count advertising, stock-out, limit and history rows by status; quarantine the bad ones."""
     destination = quarantine or scratch_path(spark, "unusable_input_rows")
     return quarantine_unusable(StoredTables(spark, data_dir), destination)
 

@@ -1,4 +1,4 @@
--- A SKU is capped if the factor at which it reaches its cap hands out no more than the group's total.
+-- A SKU is capped if the factor at which it reaches its cap hands out at most the group's total.
 WITH weighted AS (
     SELECT
         *,
@@ -9,7 +9,7 @@ WITH weighted AS (
     FROM monthly_portions
     LEFT JOIN group_ppc_totals USING (marketplace, month_start, brand, product_group)
 ),
-judged AS (
+decided AS (
     SELECT
         a.group_id, a.sku, a.cap, a.weight, a.target,
         sum(least(b.cap, a.cap / a.weight * b.weight)) <= a.target AS is_capped
@@ -25,7 +25,7 @@ handed AS (
             ELSE weight * (target - sum(if(is_capped, cap, 0)) OVER same_group)
                 / sum(if(is_capped, 0, weight)) OVER same_group
         END AS units
-    FROM judged
+    FROM decided
     WINDOW same_group AS (PARTITION BY group_id)
 )
 SELECT

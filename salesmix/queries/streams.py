@@ -19,7 +19,7 @@ from salesmix.streaming.summary import SummaryStream
 
 
 def stream_order_files(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Load each arriving order file once. Returns what each added to the table and the quarantine."""
+    """Load each arriving order file once. Returns its accepted and rejected records by count."""
     root = root or scratch_path(spark, "order_files")
     order_files.start_order_files(_stream(spark, data_dir, "export_files"), root).awaitTermination()
     return order_files.read_loaded(spark, root, "files")

@@ -24,7 +24,9 @@ RECOMMENDED_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A full run compiles more than the default 100 classes and would evict them before reuse.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # Recording the Python call site of every expression triples the time to build a plan.
+    # The jobs add no jars to a session. Without isolation, all share one copy of generated code.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Recording the Python call site of every expression slows the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }

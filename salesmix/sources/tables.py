@@ -25,7 +25,8 @@ _OTHER_NAMES = {"limit_year": "year", "limit_month": "month"}
 
 # Spark plans no scan task under 4 MB, so a table of a few such splits leaves most cores idle.
 _SMALLEST_SPLIT_BYTES = 4 * 2**20
-_WORTH_SPREADING_BYTES = 2**20
+_WORTH_SPREADING_BYTES = 2**19
+_SMALLEST_SHARE_BYTES = 2**16
 
 
 def table_path(folder: str, table: str) -> str:
@@ -79,7 +80,8 @@ def read_checked_tables(
 def check_present_tables(spark: SparkSession, folder: str) -> None:
     """Raise `InputError` if a table of the folder lacks a column, which `read_table` would not."""
     paths = table_paths(folder, TABLE_COLUMNS)
-    read_checked_tables(spark, paths, [t for t, path in paths.items() if Folder(spark, path).exists()])
+    present = [table for table, path in paths.items() if Folder(spark, path).exists()]
+    read_checked_tables(spark, paths, present)
 
 
 def conform_tables(tables: Mapping[str, DataFrame | None]) -> dict[str, DataFrame]:
@@ -107,13 +109,17 @@ def _open(spark: SparkSession, path: str | None, table: str) -> DataFrame | None
 
 
 def _spread(rows: DataFrame, table: str) -> DataFrame:
-    """Deal a small order table out to all cores in blocks, since parsing it costs more than that."""
-    if table != "order_lines":
+    """Deal a table that would occupy under half the cores out to more; parsing it costs far more.
+
+    Larger tables are never shuffled for this. Neighbouring lines stay together, as they fold well.
+    """
+    if table in ("asin_map", "product_map", "input_workbooks"):
         return rows
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if not _WORTH_SPREADING_BYTES <= stored_bytes(rows) < cores * _SMALLEST_SPLIT_BYTES // 2:
+    cores, size = rows.sparkSession.sparkContext.defaultParallelism, stored_bytes(rows)
+    if not _WORTH_SPREADING_BYTES <= size < cores * _SMALLEST_SPLIT_BYTES // 2:
         return rows
-    return rows.repartition(cores, F.expr("_metadata.row_index DIV 2048"))
+    block = "file_name" if table == "export_files" else "_metadata.row_index DIV 2048"
+    return rows.repartition(min(cores, size // _SMALLEST_SHARE_BYTES), F.expr(block))
 
 
 def _conform(rows: DataFrame | None, table: str) -> DataFrame:

@@ -8,14 +8,15 @@ from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A folder on shared storage, for listings and small marker files. It never removes anything."""
+    """A folder on shared storage, for listings and small marker files. It removes nothing."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path
         self._jvm = spark.sparkContext._jvm
         self._make_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._location = self._make_path(path)
-        self._files = self._location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        settings = spark._jsparkSession.sessionState().newHadoopConf()
+        self._files = self._location.getFileSystem(settings)
 
     def exists(self) -> bool:
         """Say whether anything is at the path, which may be a glob."""

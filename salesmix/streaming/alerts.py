@@ -40,7 +40,7 @@ def start_liquidation_alerts(
     every: str | None = None,
     threshold: float = ALERT_UNITS,
 ) -> StreamingQuery:
-    """Keep the alert table current. A late line can move an alert, and a late return withdraw it."""
+    """Keep the alerts current. A late line can move an alert, and a late return withdraw it."""
     days = MonthlyTable(order_lines.sparkSession, f"{root}/days")
     alerts = result_table(order_lines.sparkSession, root)
 

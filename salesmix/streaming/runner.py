@@ -55,10 +55,10 @@ def start_loads(
 ) -> StreamingQuery:
     """Call `apply_load` with a name and the rows of each micro-batch.
 
-    With `every`, such as "10 minutes", the query keeps running; without, it stops once it has caught
-    up. A batch that is repeated after a stop has the same name and rows, so a job that applies each
-    name once is exactly-once. The stream's progress is kept under `root` with the tables it feeds:
-    the two only make sense together.
+    With `every`, such as "10 minutes", the query keeps running; without, it stops once it has
+    caught up. A batch that is repeated after a stop has the same name and rows, so a job that
+    applies each name once is exactly-once. The stream's progress is kept under `root` with the
+    tables that it feeds: the two only make sense together.
     """
     writer = stream.writeStream.option("checkpointLocation", f"{root}/progress").foreachBatch(
         lambda rows, number: apply_load(f"batch-{number}", rows)

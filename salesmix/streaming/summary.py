@@ -66,7 +66,7 @@ class SummaryStream:
     def _start_feeds(
         self, streams: Mapping[str, DataFrame], every: str | None
     ) -> list[StreamingQuery]:
-        flow = SalesFlow(self._tables)
+        flow = SalesFlow(self._spark, self._tables)
         orders, ppc, stockouts = (streams[table] for table in EXPORT_TABLES)
         orders_root, ppc_root, stockouts_root = self._feed_roots.values()
         return [
@@ -85,7 +85,7 @@ class SummaryStream:
         daily, ppc, stockouts = (
             feeds.result_table(self._spark, root) for root in self._feed_roots.values()
         )
-        flow = SalesFlow(self._tables, self._rules)
+        flow = SalesFlow(self._spark, self._tables, self._rules)
         if daily.loads():
             flow.resume_from(daily_sales=daily.read(touched))
             ledger = flow.product_ledger.where(F.col("month_start").isin(touched))

@@ -154,10 +154,12 @@ def frame(spark: SparkSession, table: str, rows: Iterable[Sequence]) -> DataFram
     return spark.createDataFrame(arrow_table(table, rows), table_schema(table))
 
 
-def flow_of(spark: SparkSession, rules: AttributionRules = AttributionRules(), **tables) -> SalesFlow:
+def flow_of(
+    spark: SparkSession, rules: AttributionRules = AttributionRules(), **tables
+) -> SalesFlow:
     """Start a flow from rows given by table name; other tables are empty."""
     names = EXPORT_TABLES + SHEET_TABLES
-    return SalesFlow({name: frame(spark, name, tables.get(name, ())) for name in names}, rules)
+    return SalesFlow(spark, {n: frame(spark, n, tables.get(n, ())) for n in names}, rules)
 
 
 def files_frame(spark: SparkSession, files: Mapping[str, bytes]) -> DataFrame:
@@ -173,7 +175,7 @@ def csv_bytes(rows: Iterable[Sequence], encoding: str = "latin-1", **dialect) ->
 def workbook_bytes(
     sheets: Mapping[str, Sequence[Sequence] | str], shared_strings: bool = True, settings: str = ""
 ) -> bytes:
-    """Build a workbook from rows of cells, or from a sheet's raw row XML. None leaves a cell out."""
+    """Build a workbook from rows of cells or a sheet's raw row XML. None leaves a cell out."""
     main = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
     office = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
     strings: list[str] = []
@@ -205,7 +207,8 @@ def workbook_bytes(
         parts["strings.xml"] = f'<sst xmlns="{main}">{"".join(strings)}</sst>'
         links += f'<Relationship Id="s" Type="{office}/sharedStrings" Target="/xl/strings.xml"/>'
     parts["workbook.xml"] = (
-        f'<workbook xmlns="{main}" xmlns:r="{office}">{settings}<sheets>{listed}</sheets></workbook>'
+        f'<workbook xmlns="{main}" xmlns:r="{office}">'
+        f"{settings}<sheets>{listed}</sheets></workbook>"
     )
     parts["_rels/workbook.xml.rels"] = f"<Relationships>{links}</Relationships>"
     content = io.BytesIO()

@@ -1,7 +1,7 @@
 """A seeded set of input tables in which every kind of cell is now and then spoiled.
 
-All of it is made up for the tests, and the corruption is deliberate. One listing holds about a third
-of the rows.
+All of it is made up for the tests, and the corruption is deliberate. One listing holds about a
+third of the rows.
 """
 
 from __future__ import annotations
@@ -12,12 +12,19 @@ from datetime import date, datetime, timedelta
 from salesmix.functions.dates import MONTH_NAMES
 from salesmix.schemas import HISTORY_TABLES
 
-BAD_NUMBERS = [None, "", " ", "N/A", "NaN", "inf", "-Infinity", "1e999", "5d", "0x1p3", "1_0", "٣", "+"]
+NOT_FINITE = ["NaN", "inf", "-Infinity", "1e999"]
+BAD_NUMBERS = [None, "", " ", "N/A", *NOT_FINITE, "5d", "0x1p3", "1_0", "٣", "+"]
 ODD_NUMBERS = [" 3 ", "2.0", "+2", "-1.5", ".5", "4.", "1e1", "-0"]
 BAD_MONEY = [*BAD_NUMBERS, "$", "EUR 12,50", "($5.00)", "1 2", "\t5"]
 ODD_MONEY = ["12,50", "-$8.00", "$-8", " £1,040.00 ", "$ 7", "$0.00"]
 BAD_DATES = [None, "", "pending", "43500", "2019", "2019-02", "2019-02-30", "25/01/2019", "1/5/19"]
-ODD_DATES = [" 2019-1-5 ", "1/31/2019T23:59", "2019-01-31T23:30:00-08:00", "2020-02-29", "1500-03-01"]
+ODD_DATES = [
+    " 2019-1-5 ",
+    "1/31/2019T23:59",
+    "2019-01-31T23:30:00-08:00",
+    "2020-02-29",
+    "1500-03-01",
+]
 BAD_MONTHS = [None, "", "Sept", "7", "Mayday"]
 
 # The last two sort one way by code point and the other way in UTF-16.
@@ -78,7 +85,8 @@ def tables(seed: int) -> dict[str, list[tuple]]:
     def ppc_line() -> tuple:
         when = day()
         at = exported(when)
-        parts = mostly(when.year, [None, 0, 10000]), month_cell(when), mostly(when.day, [None, 0, 31])
+        year = mostly(when.year, [None, 0, 10000])
+        parts = year, month_cell(when), mostly(when.day, [None, 0, 31])
         dated = chance.choice([(when, None, None, None), (None, *parts), (day(), *parts)])
         count = mostly(chance.randrange(4), [None, -9, 60])
         return *dated, market(), asin(), count, f"SALESPERDAY {chance.choice('ab')}.xlsx", at
@@ -87,7 +95,8 @@ def tables(seed: int) -> dict[str, list[tuple]]:
         when = day()
         name = mostly(
             f"INVENTORY {MONTH_NAMES[when.month - 1]} {when.year}.csv",
-            ["INVENTORY 12019 dismayed JUNE 2018.csv", "INVENTORY 2019-01.csv", "INVENTORY May.csv"],
+            ["INVENTORY 12019 dismayed JUNE 2018.csv"],
+            ["INVENTORY 2019-01.csv", "INVENTORY May.csv"],
         )
         days = mostly(chance.choice([0, 0, 2, 9, 31]), [None, -2, 45])
         return market(), asin(), days, mostly(str(when), BAD_DATES, ODD_DATES), name, exported(when)

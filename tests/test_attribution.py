@@ -55,7 +55,8 @@ def test_example_accounts_for_every_line_that_it_loses(spark, example_dir):
 def test_unadvertised_units_can_count_as_organic(spark, example_dir):
     flow = SalesFlow.from_folder(spark, example_dir, AttributionRules(missing_ppc="organic"))
     unadvertised = flow.allocation.where("ppc_total IS NULL")
-    assert_same_rows(unadvertised.select("marketplace", "ppc_orders", "organic_orders"), [("UK", 0, 50)])
+    halves = unadvertised.select("marketplace", "ppc_orders", "organic_orders")
+    assert_same_rows(halves, [("UK", 0, 50)])
 
 
 def test_both_halves_round_by_themselves(spark):
@@ -67,7 +68,8 @@ def test_both_halves_round_by_themselves(spark):
 
 def test_a_group_that_nets_to_zero_has_zero_portions(spark):
     lines = [order("2019-01-05", "a", "20", 2), order("2019-01-05", "b", "-20", -2)]
-    assert_same_rows(flow_of(spark, order_lines=lines, **TWO_MUGS).portions.select("portion"), [(0,)] * 2)
+    portions = flow_of(spark, order_lines=lines, **TWO_MUGS).portions
+    assert_same_rows(portions.select("portion"), [(0,)] * 2)
 
 
 def test_different_promotions_add_up_and_repeated_ones_do_not(spark):
@@ -101,7 +103,8 @@ def test_the_first_listing_decides_stockout_days_even_if_it_has_no_count(spark):
 
 
 @pytest.mark.parametrize(
-    "window_rows, expected", [(1, [0.25, 0.75, 0.5]), (2, [0.25, 0.5, 0.625]), (3, [0.25, 0.5, 0.5])]
+    "window_rows, expected",
+    [(1, [0.25, 0.75, 0.5]), (2, [0.25, 0.5, 0.625]), (3, [0.25, 0.5, 0.5])],
 )
 def test_smoothing_skips_months_without_sales(spark, window_rows, expected):
     rows = [("A", "US", date(2019, m, 1), share) for m, share in ((1, 0.25), (6, 0.75), (7, 0.5))]

@@ -45,8 +45,8 @@ def test_whole_number_is_cut_toward_zero_and_never_wraps(evaluate):
 
 
 def test_read_date(evaluate):
-    forms = ["2019-01-05", " 2019-1-5 ", "2019-01-05 13:22", "2019-01-05T23:30:00-08:00", "1/5/2019"]
-    forms += ["01/05/2019", "1/5/2019 13:22", "1/5/2019T9", "2019-01-05 what\never"]
+    forms = ["2019-01-05", " 2019-1-5 ", "2019-01-05 13:22", "2019-01-05T23:30:00-08:00"]
+    forms += ["1/5/2019", "01/05/2019", "1/5/2019 13:22", "1/5/2019T9", "2019-01-05 what\never"]
     bad = [None, "", "2019", "2019-01", "2019-01 5", "2019-02-30", "25/01/2019", "1/5/19", "43470"]
     bad += ["2019-01-055", "2019-01-05Z", "2019-01-05\n", "0000-01-01", "+019-01-05", "1/5/20190"]
     cases = dict.fromkeys(forms, date(2019, 1, 5)) | dict.fromkeys(bad)
@@ -75,8 +75,11 @@ def test_period_in_name(evaluate):
 
 
 def test_report_labels(evaluate):
-    cases = {date(2019, 2, 3): ("February", "02/03/2019"), date(987, 12, 31): ("December", "12/31/0987")}
-    cases[None] = (None, None)
+    cases = {
+        date(2019, 2, 3): ("February", "02/03/2019"),
+        date(987, 12, 31): ("December", "12/31/0987"),
+        None: (None, None),
+    }
     labels = F.struct(dates.month_name("cell"), dates.report_date("cell"))
     assert evaluate(labels, cases, "date") == cases
 

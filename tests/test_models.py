@@ -52,7 +52,8 @@ def test_risk_ranks_and_counts_the_coming_sell_offs(spark, large_dir, monthly_un
     scored = models.liquidation_risk(spark, large_dir).toPandas()
     expected = []
     for series in sold_between(monthly_units, NOVEMBER, NOVEMBER):
-        cheap, sold = (monthly_units.get((k, *series, DECEMBER), 0) for k in ("Liquidation", "Amazon"))
+        cheap = monthly_units.get(("Liquidation", *series, DECEMBER), 0)
+        sold = monthly_units.get(("Amazon", *series, DECEMBER), 0)
         expected.append((*series, cheap > 0 and cheap >= sold / 2))
     assert_same_rows(scored.drop(columns="risk").itertuples(index=False), expected)
     hits, misses = scored.liquidated.sum(), (~scored.liquidated).sum()
@@ -99,7 +100,8 @@ def test_segments_are_tight_clusters_of_the_true_shares(spark, data_root):
     types = ["Liquidations", "Promotions", "Non-Amazon", "PPC", "Organic", "Shopify", "Wholesale"]
     units = facts.pivot_table(2, 0, 1, "sum", fill_value=0)[types].clip(lower=0)
     expected = units.div(units.sum(axis=1), axis=0).dropna()
-    assert_same_rows(clustered.drop(columns="segment").itertuples(index=False), expected.itertuples())
+    shares = clustered.drop(columns="segment").itertuples(index=False)
+    assert_same_rows(shares, expected.itertuples())
 
     points, own = clustered[segments.SHARES].to_numpy(), clustered.segment.to_numpy()
     assert set(own) == set(range(5))
@@ -114,7 +116,7 @@ def test_fewer_skus_than_segments(spark, example_dir):
 
 
 def test_incrementality_recovers_a_known_share_despite_swings_in_demand(spark):
-    # Made-up sales: advertising pressure varies by month, and only `additional` of its orders are new.
+    # Made-up sales: advertising varies by month, and only `additional` of its orders are new.
     chance, additional = np.random.default_rng(4), {"none": 0.0, "half": 0.5, "most": 0.9}
     sales, advertised, products = [], [], [("idle", "Acme", "unsold")]
     for group, share in additional.items():

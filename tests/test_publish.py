@@ -162,7 +162,8 @@ def test_command_line_explains_a_missing_input(spark, tmp_path, capsys):
 
 def test_csv_gives_back_every_text_and_replaces_what_was_there(spark, tmp_path):
     texts = [None, "", " ", " padded ", "a,b", '"', '""', 'say "hi"', "back\\", '\\"', "#1", "null"]
-    texts += ["two\nlines", "dos\r\nlines", "mac\rlines", "ends\r", "\n", "茶碗 \U0001f600", "\t", "a\0b"]
+    texts += ["two\nlines", "dos\r\nlines", "mac\rlines", "ends\r", "\n"]
+    texts += ["茶碗 \U0001f600", "\t", "a\0b"]
     rows = [(first, 0.1 + 0.2, last) for first in texts for last in texts]
     report = spark.createDataFrame(rows, "brand string, unit_price double, sku string")
     (tmp_path / "stale.csv").write_text("Brand,Price/Qty,Cin7\nold,1,old\n")
@@ -176,7 +177,8 @@ def test_csv_gives_back_every_text_and_replaces_what_was_there(spark, tmp_path):
 
 
 def test_an_empty_csv_report_still_has_its_header(spark, tmp_path):
-    assert not write_report(spark.createDataFrame([], "sku string, qty double"), str(tmp_path), "csv")
+    report = spark.createDataFrame([], "sku string, qty double")
+    assert not write_report(report, str(tmp_path), "csv")
     assert csv_files(tmp_path) == [[["Cin7", "Qty"]]]
 
 
@@ -205,7 +207,7 @@ def test_default_limits_exclude_the_end_and_can_feed_a_run(spark, tmp_path, star
     written = default_limits.refresh_limits(product_map, str(tmp_path), defaults)
     assert (written.row_count, bool(written)) == (2 * months, months > 0)
     location = {"liquidation_limits": str(tmp_path)}
-    limits = SalesFlow(read_checked_tables(spark, location, location)).price_limits
+    limits = SalesFlow(spark, read_checked_tables(spark, location, location)).price_limits
     assert_same_rows(limits.select("price_limit"), [(5.0,)] * 2 * months)
 
 

@@ -1,4 +1,4 @@
-"""The plans stay parallel under skew, read no more than they need and broadcast only what is small."""
+"""The plans stay parallel under skew, read only what they need and broadcast only what is small."""
 
 from __future__ import annotations
 
@@ -116,7 +116,7 @@ def test_order_lines_are_parsed_once_and_folded_before_any_shuffle(verbose_spark
     assert "Broadcast" not in plan
     assert not re.search("listing_title|refunded|file_name", plan)
     assert len([line for line in plan.splitlines() if "RLIKE(price" in line]) == 1
-    shuffles = [re.sub(r"#\d+", "", keys) for keys in re.findall(r"hashpartitioning\((.*), 8\)", plan)]
+    shuffles = re.findall(r"hashpartitioning\((.*), 8\)", re.sub(r"#\d+", "", plan))
     assert "asin, marketplace, date, channel, unit_price" in shuffles
     # The days and the months are both summed in the partitioning of the limits join.
     assert not [keys for keys in shuffles if "marketplace" in keys and "month_start" in keys]

@@ -26,6 +26,10 @@ from tests.builders import EXAMPLE, EXAMPLE_SUMMARY, add_rows, order, summary_fi
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
 
 
+def interrupted():
+    return pytest.raises(StreamingQueryException, match="InterruptedError")
+
+
 def with_sheets_only(folder, tables) -> str:
     for table in SHEET_TABLES:
         add_rows(folder, table, tables[table])
@@ -65,7 +69,7 @@ def test_rows_in_any_order_with_a_stop_inside_a_batch(spark, tmp_path, monkeypat
     deliver(0)
     job(spark, folder, root)
     deliver(1)
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="Interrupted"):
+    with monkeypatch.context() as patch, interrupted():
         patch.setattr(Folder, "create_text", stop_before_the_result_is_recorded)
         job(spark, folder, root)
     deliver(2)
@@ -81,7 +85,8 @@ def test_small_batches_and_a_replay_of_one_that_was_applied(spark, tmp_path):
 
     def run() -> None:
         lines = stream_table(spark, path, "order_lines", BatchSize(max_files=1))
-        feeds.start_daily_sales(lines, flow.listings, flow.price_limits, str(root)).awaitTermination()
+        query = feeds.start_daily_sales(lines, flow.listings, flow.price_limits, str(root))
+        query.awaitTermination()
 
     run()
     # As if the job had died after merging the last batch, before Spark noted that it was done.
@@ -119,7 +124,8 @@ def test_the_summary_follows_feeds_that_arrive_at_their_own_pace(spark, tmp_path
     add_rows(folder, "order_lines", [order("2019-01-31", "b1", "$1200", 40)])
     summary = streams.stream_sales_summary(spark, folder, root)
     assert_matches_sql(summary, folder, "sales_summary")
-    assert ("PPC", "Amazon", "A", "US", "February", 2, 0, 20, 40) in rows_of(summary_figures(summary))
+    restated = ("PPC", "Amazon", "A", "US", "February", 2, 0, 20, 40)
+    assert restated in rows_of(summary_figures(summary))
 
 
 def test_the_summary_can_be_left_running(spark, tmp_path):
@@ -127,7 +133,7 @@ def test_the_summary_can_be_left_running(spark, tmp_path):
     for table in EXPORT_TABLES:
         add_rows(folder, table, EXAMPLE[table])
     summary = SummaryStream(spark, StoredTables(spark, folder), f"{tmp_path}/out")
-    sources = {table: stream_table(spark, table_path(folder, table), table) for table in EXPORT_TABLES}
+    sources = {name: stream_table(spark, table_path(folder, name), name) for name in EXPORT_TABLES}
     queries = summary.start(sources, every="1 second")
     try:
         deadline = time.monotonic() + 180
@@ -142,7 +148,8 @@ def test_the_summary_can_be_left_running(spark, tmp_path):
 def test_each_order_file_of_a_watched_folder_is_loaded_once(spark, tmp_path, monkeypatch):
     folder, root = tmp_path / "in", f"{tmp_path}/out"
     folder.mkdir()
-    content = builders.csv_bytes([list(ORDER_HEADERS), *(row[:8] for row in EXAMPLE["order_lines"])])
+    records = [row[:8] for row in EXAMPLE["order_lines"]]
+    content = builders.csv_bytes([list(ORDER_HEADERS), *records])
 
     def run() -> None:
         order_files.start_order_files(stream_folder(spark, str(folder)), root).awaitTermination()
@@ -157,7 +164,7 @@ def test_each_order_file_of_a_watched_folder_is_loaded_once(spark, tmp_path, mon
     run()
     (folder / "ORDERS 2.csv").write_bytes(content)
     os.utime(folder / "ORDERS 2.csv", (86_400, 86_400))
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="Interrupted"):
+    with monkeypatch.context() as patch, interrupted():
         patch.setattr(order_files, "write_report", stop_before_the_last_table)
         run()
     run()
