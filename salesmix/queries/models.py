@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesmix.models import forecast, response, risk, segments
+from salesmix.models import elasticity, forecast, incrementality, risk, segments
 from salesmix.plans.flow import SalesFlow
 
 # The first month that the predictive queries hold out, unless they are given another.
@@ -37,12 +37,12 @@ def sku_mix_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strongly monthly units respond to price in each brand and product group."""
     flow = SalesFlow.from_folder(spark, data_dir)
-    return response.price_elasticity(flow.daily_channel_sales, flow.products)
+    return elasticity.price_elasticity(flow.daily_channel_sales, flow.products)
 
 
 def ppc_incrementality(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of a group's advertising orders were additional, not displaced organic ones."""
     flow = SalesFlow.from_folder(spark, data_dir)
-    return response.ppc_incrementality(
+    return incrementality.ppc_incrementality(
         flow.daily_sales, flow.sku_ppc, flow.promotions, flow.sku_stockouts, flow.products
     )

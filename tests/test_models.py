@@ -8,7 +8,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from salesmix.models import forecast, response, risk, segments
+from salesmix.models import forecast, incrementality, risk, segments
 from salesmix.plans.flow import SalesFlow
 from salesmix.queries import models
 from tests.compare import assert_same_rows, sql_rows
@@ -132,7 +132,7 @@ def test_incrementality_recovers_a_known_share_despite_swings_in_demand(spark):
     series = "sku string, marketplace string"
     day = f"kind string, {series}, month_start date, line_count long, qty double, unit_price double"
     advertised.append(("idle", "US", DECEMBER, 5))
-    estimates = response.ppc_incrementality(
+    estimates = incrementality.ppc_incrementality(
         spark.createDataFrame(sales, day),
         spark.createDataFrame(advertised, f"{series}, date date, ppc_orders long"),
         spark.createDataFrame([], f"{series}, date date, qty double"),
@@ -146,3 +146,11 @@ def test_incrementality_recovers_a_known_share_despite_swings_in_demand(spark):
         assert row.incremental_share == pytest.approx(share, abs=0.1)
         assert row.share_low <= row.incremental_share <= row.share_high <= row.share_low + 0.2
         assert row.incremental_orders + row.displaced_orders == pytest.approx(row.ppc_orders)
+        assert row.share_low - row.sampling_margin <= share <= row.share_high + row.sampling_margin
+
+
+def test_incrementality_covers_every_advertising_order_of_messy_tables(spark, messy_dir):
+    estimates = models.ppc_incrementality(spark, messy_dir).toPandas()
+    assert estimates.ppc_orders.sum() == sum(row[-1] for row in sql_rows(messy_dir, "ppc_totals"))
+    fitted = estimates.dropna()
+    assert len(fitted) and fitted.incremental_share.between(0, 1).all()
