@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from salesmix.operators.advertising import dedupe_ppc_exports
 from salesmix.operators.orders import clean_orders, rejected_orders
 from salesmix.operators.stockouts import min_stockout_per_asin
-from salesmix.session import materialize, run_together
+from salesmix.session import run_together
 from salesmix.sinks.reports import write_report
 from salesmix.sources import exports
 from salesmix.sources.files import FilePatterns
@@ -23,7 +23,7 @@ def scan_orders_csv(
     files: DataFrame, listings_root: str, pattern: str = FilePatterns.orders
 ) -> DataFrame:
     """Return the clean order lines, and list the others in `<listings_root>/rejected_records`."""
-    records = materialize(exports.read_order_files(files, pattern))
+    records = exports.store_records(exports.read_order_files(files, pattern))
     lines = exports.usable_lines(records)
     _write_listings(records, listings_root, rejected_records=rejected_orders(lines))
     return clean_orders(lines)
@@ -33,7 +33,7 @@ def scan_stockout_csv(
     files: DataFrame, listings_root: str, pattern: str = FilePatterns.stockouts
 ) -> DataFrame:
     """Return the smallest stock-out count per listing and month over all inventory exports."""
-    records = materialize(exports.read_stockout_files(files, pattern))
+    records = exports.store_records(exports.read_stockout_files(files, pattern))
     _write_listings(records, listings_root)
     return min_stockout_per_asin(exports.usable_lines(records))
 
@@ -42,7 +42,7 @@ def scan_ppc_workbooks(
     files: DataFrame, listings_root: str, pattern: str = FilePatterns.ppc
 ) -> DataFrame:
     """Return the different daily counts per listing over all advertising workbooks."""
-    records = materialize(exports.read_ppc_files(files, pattern))
+    records = exports.store_records(exports.read_ppc_files(files, pattern))
     _write_listings(records, listings_root)
     return dedupe_ppc_exports(exports.usable_lines(records))
 

@@ -113,13 +113,13 @@ def _spread(rows: DataFrame, table: str) -> DataFrame:
 
     Larger tables are never shuffled for this. Neighbouring lines stay together, as they fold well.
     """
-    if table in ("asin_map", "product_map", "input_workbooks"):
+    if table in ("asin_map", "product_map", "export_files", "input_workbooks"):
         return rows
     cores, size = rows.sparkSession.sparkContext.defaultParallelism, stored_bytes(rows)
     if not _WORTH_SPREADING_BYTES <= size < cores * _SMALLEST_SPLIT_BYTES // 2:
         return rows
-    block = "file_name" if table == "export_files" else "_metadata.row_index DIV 2048"
-    return rows.repartition(min(cores, size // _SMALLEST_SHARE_BYTES), F.expr(block))
+    block = F.expr("_metadata.row_index DIV 2048")
+    return rows.repartition(min(cores, size // _SMALLEST_SHARE_BYTES), block)
 
 
 def _conform(rows: DataFrame | None, table: str) -> DataFrame:
