@@ -9,6 +9,7 @@ from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 from typing import TypeVar
+from urllib.parse import urlparse
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -49,13 +50,15 @@ def shared_folder(spark: SparkSession) -> str:
 
     Only a local session may fall back on a temporary folder. A cluster has to name one.
     """
-    context = spark.sparkContext
+    context, named = spark.sparkContext, spark.conf.get("spark.checkpoint.dir", None)
     with _FOLDER_LOCK:
-        if context.getCheckpointDir() is None:
-            folder = spark.conf.get("spark.checkpoint.dir", None)
-            if not folder and context.master.partition("[")[0] != "local":
+        current = context.getCheckpointDir()
+        if named and not (current and urlparse(named).path.rstrip("/") + "/" in current):
+            context.setCheckpointDir(named)
+        elif not current:
+            if context.master.partition("[")[0] != "local":
                 raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-            context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="salesmix-"))
+            context.setCheckpointDir(tempfile.mkdtemp(prefix="salesmix-"))
         return context.getCheckpointDir()
 
 

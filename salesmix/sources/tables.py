@@ -10,12 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmix.operators.sizes import stored_bytes
-from salesmix.schemas import HISTORY_TABLES, TABLE_COLUMNS, InputError, table_schema
+from salesmix.schemas import EXPORT_TABLES, HISTORY_TABLES, TABLE_COLUMNS, InputError, table_schema
 from salesmix.session import run_together
-from salesmix.storage import Folder
+from salesmix.storage import Folder, peek_parquet
 
-# No report uses these columns, so a stored table may lack them.
-_OPTIONAL_COLUMNS = ("end_date", "exported_at")
+# Many inventory exports have no End cell and no report uses it, so a stored table may lack it too.
+_OPTIONAL_COLUMNS = ("end_date",)
 
 # For these tables a folder without data files means no rows, not a mistake.
 _MAY_HAVE_NO_FILES = ("liquidation_limits", *HISTORY_TABLES)
@@ -23,6 +23,8 @@ _MAY_HAVE_NO_FILES = ("liquidation_limits", *HISTORY_TABLES)
 # Other names that a column is accepted under. Generated limits are stored with these.
 _OTHER_NAMES = {"limit_year": "year", "limit_month": "month"}
 
+_COSTLY_TO_PARSE = (*EXPORT_TABLES, "liquidation_limits", *HISTORY_TABLES)
+
 # Spark plans no scan task under 4 MB, so a table of a few such splits leaves most cores idle.
 _SMALLEST_SPLIT_BYTES = 4 * 2**20
 _WORTH_SPREADING_BYTES = 2**19
@@ -46,11 +48,18 @@ def empty_table(spark: SparkSession, table: str) -> DataFrame:
 
 
 def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """Read a table that is trusted to have the declared schema. This starts no Spark job."""
+    """Read a table with its declared schema, or raise `InputError` if it or a column is missing.
+
+    This starts no Spark job if the table has the declared column names, and takes their types on
+    trust. Otherwise it falls back on `read_checked_tables`.
+    """
     path = table_path(folder, table)
-    if table in HISTORY_TABLES and not Folder(spark, path).exists():
-        return empty_table(spark, table)
-    return _spread(spark.read.schema(table_schema(table)).parquet(path), table)
+    if Folder(spark, path).exists():
+        rows = spark.read.schema(table_schema(table)).parquet(path)
+        file_count, columns = peek_parquet(rows)
+        if columns.issuperset(TABLE_COLUMNS[table]):
+            return _spread(rows, table, file_count)
+    return read_checked_tables(spark, {table: path}, [table])[table]
 
 
 class StoredTables(dict[str, DataFrame]):
@@ -77,13 +86,6 @@ def read_checked_tables(
     return conform_tables(dict(zip(names, opened)))
 
 
-def check_present_tables(spark: SparkSession, folder: str) -> None:
-    """Raise `InputError` if a table of the folder lacks a column, which `read_table` would not."""
-    paths = table_paths(folder, TABLE_COLUMNS)
-    present = [table for table, path in paths.items() if Folder(spark, path).exists()]
-    read_checked_tables(spark, paths, present)
-
-
 def conform_tables(tables: Mapping[str, DataFrame | None]) -> dict[str, DataFrame]:
     """Bring tables from any source to the declared columns and types, or raise `InputError`."""
     conformed, problems = {}, []
@@ -101,22 +103,24 @@ def _open(spark: SparkSession, path: str | None, table: str) -> DataFrame | None
     if path is None or not Folder(spark, path).exists():
         return empty_table(spark, table) if table in HISTORY_TABLES else None
     try:
-        return _spread(spark.read.parquet(path), table)
+        rows = spark.read.parquet(path)
     except AnalysisException as error:
         if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
             raise
         return empty_table(spark, table) if table in _MAY_HAVE_NO_FILES else None
+    return _spread(rows, table, file_count=peek_parquet(rows)[0])
 
 
-def _spread(rows: DataFrame, table: str) -> DataFrame:
+def _spread(rows: DataFrame, table: str, file_count: int) -> DataFrame:
     """Deal a table that would occupy under half the cores out to more; parsing it costs far more.
 
     Larger tables are never shuffled for this. Neighbouring lines stay together, as they fold well.
     """
-    if table in ("asin_map", "product_map", "export_files", "input_workbooks"):
+    if table not in _COSTLY_TO_PARSE:
         return rows
     cores, size = rows.sparkSession.sparkContext.defaultParallelism, stored_bytes(rows)
-    if not _WORTH_SPREADING_BYTES <= size < cores * _SMALLEST_SPLIT_BYTES // 2:
+    scan_tasks = max(file_count, size // _SMALLEST_SPLIT_BYTES)
+    if size < _WORTH_SPREADING_BYTES or 2 * scan_tasks >= cores:
         return rows
     block = F.expr("_metadata.row_index DIV 2048")
     return rows.repartition(min(cores, size // _SMALLEST_SHARE_BYTES), block)

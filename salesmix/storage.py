@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import uuid
+from contextlib import closing
+from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Folder:
@@ -35,20 +37,28 @@ class Folder:
 
     def read_text(self, name: str) -> str:
         """Read a small UTF-8 file in the folder."""
-        stream = self._files.open(self._make_path(self._location, name))
-        try:
+        with closing(self._files.open(self._make_path(self._location, name))) as stream:
             return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
 
     def create_text(self, name: str, text: str) -> None:
         """Create a small UTF-8 file that appears whole or not at all; fail if the name is taken."""
         target = self._make_path(self._location, name)
         draft = self._make_path(self._location, f".draft-{uuid.uuid4().hex}")
-        stream = self._files.create(draft, False)
-        try:
+        with closing(self._files.create(draft, False)) as stream:
             stream.write(text.encode())
-        finally:
-            stream.close()
         if self._files.exists(target) or not self._files.rename(draft, target):
             raise FileExistsError(target.toString())
+
+
+def peek_parquet(rows: DataFrame) -> tuple[int, set[str]]:
+    """Count the files of a Parquet scan and name the first one's columns, without a Spark job."""
+    context, files = rows.sparkSession.sparkContext, rows._jdf.inputFiles()
+    if not files:
+        return 0, set()
+    java = partial(getattr, context._jvm)
+    path = java("org.apache.hadoop.fs.Path")(java("java.net.URI")(files[0]))
+    settings = rows.sparkSession._jsparkSession.sessionState().newHadoopConf()
+    source = java("org.apache.parquet.hadoop.util.HadoopInputFile").fromPath(path, settings)
+    with closing(java("org.apache.parquet.hadoop.ParquetFileReader").open(source)) as reader:
+        schema = reader.getFileMetaData().getSchema()
+        return len(files), {schema.getFieldName(i) for i in range(schema.getFieldCount())}

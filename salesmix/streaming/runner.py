@@ -9,9 +9,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
-from salesmix.schemas import InputError, table_schema
+from salesmix.schemas import TABLE_COLUMNS, InputError, table_schema
 from salesmix.sources.files import BINARY_FILE_SCHEMA, as_file_rows
-from salesmix.storage import Folder
+from salesmix.sources.tables import read_checked_tables
+from salesmix.storage import Folder, peek_parquet
 
 
 @dataclass(frozen=True)
@@ -31,9 +32,15 @@ class BatchSize:
 def stream_table(
     spark: SparkSession, path: str, table: str, size: BatchSize = BatchSize()
 ) -> DataFrame:
-    """Read the Parquet files of an input table as they arrive, with the table's declared schema."""
+    """Read the Parquet files of an input table as they arrive, with the table's declared schema.
+
+    Raises `InputError` if the path is missing, or if the files that are there lack a column.
+    """
     if not Folder(spark, path).exists():
         raise InputError(f"{table} was not found")
+    file_count, columns = peek_parquet(spark.read.schema(table_schema(table)).parquet(path))
+    if file_count and not columns.issuperset(TABLE_COLUMNS[table]):
+        read_checked_tables(spark, {table: path}, [table])
     # The file source takes a folder or a glob, so a table that is one file is named by a glob.
     glob = re.sub(r"\.parquet$", "[.]parquet", path)
     return _reader(spark, size).schema(table_schema(table)).parquet(glob)

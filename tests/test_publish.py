@@ -13,11 +13,11 @@ import pytest
 from salesmix import cli
 from salesmix.plans import default_limits, publish
 from salesmix.plans.flow import SalesFlow
-from salesmix.queries import jobs, quality, reports
+from salesmix.queries import jobs, quality, reports, streams
 from salesmix.schemas import EXPORT_TABLES, HISTORY_TABLES, SHEET_TABLES, InputError
 from salesmix.sinks.reports import read_report, write_report
 from salesmix.sources import exports, sheets
-from salesmix.sources.tables import read_checked_tables, table_paths
+from salesmix.sources.tables import table_paths
 from tests import builders
 from tests.builders import EXAMPLE, EXAMPLE_SUMMARY, summary_figures
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
@@ -86,6 +86,15 @@ def test_missing_inputs_are_all_named_before_anything_is_written(spark, example_
     assert not (tmp_path / "out").exists()
 
 
+@pytest.mark.parametrize("query", [reports.sales_summary, streams.stream_daily_sales])
+def test_a_query_never_takes_a_missing_column_for_nulls(spark, tmp_path, query):
+    builders.write_tables(tmp_path, EXAMPLE)
+    (stored,) = (tmp_path / "order_lines.parquet").iterdir()
+    pq.write_table(pq.read_table(stored).drop_columns(["sales_channel"]), stored)
+    with pytest.raises(InputError, match="order_lines lacks the columns sales_channel"):
+        query(spark, str(tmp_path))
+
+
 def test_history_may_be_absent_and_limits_empty(spark, tmp_path):
     for table, rows in EXAMPLE.items():
         if table not in (*HISTORY_TABLES, "liquidation_limits"):
@@ -204,10 +213,10 @@ def test_a_quarantine_replaces_the_earlier_one(spark, example_dir, messy_dir, tm
 def test_default_limits_exclude_the_end_and_can_feed_a_run(spark, tmp_path, start, end, months):
     product_map = builders.frame(spark, "product_map", EXAMPLE["product_map"])
     defaults = default_limits.DefaultLimits(start, end, 10, 0.5)
-    written = default_limits.refresh_limits(product_map, str(tmp_path), defaults)
+    destination = f"{tmp_path}/liquidation_limits.parquet"
+    written = default_limits.refresh_limits(product_map, destination, defaults)
     assert (written.row_count, bool(written)) == (2 * months, months > 0)
-    location = {"liquidation_limits": str(tmp_path)}
-    limits = SalesFlow(spark, read_checked_tables(spark, location, location)).price_limits
+    limits = SalesFlow.from_folder(spark, str(tmp_path)).price_limits
     assert_same_rows(limits.select("price_limit"), [(5.0,)] * 2 * months)
 
 

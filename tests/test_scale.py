@@ -149,3 +149,15 @@ def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+@pytest.mark.parametrize("current", [None, "file:/elsewhere/1", "hdfs://node/work/1"])
+def test_the_folder_that_the_session_names_is_used(current):
+    folders = [current]
+    context = SimpleNamespace(
+        getCheckpointDir=lambda: folders[-1],
+        setCheckpointDir=lambda folder: folders.append(f"{folder}/1"),
+    )
+    settings = {"spark.checkpoint.dir": "hdfs://node/work"}
+    session = SimpleNamespace(sparkContext=context, conf=settings)
+    assert shared_folder(session) == "hdfs://node/work/1"
