@@ -14,7 +14,7 @@ from salesmix.operators.advertising import dedupe_ppc_exports
 from salesmix.operators.orders import clean_orders, rejected_orders
 from salesmix.operators.stockouts import min_stockout_per_asin
 from salesmix.session import run_together
-from salesmix.sinks.reports import write_report
+from salesmix.sinks.reports import write_listing
 from salesmix.sources import exports
 from salesmix.sources.files import FilePatterns
 
@@ -50,5 +50,5 @@ def scan_ppc_workbooks(
 def _write_listings(records: DataFrame, root: str, **others: DataFrame) -> None:
     set_aside = exports.file_statuses(records.where("status <> 'ok'")).drop("data_rows")
     listings = {"files_set_aside": set_aside, **others}
-    writes = [partial(write_report, rows, f"{root}/{name}") for name, rows in listings.items()]
+    writes = [partial(write_listing, rows, f"{root}/{name}") for name, rows in listings.items()]
     run_together(records.sparkSession, writes)

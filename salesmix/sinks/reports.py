@@ -7,7 +7,7 @@ from typing import Literal
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 ReportFormat = Literal["parquet", "csv"]
 
@@ -74,16 +74,23 @@ def write_report(
     total = F.sum(F.col(total_of) if total_of else F.lit(0)).cast("double")
     rows = report.observe(tally, F.expr("count(*) AS row_count"), total.alias("total"))
     if file_format == "csv":
-        headed = rows.toDF(*(REPORT_HEADERS.get(name, name) for name in rows.columns))
+        headed = rows.toDF(*map(_header, rows.columns))
         headed.write.mode("overwrite").options(**_CSV_DIALECT).csv(destination)
     else:
         rows.write.mode("overwrite").parquet(destination)
     return Written(tally.get.get("row_count", 0), tally.get.get("total") or 0.0)
 
 
+def write_listing(
+    rows: DataFrame, destination: str, file_format: ReportFormat = "parquet"
+) -> Written:
+    """Write rows that were picked out of many, without a tiny file for every input split."""
+    return write_report(rows.hint("rebalance"), destination, file_format)
+
+
 def replace_table(rows: DataFrame, destination: str) -> DataFrame:
-    """Replace the Parquet table at the destination, and return it as stored."""
-    write_report(rows, destination)
+    """Replace the Parquet table at the destination with a listing, and return it as stored."""
+    write_listing(rows, destination)
     return read_report(rows.sparkSession, destination, rows.schema)
 
 
@@ -91,9 +98,12 @@ def read_report(
     spark: SparkSession, source: str, schema: StructType, file_format: ReportFormat = "parquet"
 ) -> DataFrame:
     """Read what `write_report` wrote, under the report's own column names and types."""
-    reader = spark.read.schema(schema)
     if file_format == "parquet":
-        return reader.parquet(source)
-    return reader.options(**_CSV_DIALECT).csv(
-        source, multiLine=True, nullValue=_UNUSED_NULL_SPELLING, mode="FAILFAST"
-    )
+        return spark.read.schema(schema).parquet(source)
+    headed = StructType([StructField(_header(field.name), field.dataType) for field in schema])
+    reader = spark.read.schema(headed).options(**_CSV_DIALECT, enforceSchema=False, mode="FAILFAST")
+    return reader.csv(source, multiLine=True, nullValue=_UNUSED_NULL_SPELLING).toDF(*schema.names)
+
+
+def _header(column: str) -> str:
+    return REPORT_HEADERS.get(column, column)

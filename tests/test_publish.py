@@ -178,7 +178,9 @@ def test_csv_gives_back_every_text_and_replaces_what_was_there(spark, tmp_path):
     (tmp_path / "stale.csv").write_text("Brand,Price/Qty,Cin7\nold,1,old\n")
 
     assert write_report(report, str(tmp_path), "csv").row_count == len(rows)
-    assert rows_of(read_report(spark, str(tmp_path), report.schema, "csv")) == rows_of(rows)
+    read_back = read_report(spark, str(tmp_path), report.schema, "csv")
+    assert rows_of(read_back) == rows_of(rows)
+    assert (read_back.count(), read_back.where("sku = ''").count()) == (len(rows), len(texts))
     written = csv_files(tmp_path)
     assert {tuple(table[0]) for table in written} == {("Brand", "Price/Qty", "Cin7")}
     as_text = [(first or "", repr(price), last or "") for first, price, last in rows]
