@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from salesmix.operators.orders import clean_orders, inspect_orders, rejected_orders
-from salesmix.session import run_together
+from salesmix.session import materialize, run_together
 from salesmix.sinks.reports import write_report
-from salesmix.sources.exports import read_order_files, store_records, usable_lines
+from salesmix.sources.exports import read_order_files, usable_lines
 from salesmix.sources.files import FilePatterns, name_matches
 from salesmix.streaming.runner import start_loads
 
@@ -33,7 +33,7 @@ def start_order_files(
         def append(table: str, rows: DataFrame) -> None:
             write_report(rows, f"{root}/{table}/load={load}")
 
-        records = store_records(read_order_files(arrived, pattern))
+        records = materialize(read_order_files(arrived, pattern))
         lines = usable_lines(records)
         tables = {"cleaned": clean_orders(lines), "quarantine": rejected_orders(lines)}
         run_together(files.sparkSession, [partial(append, *table) for table in tables.items()])

@@ -16,6 +16,8 @@ from salesmix.operators.sizes import fits_broadcast
 from salesmix.plans.flow import SalesFlow
 from salesmix.queries import all_queries
 from salesmix.session import shared_folder
+from salesmix.sources.unpack import read_csv_records
+from tests.builders import csv_bytes, files_frame
 from tests.compare import assert_same_rows
 
 
@@ -76,6 +78,14 @@ def test_running_totals_equal_a_window_without_gathering_the_group(eager_to_spli
     assert largest_task(ranked.where("place > 0")) < 10_000
 
 
+def test_one_large_csv_file_is_parsed_by_many_tasks(eager_to_split):
+    content = csv_bytes([["n", "title"], *([n, 'two "long"\nlines'] for n in range(40_000))])
+    files = files_frame(eager_to_split, {"ORDERS.csv": content})
+    records = read_csv_records(files, {"n": "n"}, "latin-1", records_per_piece=1_000)
+    assert_same_rows(records.select("n"), [(str(n),) for n in range(40_000)])
+    assert largest_task(records) <= 2_000
+
+
 def test_families_of_long_chains_hot_listings_and_tangles(spark):
     chance = random.Random(2)
     chain = [f"chain{n}" for n in chance.sample(range(400), 400)]
