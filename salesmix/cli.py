@@ -17,7 +17,7 @@ from salesmix.plans.flow import AttributionRules, SalesFlow
 from salesmix.queries import all_queries
 from salesmix.schemas import EXPORT_TABLES, SHEET_TABLES, InputError
 from salesmix.session import build_session
-from salesmix.sinks.reports import write_report
+from salesmix.sinks.reports import REPORT_FORMATS, write_report
 from salesmix.sources import exports
 from salesmix.sources.files import FilePatterns, read_folder
 from salesmix.sources.tables import read_checked_tables, table_paths
@@ -157,7 +157,7 @@ def _parser() -> argparse.ArgumentParser:
         f"{name}: {inspect.getdoc(run).splitlines()[0]}" for name, run in all_queries().items()
     )
     for sub in (from_files, from_tables, audit, refresh, query):
-        sub.add_argument("--format", choices=("parquet", "csv"), default="parquet")
+        sub.add_argument("--format", choices=REPORT_FORMATS, default="parquet")
     for sub in (from_files, audit):
         for pattern in fields(FilePatterns):
             sub.add_argument(f"--{pattern.name}", default=pattern.default, metavar="PATTERN")

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from typing import Literal
+from typing import Literal, get_args
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-ReportFormat = Literal["parquet", "csv"]
+# "parquet-by-year" writes one folder per year, if there is such a column, for readers to skip.
+ReportFormat = Literal["parquet", "parquet-by-year", "csv"]
+REPORT_FORMATS = get_args(ReportFormat)
 
 # The headers under which columns appear in CSV reports. Other columns keep their names.
 REPORT_HEADERS = {
@@ -68,14 +70,18 @@ def write_report(
     total_of: str | None = None,
 ) -> Written:
     """Replace the destination with the report, counting rows and summing `total_of` on the way."""
-    if file_format not in ("parquet", "csv"):
-        raise ValueError(f"file_format must be 'parquet' or 'csv', not {file_format!r}")
+    if file_format not in REPORT_FORMATS:
+        raise ValueError(f"file_format must be one of {REPORT_FORMATS}, not {file_format!r}")
     tally = Observation()
     total = F.sum(F.col(total_of) if total_of else F.lit(0)).cast("double")
     rows = report.observe(tally, F.expr("count(*) AS row_count"), total.alias("total"))
     if file_format == "csv":
         headed = rows.toDF(*map(_header, rows.columns))
         headed.write.mode("overwrite").options(**_CSV_DIALECT).csv(destination)
+    elif file_format == "parquet-by-year" and "year" in rows.columns:
+        # In a session that overwrites dynamically, years without new rows would otherwise survive.
+        whole = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        whole.partitionBy("year").parquet(destination)
     else:
         rows.write.mode("overwrite").parquet(destination)
     return Written(tally.get.get("row_count", 0), tally.get.get("total") or 0.0)
@@ -98,8 +104,8 @@ def read_report(
     spark: SparkSession, source: str, schema: StructType, file_format: ReportFormat = "parquet"
 ) -> DataFrame:
     """Read what `write_report` wrote, under the report's own column names and types."""
-    if file_format == "parquet":
-        return spark.read.schema(schema).parquet(source)
+    if file_format != "csv":
+        return spark.read.schema(schema).parquet(source).select(*schema.names)
     headed = StructType([StructField(_header(field.name), field.dataType) for field in schema])
     reader = spark.read.schema(headed).options(**_CSV_DIALECT, enforceSchema=False, mode="FAILFAST")
     return reader.csv(source, multiLine=True, nullValue=_UNUSED_NULL_SPELLING).toDF(*schema.names)

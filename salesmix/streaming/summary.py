@@ -46,7 +46,11 @@ class SummaryStream:
 
     def read(self) -> DataFrame:
         """Read the summary as it stands."""
-        return reports.sales_summary(self._facts.read())
+        return reports.sales_summary(self.monthly_facts())
+
+    def monthly_facts(self) -> DataFrame:
+        """Read the summary's figures before they are laid out, as the analyses take them."""
+        return self._facts.read()
 
     def catch_up(self, streams: Mapping[str, DataFrame]) -> None:
         """Take in what the streams, given by table name, hold now. Returns when that is done."""

@@ -22,6 +22,10 @@ def spark(tmp_path_factory):
             "spark.driver.extraJavaOptions": (
                 "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
             ),
+            # Checksum files, listing jobs and plan descriptions dwarf the work on small tables.
+            "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+            "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
+            "spark.sql.ui.explainMode": "simple",
             # No result may depend on the time zone, so the tests use an awkward one.
             "spark.sql.session.timeZone": "Pacific/Chatham",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),

@@ -187,6 +187,16 @@ def test_csv_gives_back_every_text_and_replaces_what_was_there(spark, tmp_path):
     assert_same_rows([row for table in written for row in table[1:]], as_text)
 
 
+def test_a_report_by_year_keeps_its_columns_and_no_earlier_year(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    for years in ([2017, 2018], [2018, 2019]):
+        report = session.createDataFrame([(year, 1.5) for year in years], "year int, qty double")
+        assert write_report(report, str(tmp_path), "parquet-by-year", "qty").total == 3
+    assert sorted(path.name for path in tmp_path.glob("year=*")) == ["year=2018", "year=2019"]
+    assert_same_rows(read_report(session, str(tmp_path), report.schema, "parquet-by-year"), report)
+
+
 def test_an_empty_csv_report_still_has_its_header(spark, tmp_path):
     report = spark.createDataFrame([], "sku string, qty double")
     assert not write_report(report, str(tmp_path), "csv")

@@ -24,6 +24,7 @@ from salesmix.streaming.summary import SummaryStream
 from tests import builders, messy
 from tests.builders import EXAMPLE, EXAMPLE_SUMMARY, add_rows, order, summary_figures
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
+from tests.together import start_cases
 
 
 def interrupted():
@@ -38,42 +39,54 @@ def with_sheets_only(folder, tables) -> str:
     return str(folder)
 
 
-@pytest.mark.parametrize(
-    "job",
-    [
-        streams.stream_daily_sales,
-        streams.stream_ppc_totals,
-        streams.stream_stockouts,
-        streams.stream_liquidation_alerts,
-        streams.stream_orders_with_ppc,
-        streams.stream_sales_summary,
-    ],
-)
-def test_rows_in_any_order_with_a_stop_inside_a_batch(spark, tmp_path, monkeypatch, job):
-    tables = messy.tables(seed=11)
-    folder, root = with_sheets_only(tmp_path / "in", tables), f"{tmp_path}/out"
-    for table in EXPORT_TABLES:
-        random.Random(1).shuffle(tables[table])
+@pytest.fixture(scope="module")
+def stopped_and_resumed(request, spark, tmp_path_factory):
+    """Deliver shuffled rows in thirds, and stop the job just before it records the second third."""
+    home, refused, create_text = tmp_path_factory.mktemp("streams"), set(), Folder.create_text
 
-    def deliver(third: int) -> None:
-        for table in EXPORT_TABLES:
-            add_rows(folder, table, tables[table][third::3])
-
-    create_text = Folder.create_text
-
-    def stop_before_the_result_is_recorded(self, name, text):
-        if self.path == f"{root}/table/loads":
+    def create_text_unless_refused(self, name, text):
+        if self.path in refused:
+            refused.remove(self.path)
             raise InterruptedError
         create_text(self, name, text)
 
-    deliver(0)
-    job(spark, folder, root)
-    deliver(1)
-    with monkeypatch.context() as patch, interrupted():
-        patch.setattr(Folder, "create_text", stop_before_the_result_is_recorded)
+    def check(name: str) -> None:
+        job, tables = getattr(streams, name), messy.tables(seed=11)
+        folder, root = with_sheets_only(home / name / "in", tables), f"{home}/{name}/out"
+        for table in EXPORT_TABLES:
+            random.Random(1).shuffle(tables[table])
+
+        def deliver(third: int) -> None:
+            for table in EXPORT_TABLES:
+                add_rows(folder, table, tables[table][third::3])
+
+        deliver(0)
         job(spark, folder, root)
-    deliver(2)
-    assert_matches_sql(job(spark, folder, root), folder, job.__name__)
+        deliver(1)
+        refused.add(f"{root}/table/loads")
+        with interrupted():
+            job(spark, folder, root)
+        deliver(2)
+        assert_matches_sql(job(spark, folder, root), folder, name)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Folder, "create_text", create_text_unless_refused)
+        yield from start_cases(request, "test_rows_in_any_order_with_a_stop_inside_a_batch", check)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "stream_daily_sales",
+        "stream_ppc_totals",
+        "stream_stockouts",
+        "stream_liquidation_alerts",
+        "stream_orders_with_ppc",
+        "stream_sales_summary",
+    ],
+)
+def test_rows_in_any_order_with_a_stop_inside_a_batch(stopped_and_resumed, name):
+    stopped_and_resumed[name].result()
 
 
 def test_small_batches_and_a_replay_of_one_that_was_applied(spark, tmp_path):
@@ -90,8 +103,8 @@ def test_small_batches_and_a_replay_of_one_that_was_applied(spark, tmp_path):
 
     run()
     # As if the job had died after merging the last batch, before Spark noted that it was done.
-    for marker in ("2", ".2.crc"):
-        (root / "progress" / "commits" / marker).unlink()
+    (root / "progress" / "commits" / "2").unlink()
+    (root / "progress" / "commits" / ".2.crc").unlink(missing_ok=True)
     run()
     table = feeds.result_table(spark, str(root))
     assert table.loads() == ["batch-0", "batch-1", "batch-2"]
