@@ -17,7 +17,14 @@ from salesmix.plans.flow import SalesFlow
 from salesmix.queries import all_queries
 from salesmix.session import shared_folder
 from salesmix.sources.unpack import read_csv_records
-from tests.builders import csv_bytes, files_frame
+from tests.builders import (
+    EXAMPLE,
+    EXAMPLE_SUMMARY,
+    csv_bytes,
+    files_frame,
+    summary_figures,
+    write_tables,
+)
 from tests.compare import assert_same_rows
 
 
@@ -154,6 +161,15 @@ def test_the_best_skus_are_picked_before_the_shuffle_too(spark, messy_dir):
     assert re.search("WindowGroupLimit.*Partial", plan)
 
 
+def test_losing_all_shuffle_files_does_not_send_a_job_back_to_the_order_lines(spark, tmp_path):
+    summary = SalesFlow.from_folder(spark, write_tables(tmp_path, EXAMPLE)).sales_summary
+    environment = spark.sparkContext._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for stored in (tmp_path / "order_lines.parquet").iterdir():
+        stored.write_bytes(b"")
+    assert_same_rows(summary_figures(summary), EXAMPLE_SUMMARY)
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
