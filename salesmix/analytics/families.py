@@ -1,15 +1,11 @@
-"""Families of SKUs that shared listings tie together, whose units are counted more than once.
-
-A family is a connected component. They are found with the alternating large-star and small-star
-steps of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014), which need a number
-of passes that grows with the logarithm of a chain's length.
-"""
+"""Families of SKUs that shared listings tie together, whose units are counted more than once."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesmix.operators.components import component_roots
 from salesmix.operators.skew import join_lookup
 from salesmix.session import materialize
 
@@ -20,7 +16,7 @@ def listing_families(listings: DataFrame) -> DataFrame:
     # Linking each SKU to its listing's first SKU connects them all without listing every pair.
     links = materialize(join_lookup(listings, anchors, ["asin"]).drop("asin"))
     edges = links.where("sku <> anchor").selectExpr("sku AS node", "anchor AS other")
-    roots = _stars(edges).selectExpr("node AS sku", "other AS root")
+    roots = component_roots(edges).withColumnRenamed("node", "sku")
 
     members = (
         links.groupBy("sku")
@@ -33,32 +29,3 @@ def listing_families(listings: DataFrame) -> DataFrame:
     )
     families = join_lookup(members, sizes, ["family"])
     return families.select("sku", "family", "family_skus", "family_asins")
-
-
-def _stars(edges: DataFrame) -> DataFrame:
-    """Rewire edges, from `node` to a smaller `other`, until all end at their component's least."""
-    while True:
-        large, small = Observation(), Observation()
-        edges = materialize(_small_star(materialize(_large_star(edges, large)), small))
-        if not large.get.get("moved") and not small.get.get("moved"):
-            return edges
-
-
-def _large_star(edges: DataFrame, progress: Observation) -> DataFrame:
-    """Hand each node's larger neighbours on to its least neighbour."""
-    least = edges.groupBy(F.expr("node AS other")).agg(F.expr("min(other) AS least"))
-    return (
-        join_lookup(edges, least, ["other"], "left")
-        .observe(progress, F.expr("count(least) AS moved"))
-        .selectExpr("node", "coalesce(least, other) AS other")
-    )
-
-
-def _small_star(edges: DataFrame, progress: Observation) -> DataFrame:
-    """Link each node, and its other smaller neighbours, to its least neighbour."""
-    least = edges.groupBy("node").agg(F.expr("min(other) AS least"))
-    return (
-        join_lookup(edges.distinct(), least, ["node"])
-        .observe(progress, F.expr("count_if(other <> least) AS moved"))
-        .selectExpr("if(other = least, node, other) AS node", "least AS other")
-    )

@@ -14,17 +14,24 @@ from salesmix.session import materialize
 SLICES = 64
 
 
-def join_lookup(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+def join_skewed(
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join rows whose keys may be hot to a lookup, which is broadcast only if its size allows.
+    """Join rows whose keys may be hot, so that adaptive execution can cut up the hot partitions.
 
-    Otherwise adaptive execution cuts the hot partitions into many tasks. It can only do so if both
-    sides come straight from a shuffle, which a lookup aggregated on the join keys would not. The
-    rebalance makes Spark shuffle the lookup afresh.
+    It can only do so if both sides come straight from a shuffle, which a table aggregated on the
+    join keys would not. The rebalance makes Spark shuffle it afresh.
     """
-    prepared = F.broadcast(lookup) if fits_broadcast(lookup) else lookup.hint("rebalance")
-    return rows.join(prepared, list(keys), how)
+    return rows.join(other.hint("rebalance"), list(keys), how)
+
+
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join rows whose keys may be hot to a lookup, which is broadcast only if its size allows."""
+    if fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    return join_skewed(rows, lookup, keys, how)
 
 
 def group_totals(rows: DataFrame, keys: Sequence[str], salt: str, *totals: Column) -> DataFrame:
