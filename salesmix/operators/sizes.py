@@ -1,20 +1,51 @@
-"""What is known about the size of a table before any of it is read."""
+"""What is known about the size of a table before it is computed."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from salesmix.storage import count_parquet_rows
+
 # Spark's own check takes compressed bytes at face value. This one lets them grow in memory.
 EXPANSION_IN_MEMORY = 8
 
+# What a hash table adds to each row, and to each of its columns.
+_OVERHEAD_BYTES = 8
+
 
 def stored_bytes(rows: DataFrame) -> int:
     """Add up the sizes of the files behind the rows. A source of unknown size counts as huge."""
-    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(sources.apply(i).stats().sizeInBytes() for i in range(sources.size()))
+    return sum(source.stats().sizeInBytes() for source in _sources(rows))
+
+
+def broadcast_threshold(rows: DataFrame) -> int:
+    """Return the most bytes that the session allows to be broadcast."""
+    return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
 def fits_broadcast(lookup: DataFrame) -> bool:
-    """Check a lookup, which is no larger than its sources, against the broadcast threshold."""
-    settings = lookup.sparkSession._jsparkSession.sessionState().conf()
-    return stored_bytes(lookup) * EXPANSION_IN_MEMORY <= settings.autoBroadcastJoinThreshold()
+    """Check a lookup, which has no more rows than its sources, against the broadcast threshold.
+
+    Regular data compresses to next to nothing, so small sources also have their rows counted.
+    """
+    threshold = broadcast_threshold(lookup)
+    if stored_bytes(lookup) * EXPANSION_IN_MEMORY > threshold:
+        return False
+    width = lookup._jdf.schema().defaultSize() + _OVERHEAD_BYTES * (len(lookup.columns) + 1)
+    return width * sum(_row_count(lookup, source) for source in _sources(lookup)) <= threshold
+
+
+def _sources(rows: DataFrame) -> list:
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return [leaves.apply(i) for i in range(leaves.size())]
+
+
+def _row_count(rows: DataFrame, source) -> int:
+    """Count a source's rows from its statistics or its Parquet footers, or else by a job."""
+    spark, stated = rows.sparkSession, source.stats().rowCount()
+    if stated.isDefined():
+        return stated.get()
+    if source.nodeName() == "LogicalRelation" and source.relation().toString() == "parquet":
+        return count_parquet_rows(spark, source.relation().inputFiles())
+    datasets = getattr(spark.sparkContext._jvm, "org.apache.spark.sql.classic.Dataset")
+    return datasets.ofRows(spark._jsparkSession, source).queryExecution().toRdd().count()

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesmix.operators.sizes import fits_broadcast
+from salesmix.operators.sizes import broadcast_threshold, fits_broadcast, stored_bytes
 from salesmix.session import materialize
 
 # A group is dealt into this many slices, one for each bit of a BIGINT.
@@ -31,6 +31,9 @@ def join_lookup(
     """Join rows whose keys may be hot to a lookup, which is broadcast only if its size allows."""
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
+    if stored_bytes(lookup) <= broadcast_threshold(lookup):
+        # Spark goes by the compressed bytes, and would broadcast it after all.
+        return rows.join(lookup.hint("rebalance").hint("merge"), list(keys), how)
     return join_skewed(rows, lookup, keys, how)
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterable
 from contextlib import closing
 from functools import partial
 
@@ -35,6 +36,10 @@ class Folder:
         names = (path.rpartition("/")[2] for path in listing.splitlines())
         return sorted(name for name in names if not name.startswith((".", "_")))
 
+    def size(self) -> int:
+        """Add up the bytes of everything in the folder."""
+        return self._files.getContentSummary(self._location).getLength()
+
     def read_text(self, name: str) -> str:
         """Read a small UTF-8 file in the folder."""
         with closing(self._files.open(self._make_path(self._location, name))) as stream:
@@ -50,15 +55,38 @@ class Folder:
             raise FileExistsError(target.toString())
 
 
+def input_files(rows: DataFrame) -> DataFrame:
+    """Turn the listing that Spark holds for a scan into a table of `uri`, inside the JVM."""
+    spark = rows.sparkSession
+    java = partial(getattr, spark.sparkContext._jvm)
+    uris = java("scala.Predef").genericWrapArray(rows._jdf.inputFiles()).toSeq()
+    as_text = java("org.apache.spark.sql.Encoders").STRING()
+    return DataFrame(spark._jsparkSession.createDataset(uris, as_text).toDF(), spark).toDF("uri")
+
+
 def peek_parquet(rows: DataFrame) -> tuple[int, set[str]]:
     """Count the files of a Parquet scan and name the first one's columns, without a Spark job."""
-    context, files = rows.sparkSession.sparkContext, rows._jdf.inputFiles()
+    files = rows._jdf.inputFiles()
     if not files:
         return 0, set()
-    java = partial(getattr, context._jvm)
-    path = java("org.apache.hadoop.fs.Path")(java("java.net.URI")(files[0]))
-    settings = rows.sparkSession._jsparkSession.sessionState().newHadoopConf()
-    source = java("org.apache.parquet.hadoop.util.HadoopInputFile").fromPath(path, settings)
-    with closing(java("org.apache.parquet.hadoop.ParquetFileReader").open(source)) as reader:
+    with _open_parquet(rows.sparkSession, files[0]) as reader:
         schema = reader.getFileMetaData().getSchema()
         return len(files), {schema.getFieldName(i) for i in range(schema.getFieldCount())}
+
+
+def count_parquet_rows(spark: SparkSession, uris: Iterable[str]) -> int:
+    """Add up the row counts in the footers of a few Parquet files, without a Spark job."""
+    total = 0
+    for uri in uris:
+        with _open_parquet(spark, uri) as reader:
+            total += reader.getRecordCount()
+    return total
+
+
+def _open_parquet(spark: SparkSession, uri: str) -> closing:
+    java = partial(getattr, spark.sparkContext._jvm)
+    path = java("org.apache.hadoop.fs.Path")(java("java.net.URI")(uri))
+    settings = spark._jsparkSession.sessionState().newHadoopConf()
+    source = java("org.apache.parquet.hadoop.util.HadoopInputFile").fromPath(path, settings)
+    options = java("org.apache.parquet.HadoopReadOptions").builder(settings).build()
+    return closing(java("org.apache.parquet.hadoop.ParquetFileReader").open(source, options))
