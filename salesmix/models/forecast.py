@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from salesmix.models.panel import (
     IN_ORDER,
     LOOKBACK_MONTHS,
-    TRAINING_MONTHS,
     before,
     fit_and_predict,
     index_of,
@@ -79,7 +78,7 @@ def demand_forecast(
         monthly_activity(daily_sales), stockouts, products.select("sku", "product_group")
     )
     past = attach_product(activity.where(F.col("t") <= now), groups)
-    origins = attach_product(_origins(monthly_panel(activity, stockouts, now), now, months), groups)
+    origins = attach_product(_origins(monthly_panel(activity, stockouts, now), months), groups)
     for keys, name in ((["product_group"], "group_season"), ([], "overall_season")):
         season = _last_years_change(past, keys, months, name)
         origins = join_lookup(origins, season, [*keys, "t", "horizon"], "left")
@@ -107,7 +106,7 @@ def demand_forecast(
     )
 
 
-def _origins(panel: DataFrame, now: int, months: int) -> DataFrame:
+def _origins(panel: DataFrame, months: int) -> DataFrame:
     """Give one row per active series, month and horizon; `label` is the units that followed."""
     marked = panel.selectExpr(
         "*",
@@ -132,7 +131,7 @@ def _origins(panel: DataFrame, now: int, months: int) -> DataFrame:
             f"{before('sell_off', 2)} AS earlier_sell_off",
             f"array({labels}) AS later_qty",
         )
-        .where(f"recent_lines > 0 AND t >= {now - TRAINING_MONTHS}")
+        .where("recent_lines > 0")
         .selectExpr("*", f"explode(sequence(1, {months})) AS horizon")
         .selectExpr("* EXCEPT (later_qty)", "greatest(element_at(later_qty, horizon), 0) AS label")
     )

@@ -1,15 +1,13 @@
 """Estimate which share of a product group's advertising orders would not have come anyway.
 
-Without an experiment the share can only be bracketed. Two regressions err in opposite directions:
-
-- Orders on advertising orders. The slope is the additional share k, but a swing in demand raises
-  both and is credited to advertising, so it comes out too high.
-- Log orders on the advertised share s of the orders. Swings in demand leave s alone. Since
-  orders = demand / (1 - k * s), the slope b gives k = b / (1 + b * s). But a few chance orders
-  lower s just as they raise the total, so it comes out too low.
-
-Both compare each SKU and marketplace only with itself, over ordinary months in stock, after
-removing the marketplace's own month-to-month swings. Larger series weigh more.
+If that share is k, more advertising adds k orders for each advertising order that it adds. A plain
+regression of one count on the other fails on sparse sales: a chance advertising order is itself an
+order, and a swing in demand raises both. So each month is split into its odd and its even days. How
+heavily one half was advertised, as a share of its orders, depends neither on demand nor on the luck
+of the other half, and serves as the instrument for that other half.
+
+Each SKU and marketplace is compared only with itself, over ordinary months in stock, and added up
+per group and month. The swings that the marketplace's other groups show are taken out.
 """
 
 from __future__ import annotations
@@ -19,26 +17,19 @@ from pyspark.sql import functions as F
 
 from salesmix.analytics.availability import months_out_of_stock
 from salesmix.functions.dates import month_start
-from salesmix.functions.numbers import ZERO_TOLERANCE
-from salesmix.models.panel import monthly_activity
+from salesmix.functions.numbers import snap_to_zero
 from salesmix.operators.catalog import require_product
 from salesmix.operators.sharing import shared
 from salesmix.operators.skew import attach_group_totals, group_totals
-from salesmix.schemas import MONTH, PRODUCT, SERIES
+from salesmix.schemas import GROUP, MONTH, PRODUCT, SERIES
 
 # A month in which more of the units than this were liquidated or promoted is not an ordinary one.
 MAX_DISCOUNTED_SHARE = 0.2
 
-# With fewer degrees of freedom than this, a group gets no estimate.
-MIN_DEGREES_OF_FREEDOM = 10
+# Order lines added to both sides of a marketplace's swing, to pull that of a small one toward 1.
+SWING_PRIOR_LINES = 30
 
-# Each regression's cause and effect. `level` is the series' mean number of order lines.
-_REGRESSIONS = {"orders": ("ppc_orders / level", "lines / level"), "share": ("share", "ln(lines)")}
-_VARIABLES = {
-    f"{name}_{axis}": value
-    for name, pair in _REGRESSIONS.items()
-    for axis, value in zip("xy", pair)
-}
+_HALVES = {"even": "day(date) % 2 = 0", "odd": "day(date) % 2 = 1"}
 
 
 def ppc_incrementality(
@@ -50,15 +41,15 @@ def ppc_incrementality(
 ) -> DataFrame:
     """Split each advertised group's `ppc_orders` into incremental and displaced orders.
 
-    `share_low` and `share_high` are the two regressions' results, limited to between 0 and 1, and
-    `incremental_share` is halfway between them. Either may be off by chance by `sampling_margin`
-    (95%). All are null for a group with too little history.
+    `incremental_share` is limited to between 0 and 1. It may be off by chance by `sampling_margin`
+    (95%), which is large where sales are few or advertising hardly varied. Both are null only if it
+    did not vary at all. `observations` counts the group's months in all marketplaces.
     """
+    halves = (F.expr(f"sum(if({test}, ppc_orders, 0)) AS ppc_{h}") for h, test in _HALVES.items())
     reported = F.expr("coalesce(sum(ppc_orders), 0) AS ppc_orders")
-    advertised = shared(sku_ppc.groupBy(*SERIES, month_start()).agg(reported))
+    advertised = shared(sku_ppc.groupBy(*SERIES, month_start()).agg(reported, *halves))
     ordinary = _ordinary_months(daily_sales, advertised, promotions, stockouts)
-    fits = _fit(require_product(_deviations(ordinary), products))
-    halfway = "(share_low + share_high) / 2"
+    fits = _fit(_with_swings(_group_months(ordinary, products)))
     return (
         require_product(advertised, products)
         .groupBy(*PRODUCT)
@@ -67,11 +58,9 @@ def ppc_incrementality(
         .selectExpr(
             *PRODUCT,
             "ppc_orders",
-            f"ppc_orders * {halfway} AS incremental_orders",
-            f"ppc_orders * (1 - {halfway}) AS displaced_orders",
-            f"{halfway} AS incremental_share",
-            "share_low",
-            "share_high",
+            "ppc_orders * incremental_share AS incremental_orders",
+            "ppc_orders * (1 - incremental_share) AS displaced_orders",
+            "incremental_share",
             "sampling_margin",
             "coalesce(observations, 0) AS observations",
         )
@@ -81,60 +70,83 @@ def ppc_incrementality(
 def _ordinary_months(
     daily_sales: DataFrame, advertised: DataFrame, promotions: DataFrame, stockouts: DataFrame
 ) -> DataFrame:
+    """List each series' ordinary months from its first sale to its last, the quiet ones too."""
+    sold = (
+        daily_sales.where("kind <> 'Non-Amazon'")
+        .groupBy(*MONTH)
+        .agg(
+            F.expr("sum(if(kind = 'Amazon', qty, 0)) AS qty"),
+            F.expr("sum(if(kind = 'Liquidation', qty, 0)) AS liquidation_qty"),
+            *(
+                F.expr(f"sum(if(kind = 'Amazon' AND {test}, line_count, 0)) AS lines_{half}")
+                for half, test in _HALVES.items()
+            ),
+        )
+    )
+    next_sale = F.lead("month_start").over(Window.partitionBy(*SERIES).orderBy("month_start"))
+    measures = [column for column in sold.columns if column not in MONTH]
     promoted = promotions.groupBy(*SERIES, month_start()).agg(F.expr("sum(qty) AS promotion_qty"))
     return (
-        monthly_activity(daily_sales)
+        sold.withColumn("span", F.months_between(next_sale, "month_start").cast("int"))
+        .selectExpr("*", "explode(sequence(0, coalesce(span, 1) - 1)) AS idle")
+        .selectExpr(
+            *SERIES,
+            "add_months(month_start, idle) AS month_start",
+            *(f"if(idle = 0, {name}, 0) AS {name}" for name in measures),
+        )
         .join(advertised, MONTH, "left")
         .join(promoted, MONTH, "left")
         .join(months_out_of_stock(stockouts), MONTH, "left")
-        .where("out_days IS NULL AND qty > 0")
-        .where(f"liquidation_qty + coalesce(promotion_qty, 0) < {MAX_DISCOUNTED_SHARE} * qty")
-        .selectExpr(*MONTH, "lines", "greatest(ppc_orders, 0) AS ppc_orders")
-        .selectExpr("*", "least(ppc_orders / lines, 1) AS share")
+        .where("out_days IS NULL")
+        .where(f"liquidation_qty + coalesce(promotion_qty, 0) <= {MAX_DISCOUNTED_SHARE} * qty")
+        .withColumns({f"ppc_{half}": F.expr(f"greatest(ppc_{half}, 0)") for half in _HALVES})
     )
 
 
-def _deviations(months: DataFrame) -> DataFrame:
-    """Keep the advertised series, and centre the variables on their series and then their month."""
-    series = Window.partitionBy(*SERIES)
-    advertised = months.select(
-        "*",
-        F.count("*").over(series).alias("months"),
-        F.avg("lines").over(series).alias("level"),
-        F.max("share").over(series).alias("top_share"),
-    ).where("months > 1 AND top_share > 0")
-    within_series = {n: F.expr(v) - F.avg(F.expr(v)).over(series) for n, v in _VARIABLES.items()}
-    centred = shared(advertised.withColumns(within_series))
-
-    period = ["marketplace", "month_start"]
-    swings = (F.expr(f"sum({name} * level) / sum(level) AS mean_{name}") for name in _VARIABLES)
-    means = group_totals(centred, period, "sku", *swings)
-    return attach_group_totals(centred, means, period, "sku").withColumns(
-        {name: F.expr(f"{name} - mean_{name}") for name in _VARIABLES}
+def _group_months(months: DataFrame, products: DataFrame) -> DataFrame:
+    """Total each half's counts, their usual values, and the advertising beyond the usual share."""
+    counts = [f"{count}_{half}" for count in ("lines", "ppc") for half in _HALVES]
+    usual = {f"usual_{name}": F.avg(name).over(Window.partitionBy(*SERIES)) for name in counts}
+    totals = [F.sum(name).alias(name) for name in (*counts, *usual)]
+    for h in _HALVES:
+        excess = f"ppc_{h} - lines_{h} * try_divide(usual_ppc_{h}, usual_lines_{h})"
+        pressure = f"coalesce(try_divide(sum({excess}), sum(usual_lines_{h})), 0)"
+        totals.append(F.expr(f"{pressure} AS pressure_{h}"))
+    return require_product(months.withColumns(usual), products).groupBy(*GROUP).agg(*totals)
+
+
+def _with_swings(group_months: DataFrame) -> DataFrame:
+    """Add `swing`: what the marketplace's other groups sold that month, against their usual."""
+    period, rows = ["marketplace", "month_start"], shared(group_months)
+    lines, usual = "(lines_even + lines_odd)", "(usual_lines_even + usual_lines_odd)"
+    sums = F.expr(f"sum({lines}) AS all_lines"), F.expr(f"sum({usual}) AS all_usual")
+    totals = group_totals(rows, period, "product_group", *sums)
+    prior = SWING_PRIOR_LINES
+    return attach_group_totals(rows, totals, period, "product_group").selectExpr(
+        "*", f"(all_lines - {lines} + {prior}) / (all_usual - {usual} + {prior}) AS swing"
     )
 
 
-def _fit(deviations: DataFrame) -> DataFrame:
-    moments = deviations.groupBy(*PRODUCT).agg(
-        F.expr("count(*) AS observations"),
-        F.expr("count(*) - round(sum(1 / months)) - 1 AS freedom"),
-        F.expr("sum(share * level) / sum(level) AS share"),
-        *(
-            F.expr(f"sum(level * {name}_{a} * {name}_{b}) AS {name}_{a}{b}")
-            for name in _REGRESSIONS
-            for a, b in ("xx", "xy", "yy")
-        ),
+def _fit(group_months: DataFrame) -> DataFrame:
+    def response(count: str) -> str:
+        even, odd = (f"({count}_{half} / swing - usual_{count}_{half})" for half in _HALVES)
+        return f"pressure_odd * {even} + pressure_even * {odd}"
+
+    sums = {"y": "y", "yy": "y * y", "xy": "x * y", "xx": "x * x"}
+    return (
+        group_months.selectExpr(*PRODUCT, f"{response('ppc')} AS x", f"{response('lines')} AS y")
+        .groupBy(*PRODUCT)
+        .agg(
+            F.expr("count(*) AS observations"),
+            F.nullifzero(snap_to_zero(F.sum("x"))).alias("x"),
+            *(F.expr(f"sum({value}) AS {name}") for name, value in sums.items()),
+        )
+        .withColumn("slope", F.expr("y / x"))
+        .selectExpr(
+            *PRODUCT,
+            "observations",
+            "if(slope < 0, 0, if(slope > 1, 1, slope)) AS incremental_share",
+            "1.96 * sqrt(abs(yy - 2 * slope * xy + slope * slope * xx)) / abs(x)"
+            " AS sampling_margin",
+        )
     )
-    by_orders = "least(greatest(orders_xy / orders_xx, 0), 1)"
-    slope = "greatest(share_xy / share_xx, 0)"
-    by_share = f"least({slope} / (1 + {slope} * share), 1)"
-    variances = (f"({n}_yy / {n}_xx - pow({n}_xy / {n}_xx, 2)) / freedom" for n in _REGRESSIONS)
-    results = {
-        "share_low": f"least({by_orders}, {by_share})",
-        "share_high": f"greatest({by_orders}, {by_share})",
-        "sampling_margin": f"1.96 * sqrt(greatest({', '.join(variances)}, 0))",
-    }
-    varies = f"least(orders_xx, share_xx) >= {ZERO_TOLERANCE}D"
-    enough = f"freedom >= {MIN_DEGREES_OF_FREEDOM} AND {varies}"
-    guarded = (f"if({enough}, {value}, NULL) AS {name}" for name, value in results.items())
-    return moments.selectExpr(*PRODUCT, "observations", *guarded)

@@ -17,9 +17,6 @@ from salesmix.schemas import MONTH, SERIES
 # How far a feature may look back. A series is carried this many months past each sale.
 LOOKBACK_MONTHS = 12
 
-# How many months of origins the models learn from.
-TRAINING_MONTHS = 24
-
 IN_ORDER = "PARTITION BY sku, marketplace ORDER BY t"
 
 
@@ -62,7 +59,6 @@ def monthly_panel(activity: DataFrame, stockouts: DataFrame, last_month: int) ->
     Nothing later is read, so whatever is computed from the panel cannot see the future. `out_share`
     is the part of the month that the SKU was out of stock.
     """
-    first_month = last_month - TRAINING_MONTHS - LOOKBACK_MONTHS - 1
     next_sale = F.lead("t", 1, last_month + 1).over(Window.partitionBy(*SERIES).orderBy("t"))
     outages = months_out_of_stock(stockouts).select(
         *SERIES,
@@ -70,7 +66,7 @@ def monthly_panel(activity: DataFrame, stockouts: DataFrame, last_month: int) ->
         F.expr("out_days / day(last_day(month_start)) AS out_share"),
     )
     return (
-        activity.where(F.col("t").between(first_month, last_month))
+        activity.where(F.col("t") <= last_month)
         .withColumn("next_sale", next_sale)
         .selectExpr("*", f"least(next_sale - t - 1, {LOOKBACK_MONTHS}) AS quiet_months")
         .selectExpr("*", "explode(sequence(0, quiet_months)) AS idle")
@@ -90,14 +86,14 @@ def fit_and_predict(
 ) -> DataFrame:
     """Fit a lightly penalised generalised linear model of `label`, and add `prediction` to `cases`.
 
-    `features` are SQL expressions. If the history is too short or too uniform to learn anything
-    from, the prediction is `fallback`.
+    `features` are SQL expressions. Only where no fit exists, because there are no examples or all
+    have one label, is the prediction `fallback`.
     """
     vector = array_to_vector(F.expr(f"array({', '.join(f'double({f})' for f in features)})"))
     examples = training.select(F.col("label").cast("double"), vector.alias("features")).persist()
     try:
         count, varies = examples.selectExpr("count(*)", "min(label) < max(label)").first()
-        if count < 5 * len(features) or not varies:
+        if not varies:
             return cases.withColumn("prediction", fallback)
         regression = GeneralizedLinearRegression(family=family, regParam=1 / count, tol=1e-3)
         model = regression.fit(examples)

@@ -11,7 +11,6 @@ from salesmix.functions.dates import month_index
 from salesmix.models.panel import (
     IN_ORDER,
     LOOKBACK_MONTHS,
-    TRAINING_MONTHS,
     before,
     fit_and_predict,
     index_of,
@@ -56,7 +55,7 @@ def liquidation_risk(
         limits.select("sku", month_index("month_start").alias("t"), "price_limit"),
     )
     origins = materialize(
-        _origins(monthly_panel(activity, stockouts, now), now).join(limits, ["sku", "t"], "left")
+        _origins(monthly_panel(activity, stockouts, now)).join(limits, ["sku", "t"], "left")
     )
     scored = fit_and_predict(
         training=origins.where(f"t < {now}"),
@@ -71,7 +70,7 @@ def liquidation_risk(
     )
 
 
-def _origins(panel: DataFrame, now: int) -> DataFrame:
+def _origins(panel: DataFrame) -> DataFrame:
     """Describe each month with sales; `label` says whether the next one was a sell-off."""
     sell_offs = trailing("sum(sold_off)", LOOKBACK_MONTHS)
     selling_months = trailing("count_if(lines > 0)", LOOKBACK_MONTHS)
@@ -87,5 +86,5 @@ def _origins(panel: DataFrame, now: int) -> DataFrame:
             f"row_number() OVER ({IN_ORDER}) AS age",
             f"lead(sold_off) OVER ({IN_ORDER}) AS label",
         )
-        .where(f"lines > 0 AND t >= {now - TRAINING_MONTHS}")
+        .where("lines > 0")
     )

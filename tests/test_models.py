@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from datetime import date
+from itertools import product
 
 import numpy as np
 import pandas as pd
@@ -10,11 +12,22 @@ import pytest
 
 from salesmix.models import forecast, incrementality, risk, segments
 from salesmix.plans.flow import SalesFlow
+from salesmix.plans.loads import with_month
 from salesmix.queries import models
+from salesmix.schemas import PRODUCT
 from tests.compare import assert_same_rows, sql_rows
 
 NOVEMBER, DECEMBER = date(2019, 11, 1), date(2019, 12, 1)
 
+SERIES = "sku string, marketplace string"
+SALES = f"kind string, {SERIES}, date date, line_count long, qty double, unit_price double"
+STOCKOUTS = f"{SERIES}, month_start date, out_of_stock_days long"
+
+
+def daily_sales(spark, lines: dict[tuple, int]):
+    rows = [("Amazon", *day, count, float(count), 10.0) for day, count in lines.items()]
+    return with_month(spark.createDataFrame(rows, SALES))
+
 
 @pytest.fixture(scope="module")
 def large_dir(data_root) -> str:
@@ -78,11 +91,23 @@ def test_later_data_changes_no_prediction(spark, data_root):
     )
 
 
-def test_a_history_too_short_to_learn_from_repeats_the_recent_mean(spark, example_dir):
-    march = date(2019, 3, 1)
-    predicted = models.demand_forecast(spark, example_dir, march).where("marketplace = 'UK'")
-    assert_same_rows(predicted.select("baseline_qty", "predicted_qty"), [(10, 30)] * 3)
-    assert_same_rows(models.liquidation_risk(spark, example_dir, march).select("risk"), [(0,)] * 3)
+def test_the_recent_mean_stands_in_only_where_no_fit_exists(spark, example_dir):
+    no_examples = models.demand_forecast(spark, example_dir, date(2019, 2, 1))
+    assert_same_rows(no_examples.where("marketplace = 'UK'").select("predicted_qty"), [(50,)] * 3)
+    one_label = models.liquidation_risk(spark, example_dir, date(2019, 3, 1))
+    assert_same_rows(one_label.select("risk"), [(0,)] * 3)
+
+
+def test_a_short_history_is_fitted_and_its_oldest_months_count(spark):
+    # Made-up sales that give 15 examples. Those of the SKU called old end 40 months back.
+    def predicted(old_units: int) -> float:
+        lines = {("new", "US", date(2019, month, 1)): month for month in (9, 10, 11)}
+        lines |= {("old", "US", date(2016, 7, 1)): 3, ("old", "US", date(2016, 8, 1)): old_units}
+        products = spark.createDataFrame([("new", "Mugs")], ["sku", "product_group"])
+        history = daily_sales(spark, lines), spark.createDataFrame([], STOCKOUTS), products
+        return forecast.demand_forecast(*history, DECEMBER).toPandas().predicted_qty.sum()
+
+    assert abs(predicted(2) - predicted(50)) > 0.01
 
 
 def test_messy_histories_give_finite_predictions(spark, messy_dir):
@@ -115,38 +140,35 @@ def test_fewer_skus_than_segments(spark, example_dir):
     assert_same_rows(models.sku_mix_segments(spark, example_dir).select("segment"), [(0,), (1,)])
 
 
-def test_incrementality_recovers_a_known_share_despite_swings_in_demand(spark):
-    # Made-up sales: advertising varies by month, and only `additional` of its orders are new.
+def test_incrementality_recovers_a_known_share_from_sparse_sales(spark):
+    # Made-up sales of about eight lines per SKU, marketplace and year. Demand and advertising vary
+    # by month, and only `additional` of the advertising orders are new.
     chance, additional = np.random.default_rng(4), {"none": 0.0, "half": 0.5, "most": 0.9}
-    sales, advertised, products = [], [], [("idle", "Acme", "unsold")]
-    for group, share in additional.items():
-        for sku in (f"{group}{n}" for n in range(40)):
-            products.append((sku, "Acme", group))
-            level = chance.uniform(500, 3000)
-            for month in (date(2019, m, 1) for m in range(1, 13)):
-                demand = level * chance.lognormal(0, 0.1) * (1.6 if month.month == 12 else 1)
-                via_ads = int(demand * chance.uniform(0.05, 0.5))
-                lines = int(demand + share * via_ads)
-                sales.append(("Amazon", sku, "US", month, lines, float(lines), 10.0))
-                advertised.append((sku, "US", month, via_ads))
-    series = "sku string, marketplace string"
-    day = f"kind string, {series}, month_start date, line_count long, qty double, unit_price double"
-    advertised.append(("idle", "US", DECEMBER, 5))
+    sold, advertised = Counter(), Counter({("idle", "US", DECEMBER): 5})
+    months = product(additional, ("US", "UK", "CA", "DE"), range(2016, 2020), range(1, 13))
+    for group, marketplace, year, month in months:
+        demand = 100 * chance.lognormal(0, 0.1) * (1.6 if month == 12 else 1)
+        via_ads = demand * chance.uniform(0.05, 0.7)
+        organic = demand - (1 - additional[group]) * via_ads
+        for counters, rate in (([sold], organic), ([sold, advertised], via_ads)):
+            draws = chance.integers([0, 1], [150, 29], (chance.poisson(rate), 2)).tolist()
+            for counter in counters:
+                counter.update((f"{group}{n}", marketplace, date(year, month, d)) for n, d in draws)
+    products = [(f"{group}{n}", "Acme", group) for group in additional for n in range(150)]
+    won = [(*day, count) for day, count in advertised.items()]
     estimates = incrementality.ppc_incrementality(
-        spark.createDataFrame(sales, day),
-        spark.createDataFrame(advertised, f"{series}, date date, ppc_orders long"),
-        spark.createDataFrame([], f"{series}, date date, qty double"),
-        spark.createDataFrame([], f"{series}, month_start date, out_of_stock_days long"),
-        spark.createDataFrame(products, ["sku", "brand", "product_group"]),
+        daily_sales(spark, sold),
+        spark.createDataFrame(won, f"{SERIES}, date date, ppc_orders long"),
+        spark.createDataFrame([], f"{SERIES}, date date, qty double"),
+        spark.createDataFrame([], STOCKOUTS),
+        spark.createDataFrame([*products, ("idle", "Acme", "unsold")], ["sku", *PRODUCT]),
     )
     by_group = {row.product_group: row for row in estimates.collect()}
     assert (by_group["unsold"].observations, by_group["unsold"].incremental_share) == (0, None)
     for group, share in additional.items():
         row = by_group[group]
-        assert row.incremental_share == pytest.approx(share, abs=0.1)
-        assert row.share_low <= row.incremental_share <= row.share_high <= row.share_low + 0.2
+        assert abs(row.incremental_share - share) <= row.sampling_margin <= 0.2
         assert row.incremental_orders + row.displaced_orders == pytest.approx(row.ppc_orders)
-        assert row.share_low - row.sampling_margin <= share <= row.share_high + row.sampling_margin
 
 
 def test_incrementality_covers_every_advertising_order_of_messy_tables(spark, messy_dir):
