@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmix.functions.dates import month_index
+from salesmix.functions.numbers import snap_to_zero
 from salesmix.operators.catalog import map_asin_to_sku
 from salesmix.operators.skew import running_totals
 from salesmix.schemas import PRODUCT, SALES_TYPES
@@ -33,7 +34,8 @@ def sales_mix_rollup(facts: DataFrame) -> DataFrame:
         F.expr("sum(revenue) AS revenue"),
     )
     cell = ["level", "country", "month_start", *PRODUCT]
-    share = F.try_divide("sales_qty", F.sum("sales_qty").over(Window.partitionBy(*cell))) + 0.0
+    all_types = snap_to_zero(F.sum("sales_qty").over(Window.partitionBy(*cell)))
+    share = F.try_divide("sales_qty", all_types) + 0.0
     return totals.select(
         *cell, "sales_type", "skus", "sales_qty", "revenue", share.alias("qty_share")
     )

@@ -1,4 +1,4 @@
-"""Estimates from small, mergeable summaries. Each reads the order lines once and shuffles none."""
+"""Estimates from small, mergeable summaries. Each reads the order lines once."""
 
 from __future__ import annotations
 
@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmix.functions.dates import month_start
-from salesmix.operators.catalog import map_asin_to_sku
 from salesmix.operators.skew import join_lookup
 
 # 2^14 registers give a standard error of about 0.8%.
@@ -70,24 +69,19 @@ def best_sellers(orders: DataFrame, min_share: float = 0.004) -> DataFrame:
 def price_quantiles(orders: DataFrame, listings: DataFrame, products: DataFrame) -> DataFrame:
     """Estimate the low, middle and high Amazon unit price per marketplace, product group and year.
 
-    Prices are sketched per listing before the lookups, and the sketches merged per group after.
+    The two maps are joined first, so the lines meet one lookup, and are shuffled only if that is
+    too large to broadcast. Each task then sketches by the key of the result.
     """
-    by_listing = (
-        orders.where("channel = 'Amazon' AND marketplace IS NOT NULL")
-        .groupBy("asin", "marketplace", F.expr("year(date) AS year"))
-        .agg(
-            F.expr("count(*) AS line_count"),
-            F.expr(f"kll_sketch_agg_double(unit_price, {KLL_SIZE}) AS sketch"),
-        )
-    )
-    quantiles = (f"kll_sketch_get_quantile_double(sketch, 0.{p}D) AS p{p}" for p in (10, 50, 90))
     groups = products.where("product_group IS NOT NULL")
+    group_of_listing = listings.join(groups, "sku").select("asin", "product_group")
+    sold = orders.where("channel = 'Amazon' AND marketplace IS NOT NULL")
+    quantiles = (f"kll_sketch_get_quantile_double(sketch, 0.{p}D) AS p{p}" for p in (10, 50, 90))
     return (
-        join_lookup(map_asin_to_sku(by_listing, listings), groups, ["sku"])
-        .groupBy("marketplace", "product_group", "year")
+        join_lookup(sold, group_of_listing, ["asin"])
+        .groupBy("marketplace", "product_group", F.expr("year(date) AS year"))
         .agg(
-            F.expr("sum(line_count) AS line_count"),
-            F.expr(f"kll_merge_agg_double(sketch, {KLL_SIZE}) AS sketch"),
+            F.expr("count(*) AS line_count"),
+            F.expr(f"kll_sketch_agg_double(unit_price, {KLL_SIZE}) AS sketch"),
         )
         .selectExpr("* EXCEPT (sketch)", *quantiles)
     )

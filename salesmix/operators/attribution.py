@@ -11,7 +11,7 @@ from typing import Literal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesmix.functions.numbers import round_half_even
+from salesmix.functions.numbers import round_half_even, snap_to_zero
 from salesmix.operators.skew import attach_group_totals, group_totals
 from salesmix.schemas import GROUP, MONTH, PRODUCT, SERIES
 
@@ -20,8 +20,11 @@ MissingPpc = Literal["unattributed", "organic"]
 
 
 def group_sales(net_sales: DataFrame) -> DataFrame:
-    """Total the net units of each marketplace, month, brand and product group as `group_qty`."""
-    return group_totals(net_sales, GROUP, "sku", F.expr("sum(net_qty) AS group_qty"))
+    """Total the net units of each marketplace, month, brand and product group as `group_qty`.
+
+    Fractions that cancel leave a residue that depends on the order of the rows. It counts as 0.
+    """
+    return group_totals(net_sales, GROUP, "sku", snap_to_zero(F.sum("net_qty")).alias("group_qty"))
 
 
 def attach_ppc_totals(groups: DataFrame, ppc_totals: DataFrame) -> DataFrame:
