@@ -21,8 +21,8 @@ from salesmix.sinks.reports import REPORT_FORMATS, write_report
 from salesmix.sources import exports
 from salesmix.sources.files import FilePatterns, read_folder
 from salesmix.sources.tables import read_checked_tables, table_paths
-from salesmix.streaming.order_files import start_order_files
-from salesmix.streaming.runner import await_all, stream_folder, stream_table
+from salesmix.streaming.order_files import watch_order_folder
+from salesmix.streaming.runner import await_all, stream_table
 from salesmix.streaming.summary import SummaryStream
 
 Options = argparse.Namespace
@@ -54,6 +54,20 @@ def _publish_files(spark: SparkSession, options: Options) -> None:
     published.manifest().show(truncate=False)
 
 
+def _publish_ranges(spark: SparkSession, options: Options) -> None:
+    """Publish the nine reports from raw exports and the input workbooks of all product ranges."""
+    published = publish.publish_from_all_workbooks(
+        spark,
+        options.folder,
+        options.workbooks,
+        options.output,
+        _settings(FilePatterns, options),
+        options.format,
+        _settings(AttributionRules, options),
+    )
+    published.manifest().show(truncate=False)
+
+
 def _publish_tables(spark: SparkSession, options: Options) -> None:
     """Publish the nine reports from stored tables."""
     locations = table_paths(options.tables, EXPORT_TABLES + SHEET_TABLES)
@@ -86,10 +100,20 @@ def _merge_limits(spark: SparkSession, options: Options) -> None:
     merged.groupBy("origin").count().show()
 
 
+def _workbook_limits(spark: SparkSession, options: Options) -> None:
+    """Build the limits table from one input workbook or a folder of them."""
+    files = read_folder(spark, options.workbooks)
+    defaults = _settings(default_limits.DefaultLimits, options)
+    written = default_limits.limits_from_workbooks(
+        files, options.mode, options.output, defaults, options.workbook
+    )
+    print(f"Wrote {written.row_count} limits.")
+
+
 def _watch_orders(spark: SparkSession, options: Options) -> None:
     """Load each order file that arrives in a folder into a cleaned table and a quarantine."""
-    files = stream_folder(spark, options.folder)
-    start_order_files(files, options.output, options.every, options.orders).awaitTermination()
+    query = watch_order_folder(spark, options.folder, options.output, options.every, options.orders)
+    query.awaitTermination()
 
 
 def _watch_summary(spark: SparkSession, options: Options) -> None:
@@ -130,6 +154,7 @@ def _parser() -> argparse.ArgumentParser:
     places = {
         "folder": "folder of raw export files",
         "tables": "folder of input tables, each stored as <name>.parquet",
+        "workbooks": "an input workbook, or a folder of them",
         "output": "where the results go",
     }
 
@@ -142,26 +167,31 @@ def _parser() -> argparse.ArgumentParser:
 
     from_files = command("publish-files", _publish_files, "folder")
     from_tables = command("publish-tables", _publish_tables, "tables")
+    ranges = command("publish-ranges", _publish_ranges, "folder")
     audit = command("audit", _audit, "folder")
     refresh = command("refresh-limits", _refresh_limits, "tables")
     merge = command("merge-limits", _merge_limits, "tables")
+    from_workbooks = command("workbook-limits", _workbook_limits, "workbooks")
     watch_orders = command("watch-orders", _watch_orders, "folder")
     watch_summary = command("watch-summary", _watch_summary, "tables")
     query = command("query", _query, "tables")
 
     from_files.add_argument("--tables", help="stored sheets, used if the folder has no workbook")
+    ranges.add_argument("--workbooks", required=True, help=places["workbooks"])
+    from_workbooks.add_argument("--mode", choices=default_limits.SHEETS_BY_MODE, default="merge")
+    from_workbooks.add_argument("--workbook", default=FilePatterns.workbook, metavar="PATTERN")
     watch_orders.add_argument("--orders", default=FilePatterns.orders, metavar="PATTERN")
     query.add_argument("name", choices=all_queries(), metavar="NAME")
     query.formatter_class = argparse.RawDescriptionHelpFormatter
     query.epilog = "\n".join(
         f"{name}: {inspect.getdoc(run).splitlines()[0]}" for name, run in all_queries().items()
     )
-    for sub in (from_files, from_tables, audit, refresh, query):
+    for sub in (from_files, ranges, from_tables, audit, refresh, query):
         sub.add_argument("--format", choices=REPORT_FORMATS, default="parquet")
-    for sub in (from_files, audit):
+    for sub in (from_files, ranges, audit):
         for pattern in fields(FilePatterns):
             sub.add_argument(f"--{pattern.name}", default=pattern.default, metavar="PATTERN")
-    for sub in (from_files, from_tables, watch_summary):
+    for sub in (from_files, ranges, from_tables, watch_summary):
         sub.add_argument("--smoothing-rows", type=int, default=AttributionRules.smoothing_rows)
         sub.add_argument(
             "--missing-ppc",
@@ -169,7 +199,14 @@ def _parser() -> argparse.ArgumentParser:
             default=AttributionRules.missing_ppc,
             help="what becomes of the units of groups without advertising data",
         )
-    for sub in (refresh, merge):
+        sub.add_argument(
+            "--date-formats",
+            nargs="+",
+            default=AttributionRules.date_formats,
+            metavar="FORMAT",
+            help='tried in order, such as yyyy-M-d d/M/yyyy "MMM d, yyyy"',
+        )
+    for sub in (refresh, merge, from_workbooks):
         for field in fields(default_limits.DefaultLimits):
             kind = _day if isinstance(field.default, date) else float
             sub.add_argument(f"--{field.name.replace('_', '-')}", type=kind, default=field.default)

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from salesmix.functions.text import folded
+from salesmix.schemas import InputError
 
 # Month names as the exports, sheets and reports spell them, whatever the locale.
 MONTH_NAMES = (
@@ -28,12 +32,72 @@ _ANY_MONTH = f"(?i)(?=[jfmasond][aepuco])({'|'.join(MONTH_NAMES)})"
 _STANDALONE_YEAR = r"(?=[12])(?<!\d)((?:19|20)\d\d)(?!\d)"
 _MONTH_FIRST_DATE = r"^(\d\d?)/(\d\d?)/(\d{4})(?=[ T]|\z)"
 
+# How the exports write their dates, unless a job is told otherwise.
+DATE_FORMATS = ("yyyy-M-d", "M/d/yyyy")
+
+# What each field of a format stands for.
+_FIELDS = {
+    "yyyy": r"((?!0000)\d{4})",
+    "MMM": f"((?i:{'|'.join(f'{month}|{month[:3]}' for month in MONTH_NAMES)}))",
+    "M": r"(\d\d?)",
+    "d": r"(\d\d?)",
+}
+_FIELD_OR_CHARACTER = re.compile("y+|M+|d+|.", re.DOTALL)
+
+
+def check_date_formats(formats: Sequence[str]) -> None:
+    """Raise `InputError`, naming the formats that do not have one yyyy, one M or MMM, and one d."""
+    complete = (["M", "d", "yyyy"], ["MMM", "d", "yyyy"])
+    unclear = [repr(each) for each in formats if sorted(_fields_of(each)) not in complete]
+    if unclear or not formats:
+        raise InputError(f"date formats that cannot be understood: {', '.join(unclear) or 'none'}")
 
-def read_date(column: str) -> Column:
-    """Read the day that a cell starts with, written 2019-01-05 or 1/5/2019; otherwise null.
+
+def read_date(column: str, formats: Sequence[str] = DATE_FORMATS) -> Column:
+    """Read the real day that a cell starts with, by the first of `formats` that fits; else null.
 
     A time may follow after a space or a T. It is ignored, so an offset never moves the day.
     """
+    if tuple(formats) == DATE_FORMATS:
+        return _read_usual_date(column)
+    return match_date(column, formats)["date"]
+
+
+def match_date(column: str, formats: Sequence[str]) -> Column:
+    """Like `read_date`, but give a struct of the `date` and the `date_format` that it was read by.
+
+    In a format, yyyy is four digits, M and d are one or two, and MMM is an English month name in
+    any case, whole or its first three letters. Other characters stand for themselves.
+    """
+    check_date_formats(formats)
+    dates = ((_read_by_format(F.trim(column), each), F.lit(each)) for each in formats)
+    return F.coalesce(
+        *(
+            F.when(day.isNotNull(), F.struct(day.alias("date"), name.alias("date_format")))
+            for day, name in dates
+        )
+    )
+
+
+def _fields_of(date_format: str) -> list[str]:
+    return [part for part in _FIELD_OR_CHARACTER.findall(date_format) if part[0] in "yMd"]
+
+
+def _read_by_format(text: Column, date_format: str) -> Column:
+    parts = _FIELD_OR_CHARACTER.findall(date_format)
+    body = "".join(_FIELDS.get(part) or f"\\x{{{ord(part):x}}}" for part in parts)
+    pattern = rf"^{body}(?=[ T]|\z)"
+    groups = enumerate(_fields_of(date_format), start=1)
+    cells = {field: F.regexp_extract(text, pattern, group) for group, field in groups}
+    if "MMM" in cells:
+        short_names = F.lit([month[:3].lower() for month in MONTH_NAMES])
+        cells["M"] = F.array_position(short_names, folded(F.left(cells["MMM"], F.lit(3))))
+    written = F.concat_ws("-", cells["yyyy"], cells["M"], cells["d"])
+    return F.when(text.rlike(pattern), written.try_cast("date"))
+
+
+def _read_usual_date(column: str) -> Column:
+    """Read by `DATE_FORMATS`, with at most one regular expression per cell."""
     text = F.trim(column)
     reordered = F.regexp_replace(text, _MONTH_FIRST_DATE, "$3-$1-$2")
     year_first = F.when(F.substring(text, 5, 1) == "-", text).when(

@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 
 from salesmix.functions.dates import date_from_parts, month_start
 from salesmix.functions.numbers import number, whole_number
+from salesmix.operators.catalog import map_asin_to_sku
 from salesmix.operators.sharing import with_parsed
-from salesmix.operators.skew import join_lookup
+from salesmix.operators.sizes import fits_broadcast
+from salesmix.operators.skew import join_lookup, join_skewed
 
 # A limit holds for one SKU and calendar month, in every marketplace and currency.
 LIMIT_KEY = ["sku", "month_start"]
@@ -19,6 +21,8 @@ LIMIT_KEY = ["sku", "month_start"]
 IS_LIQUIDATION = "channel = 'Amazon' AND unit_price <= price_limit"
 LACKS_LIMIT = "channel = 'Amazon' AND price_limit IS NULL"
 
+_LINE_COLUMNS = ("sku", "marketplace", "date", "qty", "price", "unit_price")
+
 
 def type_limits(sheet: DataFrame) -> DataFrame:
     """Add `month_start`, `normal_value` and `limit_value`; each is null where it cannot be read."""
@@ -67,19 +71,19 @@ def attach_price_limit(sales: DataFrame, limits: DataFrame) -> DataFrame:
     return join_lookup(dated, limits.select(*LIMIT_KEY, "price_limit"), LIMIT_KEY, "left")
 
 
-def liquidation_orders(sku_orders: DataFrame, limits: DataFrame) -> DataFrame:
-    """Pick the Amazon order lines priced at or below their limit."""
-    return _pick_lines(sku_orders, limits, IS_LIQUIDATION)
+def liquidation_orders(orders: DataFrame, listings: DataFrame, limits: DataFrame) -> DataFrame:
+    """Pick the Amazon order lines priced at or below their limit, in one shuffle at most."""
+    if fits_broadcast(listings):
+        tested = attach_price_limit(map_asin_to_sku(orders, listings), limits)
+    else:
+        dated = orders.withColumn("month_start", month_start())
+        tested = join_skewed(dated, listings.join(limits, "sku"), ["asin", "month_start"])
+    return tested.where(IS_LIQUIDATION).select(*_LINE_COLUMNS)
 
 
 def orders_missing_limit(sku_orders: DataFrame, limits: DataFrame) -> DataFrame:
     """Pick the Amazon order lines that have no limit, and so never count as liquidations."""
-    return _pick_lines(sku_orders, limits, LACKS_LIMIT)
-
-
-def _pick_lines(sku_orders: DataFrame, limits: DataFrame, condition: str) -> DataFrame:
-    picked = attach_price_limit(sku_orders, limits).where(condition)
-    return picked.select("sku", "marketplace", "date", "qty", "price", "unit_price")
+    return attach_price_limit(sku_orders, limits).where(LACKS_LIMIT).select(*_LINE_COLUMNS)
 
 
 def generate_limits(

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmix.functions.dates import read_date
+from salesmix.functions.dates import DATE_FORMATS, read_date
 from salesmix.functions.numbers import money
 from salesmix.operators.sharing import with_parsed
 
@@ -24,11 +26,11 @@ _FIRST_FAULT = f"""
 """
 
 
-def inspect_orders(order_lines: DataFrame) -> DataFrame:
+def inspect_orders(order_lines: DataFrame, date_formats: Sequence[str] = DATE_FORMATS) -> DataFrame:
     """Add `date`, `line_price`, `amount_paid`, `unit_price` and any `reason` to reject a line."""
     parsed = with_parsed(
         order_lines,
-        date=read_date("order_date"),
+        date=read_date("order_date", date_formats),
         line_price=money("price"),
         amount_paid=money("customer_pays"),
     )
@@ -37,34 +39,36 @@ def inspect_orders(order_lines: DataFrame) -> DataFrame:
     )
 
 
-def clean_orders(order_lines: DataFrame) -> DataFrame:
+def clean_orders(order_lines: DataFrame, date_formats: Sequence[str] = DATE_FORMATS) -> DataFrame:
     """Keep the lines with readable money, a real date and a quantity, and add the unit price.
 
     Returns, refunded orders and repeated lines all stay: the exports have no key to tell a repeat
     from a second order.
     """
-    return (
-        inspect_orders(order_lines)
-        .where("reason IS NULL")
-        .selectExpr(
-            "date",
-            "marketplace",
-            "asin",
-            "line_price AS price",
-            "qty",
-            "unit_price",
-            "refunded",
-            "sales_channel",
-            "amount_paid AS customer_pays",
-            "file_name",
-            "exported_at",
-        )
+    return accepted_orders(inspect_orders(order_lines, date_formats))
+
+
+def accepted_orders(inspected: DataFrame, *beside_date: str) -> DataFrame:
+    """Pick the inspected lines that `clean_orders` keeps, with its columns and any further ones."""
+    return inspected.where("reason IS NULL").selectExpr(
+        "date",
+        *beside_date,
+        "marketplace",
+        "asin",
+        "line_price AS price",
+        "qty",
+        "unit_price",
+        "refunded",
+        "sales_channel",
+        "amount_paid AS customer_pays",
+        "file_name",
+        "exported_at",
     )
 
 
-def rejected_orders(order_lines: DataFrame) -> DataFrame:
-    """List the lines that `clean_orders` drops, as they were written, with the first reason."""
-    return _as_written(inspect_orders(order_lines), UNREADABLE_CELL_REASONS + UNUSABLE_QTY_REASONS)
+def rejected_orders(inspected: DataFrame) -> DataFrame:
+    """Pick the inspected lines that `clean_orders` drops, as written, with the first reason."""
+    return _as_written(inspected, UNREADABLE_CELL_REASONS + UNUSABLE_QTY_REASONS)
 
 
 def orders_missing_price(inspected: DataFrame) -> DataFrame:

@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmix.functions.text import folded
+from salesmix.functions.dates import DATE_FORMATS, read_date
 from salesmix.operators.advertising import date_ppc_lines
 from salesmix.operators.history import read_history_cells
 from salesmix.operators.limits import LACKS_LIMIT, attach_price_limit, type_limits, usable_limits
 from salesmix.operators.orders import inspect_orders, split_channels
+from salesmix.operators.screening import screen
 from salesmix.operators.sharing import shared
+from salesmix.operators.sizes import fits_broadcast
 from salesmix.operators.skew import join_lookup
 from salesmix.operators.stockouts import date_stockout_lines
 from salesmix.schemas import HISTORY_TABLES, TABLE_COLUMNS
@@ -39,13 +41,40 @@ CHECKED_TABLES = tuple(_ROW_CHECKS)
 _ORDER_CELLS = [c for c in TABLE_COLUMNS["order_lines"] if c not in ("file_name", "exported_at")]
 
 
-def order_exceptions(order_lines: DataFrame, listings: DataFrame, limits: DataFrame) -> DataFrame:
-    """List, in one pass, every order line that is rejected, has no SKU or has no price limit.
+def order_exceptions(
+    order_lines: DataFrame,
+    listings: DataFrame,
+    limits: DataFrame,
+    date_formats: Sequence[str] = DATE_FORMATS,
+) -> DataFrame:
+    """List every order line that is rejected, has no SKU or has no price limit.
 
     `reason` is one of the reasons to reject a line, or no_sku, or no_limit. A line lacks a limit
-    once for each of its SKUs that has none.
+    once for each of its SKUs that has none. If a lookup is too large to broadcast, only the lines
+    that may be exceptions are shuffled to it.
     """
-    inspected = split_channels(inspect_orders(order_lines)).withColumn("clean", F.isnull("reason"))
+    inspected = split_channels(inspect_orders(order_lines, date_formats))
+    if not (fits_broadcast(listings) and fits_broadcast(limits)):
+        month = F.trunc(read_date("order_date", date_formats), "month").alias("date")
+        sold = split_channels(order_lines).select("asin", "channel", month).distinct()
+        faults = _with_reasons(sold.selectExpr("*", "string(NULL) AS reason"), listings, limits)
+        inspected = _suspect_lines(inspected, faults)
+    listed = _with_reasons(inspected, listings, limits)
+    details = ["file_name", "sku", "date", "line_price", "unit_price", "reason"]
+    return listed.select(*_ORDER_CELLS, *details)
+
+
+def _suspect_lines(inspected: DataFrame, faults: DataFrame) -> DataFrame:
+    """Keep, at the scan, the rejected lines and those of a listing and month with a fault."""
+    listing_month, rejected = F.xxhash64("asin", F.trunc("date", "month")), F.lit(0)
+    always = inspected.sparkSession.range(1).select(rejected)
+    wanted = faults.select(listing_month.alias("suspicion")).union(always)
+    suspicion = F.when(F.isnull("reason"), listing_month).otherwise(rejected)
+    return screen(inspected.withColumn("suspicion", suspicion), wanted, ["suspicion"])[0]
+
+
+def _with_reasons(lines: DataFrame, listings: DataFrame, limits: DataFrame) -> DataFrame:
+    inspected = lines.withColumn("clean", F.isnull("reason"))
     for_clean_lines = listings.withColumn("clean", F.lit(True))
     mapped = join_lookup(inspected, for_clean_lines, ["asin", "clean"], "left")
     reason = f"""
@@ -53,11 +82,11 @@ def order_exceptions(order_lines: DataFrame, listings: DataFrame, limits: DataFr
             WHEN reason IS NOT NULL THEN reason
             WHEN sku IS NULL THEN 'no_sku'
             WHEN {LACKS_LIMIT} THEN 'no_limit'
-        END AS reason
+        END
     """
     return (
         attach_price_limit(mapped, limits)
-        .selectExpr(*_ORDER_CELLS, "file_name", "sku", "date", "line_price", "unit_price", reason)
+        .withColumn("reason", F.expr(reason))
         .where("reason IS NOT NULL")
     )
 
@@ -98,13 +127,14 @@ def near_miss_keys(unmatched: DataFrame, known: DataFrame, key: str) -> DataFram
 
     If there are several `candidates`, the suggestion is the first of them.
     """
+    folded = F.lower(F.trim(key))
     spellings = (
         known.select(key)
         .distinct()
-        .groupBy(folded(key).alias("folded"))
+        .groupBy(folded.alias("folded"))
         .agg(F.min(key).alias("suggestion"), F.expr("count(*) AS candidates"))
     )
-    written = unmatched.select(key).distinct().withColumn("folded", folded(key))
+    written = unmatched.select(key).distinct().withColumn("folded", folded)
     return written.join(spellings, "folded").selectExpr(
         f"'{key}' AS key_kind", f"{key} AS written", "suggestion", "candidates"
     )

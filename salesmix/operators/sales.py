@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from salesmix.functions.dates import month_start
 from salesmix.operators.catalog import map_asin_to_sku
 from salesmix.operators.limits import IS_LIQUIDATION, attach_price_limit
-from salesmix.operators.sizes import fits_broadcast
 from salesmix.schemas import DAY, MONTH, PRODUCT
 
 # The kinds of daily sales, each with the prefix of its columns in the ledgers.
@@ -47,26 +46,9 @@ def tally_orders(orders: DataFrame, by_price: bool) -> DataFrame:
     return orders.where("marketplace IS NOT NULL").groupBy(*keys).agg(*map(F.expr, measures))
 
 
-def sku_tallies(
-    orders: DataFrame, listings: DataFrame, limits: DataFrame | None = None
-) -> DataFrame:
-    """Turn channel-labelled order lines into tallies with a SKU, ready to meet `limits` if given.
-
-    If a lookup is too large to broadcast, the lines are folded before they are shuffled to it. If
-    all are small, each line is its own tally until the next aggregation folds it.
-    """
-    lookups = [listings] if limits is None else [listings, limits]
-    if not all(map(fits_broadcast, lookups)):
-        return map_asin_to_sku(tally_orders(orders, by_price=limits is not None), listings)
-    lines = orders.where("marketplace IS NOT NULL").selectExpr(
-        *_LISTING_DAY,
-        "unit_price",
-        "1L AS line_count",
-        "qty",
-        "price AS receipts",
-        "exported_at AS last_exported_at",
-    )
-    return map_asin_to_sku(lines, listings)
+def sku_tallies(orders: DataFrame, listings: DataFrame, by_price: bool = False) -> DataFrame:
+    """Fold channel-labelled order lines as `tally_orders` does, and give the tallies their SKU."""
+    return map_asin_to_sku(tally_orders(orders, by_price), listings)
 
 
 def label_channels(tallies: DataFrame) -> DataFrame:

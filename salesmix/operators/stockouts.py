@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmix.functions.dates import month_name, period_in_name, read_date
+from salesmix.functions.dates import DATE_FORMATS, month_name, period_in_name, read_date
 from salesmix.operators.catalog import map_asin_to_sku
 from salesmix.operators.sharing import with_parsed
 from salesmix.schemas import MONTH
@@ -57,9 +59,11 @@ def attach_stockout_days(rows: DataFrame, stockouts: DataFrame) -> DataFrame:
     return joined.withColumn("out_of_stock_days", F.expr("coalesce(out_of_stock_days, 0)"))
 
 
-def stockout_period_from_end(stockout_lines: DataFrame) -> DataFrame:
+def stockout_period_from_end(
+    stockout_lines: DataFrame, date_formats: Sequence[str] = DATE_FORMATS
+) -> DataFrame:
     """Date every row by its End cell instead of its file name. Unreadable cells give nulls."""
-    return with_parsed(stockout_lines, last_day=read_date("end_date")).select(
+    return with_parsed(stockout_lines, last_day=read_date("end_date", date_formats)).select(
         "marketplace",
         "asin",
         "out_of_stock_days",

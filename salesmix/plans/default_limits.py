@@ -5,13 +5,16 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 from datetime import date
+from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmix.operators.limits import LIMIT_KEY, generate_limits
+from salesmix.operators.limits import LIMIT_KEY, generate_limits, price_limits
 from salesmix.operators.reports import limits_sheet
-from salesmix.sinks.reports import ReportFormat, Written, write_report
+from salesmix.sinks.reports import ReportFormat, Written, write_listing, write_report
+from salesmix.sources.files import FilePatterns
+from salesmix.sources.sheets import stack_workbooks
 from salesmix.storage import Folder
 
 log = logging.getLogger(__name__)
@@ -20,6 +23,12 @@ MERGED_LIMITS_SCHEMA = (
     "sku string, month_start date, normal_price double, liquidation_limit double, origin string"
 )
 
+# The sheets that each way of filling the table reads.
+SHEETS_BY_MODE = {
+    "refresh": ("Input-Cin7-Product-Map",),
+    "merge": ("Input-Cin7-Product-Map", "Input-Liquidation-Limits"),
+}
+
 
 @dataclass(frozen=True)
 class DefaultLimits:
@@ -53,9 +62,9 @@ def refresh_limits(
     return written
 
 
-def store_limits(price_limits: DataFrame, target: str) -> None:
+def store_limits(limits: DataFrame, target: str) -> None:
     """Create the table that `merge_limits` fills, or complete it if a stop left it half written."""
-    _insert_missing(price_limits.drop("price_limit"), "kept", target)
+    _insert_missing(limits.drop("price_limit"), "kept", target)
 
 
 def merge_limits(
@@ -70,6 +79,28 @@ def merge_limits(
     return _read(product_map.sparkSession, target)
 
 
+def limits_from_workbooks(
+    files: DataFrame,
+    mode: Literal["refresh", "merge"],
+    root: str,
+    defaults: DefaultLimits = DefaultLimits(),
+    pattern: str = FilePatterns.workbook,
+) -> Written:
+    """Replace `<root>/limits` by defaults for the SKUs of all matching workbooks.
+
+    A merge keeps their hand-set limits. `<root>/unusable_workbooks` lists those that are broken or
+    lack a sheet; whatever sheets they do have still count.
+    """
+    tables, statuses = stack_workbooks(files, pattern, SHEETS_BY_MODE[mode], whole_only=False)
+    limits = defaults.rows_for(tables["product_map"]).withColumn("origin", F.lit("default"))
+    if mode == "merge":
+        hand_set = price_limits(tables["liquidation_limits"]).drop("price_limit")
+        kept = hand_set.withColumn("origin", F.lit("kept"))
+        limits = kept.unionByName(limits.join(hand_set, LIMIT_KEY, "left_anti"))
+    write_listing(statuses.where("status <> 'ok'"), f"{root}/unusable_workbooks")
+    return write_report(limits, f"{root}/limits")
+
+
 def _insert_missing(limits: DataFrame, origin: str, target: str) -> None:
     if Folder(limits.sparkSession, target).exists():
         limits = limits.join(_read(limits.sparkSession, target), LIMIT_KEY, "left_anti")

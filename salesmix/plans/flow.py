@@ -17,12 +17,13 @@ single time, and the loss of an executor never sends the job back to them.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from salesmix.functions.dates import DATE_FORMATS, check_date_formats
 from salesmix.operators import (
     advertising,
     attribution,
@@ -46,6 +47,10 @@ class AttributionRules:
 
     smoothing_rows: int = 2
     missing_ppc: attribution.MissingPpc = "unattributed"
+    date_formats: Sequence[str] = DATE_FORMATS
+
+    def __post_init__(self) -> None:
+        check_date_formats(self.date_formats)
 
 
 class SalesFlow:
@@ -148,7 +153,8 @@ class SalesFlow:
 
     @cached_property
     def clean_orders(self) -> DataFrame:
-        return orders.split_channels(orders.clean_orders(self.tables["order_lines"]))
+        lines = self.tables["order_lines"]
+        return orders.split_channels(orders.clean_orders(lines, self.rules.date_formats))
 
     @cached_property
     def sku_orders(self) -> DataFrame:
@@ -157,12 +163,12 @@ class SalesFlow:
 
     @cached_property
     def order_exceptions(self) -> DataFrame:
-        lines = self.tables["order_lines"]
-        return quality.order_exceptions(lines, self.listings, self.price_limits)
+        lines, formats = self.tables["order_lines"], self.rules.date_formats
+        return quality.order_exceptions(lines, self.listings, self.price_limits, formats)
 
     @cached_property
     def sku_tallies(self) -> DataFrame:
-        return sales.sku_tallies(self.clean_orders, self.listings, self.price_limits)
+        return sales.sku_tallies(self.clean_orders, self.listings, by_price=True)
 
     @cached_property
     def daily_sales(self) -> DataFrame:

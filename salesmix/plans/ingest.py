@@ -1,7 +1,7 @@
 """Load one kind of raw export, and list what could not be used.
 
-Each job unpacks the files once, writes `<listings_root>/files_set_aside` with the status and the
-missing columns of every unusable file, and returns the usable rows.
+Each job unpacks and types the files once, writes `<listings_root>/files_set_aside` with the status
+and the missing columns of every unusable file, and returns the usable rows.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from salesmix.operators.advertising import dedupe_ppc_exports
-from salesmix.operators.orders import clean_orders, rejected_orders
+from salesmix.operators.orders import accepted_orders, inspect_orders, rejected_orders
 from salesmix.operators.stockouts import min_stockout_per_asin
 from salesmix.session import materialize, run_together
 from salesmix.sinks.reports import write_listing
@@ -23,10 +23,10 @@ def scan_orders_csv(
     files: DataFrame, listings_root: str, pattern: str = FilePatterns.orders
 ) -> DataFrame:
     """Return the clean order lines, and list the others in `<listings_root>/rejected_records`."""
-    records = materialize(exports.read_order_files(files, pattern))
+    records = materialize(inspect_orders(exports.read_order_files(files, pattern)))
     lines = exports.usable_lines(records)
     _write_listings(records, listings_root, rejected_records=rejected_orders(lines))
-    return clean_orders(lines)
+    return accepted_orders(lines)
 
 
 def scan_stockout_csv(

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from salesmix.analytics import (
     allocations,
     availability,
+    campaigns,
     demand,
     families,
     liquidations,
@@ -50,6 +53,15 @@ def revenue_against_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconciliation.revenue_against_receipts(daily)
 
 
+def campaign_returns(
+    spark: SparkSession, data_dir: str, report_day: date = date(2020, 2, 29)
+) -> DataFrame:
+    """Each campaign's cost against the advertising orders, units and receipts of its days."""
+    flow = SalesFlow.from_folder(spark, data_dir)
+    booked = flow.tables["ad_campaigns"]
+    return campaigns.campaign_returns(booked, flow.listing_ppc, flow.clean_orders, report_day)
+
+
 def refund_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly units and money per SKU that the reports count although they were refunded."""
     flow = SalesFlow.from_folder(spark, data_dir)

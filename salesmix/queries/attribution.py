@@ -13,7 +13,7 @@ from salesmix.schemas import MONTH, PRODUCT
 def liquidation_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Amazon order lines priced at or below their SKU's limit for the month."""
     flow = SalesFlow.from_folder(spark, data_dir)
-    return limits.liquidation_orders(flow.sku_orders, flow.price_limits)
+    return limits.liquidation_orders(flow.clean_orders, flow.listings, flow.price_limits)
 
 
 def daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,20 +2,39 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from salesmix.operators import stockouts
+from salesmix.functions.dates import DATE_FORMATS, match_date
+from salesmix.operators import orders, stockouts
 from salesmix.plans.flow import SalesFlow
-from salesmix.session import scratch_path
-from salesmix.sinks.reports import write_report
+from salesmix.session import materialize, scratch_path
+from salesmix.sinks.reports import write_listing, write_report
 from salesmix.sources.tables import read_table
 
+MORE_DATE_FORMATS = (*DATE_FORMATS, "d/M/yyyy", "yyyy/M/d", "MMM d, yyyy", "d MMM yyyy")
+
 
 def clean_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order lines with parsed money and dates and a unit price; unusable lines are dropped."""
     return SalesFlow.from_folder(spark, data_dir).clean_orders.drop("exported_at", "channel")
 
 
+def orders_in_declared_date_formats(
+    spark: SparkSession,
+    data_dir: str,
+    date_formats: Sequence[str] = MORE_DATE_FORMATS,
+    quarantine: str | None = None,
+) -> DataFrame:
+    """Clean order lines, dated by the first format that fits; the others go to a quarantine."""
+    fitting = match_date("order_date", date_formats)["date_format"]
+    inspected = orders.inspect_orders(read_table(spark, data_dir, "order_lines"), date_formats)
+    stored = materialize(inspected.withColumn("date_format", fitting))
+    write_listing(orders.rejected_orders(stored), quarantine or scratch_path(spark, "quarantine"))
+    return orders.accepted_orders(stored, "date_format").drop("exported_at")
+
+
 def sku_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean order lines with the SKU in place of the listing, labelled Amazon or Non-Amazon."""
     return SalesFlow.from_folder(spark, data_dir).sku_orders

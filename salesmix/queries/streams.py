@@ -9,9 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from salesmix.operators.reports import ppc_totals_report
 from salesmix.operators.sales import DAILY_SALES_COLUMNS
+from salesmix.plans import loads
 from salesmix.plans.flow import SalesFlow
 from salesmix.schemas import EXPORT_TABLES
 from salesmix.session import scratch_path
+from salesmix.sinks.monthly_table import MonthlyTable
 from salesmix.sources.tables import StoredTables, table_path
 from salesmix.streaming import alerts, feeds, matching, order_files
 from salesmix.streaming.runner import stream_table
@@ -31,7 +33,8 @@ def stream_daily_sales(spark: SparkSession, data_dir: str, root: str | None = No
     flow = SalesFlow.from_folder(spark, data_dir)
     lines = _stream(spark, data_dir, "order_lines")
     feeds.start_daily_sales(lines, flow.listings, flow.price_limits, root).awaitTermination()
-    return feeds.result_table(spark, root).read().select(*DAILY_SALES_COLUMNS)
+    daily = loads.daily_sales_table(spark, feeds.result_path(root))
+    return daily.read().select(*DAILY_SALES_COLUMNS)
 
 
 def stream_ppc_totals(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -40,7 +43,7 @@ def stream_ppc_totals(spark: SparkSession, data_dir: str, root: str | None = Non
     flow = SalesFlow.from_folder(spark, data_dir)
     lines = _stream(spark, data_dir, "ppc_lines")
     feeds.start_ppc_totals(lines, flow.listings, flow.products, root).awaitTermination()
-    return ppc_totals_report(feeds.result_table(spark, root).read())
+    return ppc_totals_report(loads.ppc_totals_table(spark, feeds.result_path(root)).read())
 
 
 def stream_stockouts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -49,7 +52,7 @@ def stream_stockouts(spark: SparkSession, data_dir: str, root: str | None = None
     listings = SalesFlow.from_folder(spark, data_dir).listings
     lines = _stream(spark, data_dir, "stockout_lines")
     feeds.start_stockouts(lines, listings, root).awaitTermination()
-    return feeds.result_table(spark, root).read()
+    return loads.stockouts_table(spark, feeds.result_path(root)).read()
 
 
 def stream_liquidation_alerts(
@@ -61,7 +64,7 @@ def stream_liquidation_alerts(
     lines = _stream(spark, data_dir, "order_lines")
     query = alerts.start_liquidation_alerts(lines, flow.listings, flow.price_limits, root)
     query.awaitTermination()
-    return feeds.result_table(spark, root).read()
+    return MonthlyTable(spark, feeds.result_path(root)).read()
 
 
 def stream_orders_with_ppc(
@@ -71,7 +74,7 @@ def stream_orders_with_ppc(
     root = root or scratch_path(spark, "orders_with_ppc")
     sides = _stream(spark, data_dir, "order_lines"), _stream(spark, data_dir, "ppc_lines")
     matching.start_orders_with_ppc(*sides, root).awaitTermination()
-    return feeds.result_table(spark, root).read().drop("month_start")
+    return matching.read_matches(spark, root).drop("month_start")
 
 
 def stream_sales_summary(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

@@ -75,6 +75,14 @@ TABLE_COLUMNS: Mapping[str, Mapping[str, str]] = {
         ("sku", "limit_year", "limit_month", "normal_price", "liquidation_limit"), "string"
     ),
     **dict.fromkeys(HISTORY_TABLES, _HISTORY_COLUMNS),
+    "ad_campaigns": {
+        "campaign_id": "bigint",
+        "marketplace": "string",
+        "asin": "string",
+        "start_date": "date",
+        "stop_date": "date",
+        "daily_spend": "double",
+    },
     "export_files": {**_EXPORT_ORIGIN, "file_bytes": "binary"},
     "input_workbooks": {"file_name": "string", "saved_at": "timestamp_ntz", "file_bytes": "binary"},
 }

@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from salesmix.operators.sales import daily_sales
-from salesmix.plans.loads import labelled_tallies
+from salesmix.plans.loads import daily_sales_table, labelled_tallies
 from salesmix.schemas import MONTH
 from salesmix.sinks.monthly_table import MonthlyTable
-from salesmix.streaming.feeds import result_table
+from salesmix.streaming.feeds import result_path
 from salesmix.streaming.runner import start_loads
 
 ALERT_UNITS = 10.0
@@ -41,12 +40,12 @@ def start_liquidation_alerts(
     threshold: float = ALERT_UNITS,
 ) -> StreamingQuery:
     """Keep the alerts current. A late line can move an alert, and a late return withdraw it."""
-    days = MonthlyTable(order_lines.sparkSession, f"{root}/days")
-    alerts = result_table(order_lines.sparkSession, root)
+    days = daily_sales_table(order_lines.sparkSession, f"{root}/days")
+    alerts = MonthlyTable(order_lines.sparkSession, result_path(root))
 
     def apply_load(load: str, rows: DataFrame) -> None:
         sold_off = labelled_tallies(rows, listings, limits).where("kind = 'Liquidation'")
-        months = days.merge(load, sold_off, daily_sales)
+        months = days.merge(load, sold_off)
         alerts.replace(load, liquidation_alerts(days.read(months), threshold), months)
 
     return start_loads(order_lines, root, apply_load, every)

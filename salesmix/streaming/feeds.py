@@ -5,17 +5,20 @@ The lookups are static DataFrames. An edit to them applies to the rows that arri
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from salesmix.functions.dates import DATE_FORMATS
 from salesmix.plans import loads
 from salesmix.sinks.monthly_table import MonthlyTable
 from salesmix.streaming.runner import start_loads
 
 
-def result_table(spark: SparkSession, root: str) -> MonthlyTable:
-    """Open the table that the streaming job with this root keeps current."""
-    return MonthlyTable(spark, f"{root}/table")
+def result_path(root: str) -> str:
+    """Return where the streaming job with this root keeps its table."""
+    return f"{root}/table"
 
 
 def start_daily_sales(
@@ -24,12 +27,13 @@ def start_daily_sales(
     limits: DataFrame,
     root: str,
     every: str | None = None,
+    date_formats: Sequence[str] = DATE_FORMATS,
 ) -> StreamingQuery:
     """Keep daily Amazon, liquidation and Non-Amazon sales current."""
-    daily = result_table(order_lines.sparkSession, root)
+    daily = loads.daily_sales_table(order_lines.sparkSession, result_path(root))
 
     def apply_load(load: str, rows: DataFrame) -> None:
-        loads.merge_orders(daily, load, rows, listings, limits)
+        daily.merge(load, loads.labelled_tallies(rows, listings, limits, date_formats))
 
     return start_loads(order_lines, root, apply_load, every)
 
@@ -42,8 +46,8 @@ def start_ppc_totals(
     every: str | None = None,
 ) -> StreamingQuery:
     """Keep the advertising totals current. A count is added once, however late it comes again."""
-    counts = MonthlyTable(ppc_lines.sparkSession, f"{root}/counts")
-    totals = result_table(ppc_lines.sparkSession, root)
+    counts = MonthlyTable(ppc_lines.sparkSession, f"{root}/counts", combine=lambda rows: rows)
+    totals = loads.ppc_totals_table(ppc_lines.sparkSession, result_path(root))
 
     def apply_load(load: str, rows: DataFrame) -> None:
         loads.merge_ppc(counts, totals, load, rows, listings, products)
@@ -55,7 +59,7 @@ def start_stockouts(
     stockout_lines: DataFrame, listings: DataFrame, root: str, every: str | None = None
 ) -> StreamingQuery:
     """Keep each SKU's monthly stock-out days current."""
-    table = result_table(stockout_lines.sparkSession, root)
+    table = loads.stockouts_table(stockout_lines.sparkSession, result_path(root))
 
     def apply_load(load: str, rows: DataFrame) -> None:
         loads.merge_stockouts(table, load, rows, listings)

@@ -6,7 +6,7 @@ streams are stacked instead, and folded into one table of what each side has sai
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -14,7 +14,7 @@ from salesmix.operators.advertising import LISTING_DAY, usable_ppc_lines
 from salesmix.operators.orders import clean_orders, split_channels
 from salesmix.plans.loads import with_month
 from salesmix.sinks.monthly_table import MonthlyTable
-from salesmix.streaming.feeds import result_table
+from salesmix.streaming.feeds import result_path
 from salesmix.streaming.runner import start_loads
 
 
@@ -22,14 +22,17 @@ def start_orders_with_ppc(
     order_lines: DataFrame, ppc_lines: DataFrame, root: str, every: str | None = None
 ) -> StreamingQuery:
     """Keep the matches current, flagging days with more advertising orders than units sold."""
-    sides = MonthlyTable(order_lines.sparkSession, f"{root}/sides")
-    matches = result_table(order_lines.sparkSession, root)
+    sides = _sides_table(order_lines.sparkSession, root)
+    return start_loads(_stack_sides(order_lines, ppc_lines), root, sides.merge, every)
 
-    def apply_load(load: str, rows: DataFrame) -> None:
-        months = sides.merge(load, rows, _fold_sides)
-        matches.replace(load, _match_sides(sides.read(months)), months)
 
-    return start_loads(_stack_sides(order_lines, ppc_lines), root, apply_load, every)
+def read_matches(spark: SparkSession, root: str) -> DataFrame:
+    """Read the matches as they stand."""
+    return _match_sides(_sides_table(spark, root).read())
+
+
+def _sides_table(spark: SparkSession, root: str) -> MonthlyTable:
+    return MonthlyTable(spark, result_path(root), _fold_sides)
 
 
 def _stack_sides(order_lines: DataFrame, ppc_lines: DataFrame) -> DataFrame:

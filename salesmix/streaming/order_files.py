@@ -10,22 +10,27 @@ after a stop writes the same partitions again, so nothing is loaded twice.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from salesmix.operators.orders import clean_orders, inspect_orders, rejected_orders
+from salesmix.operators.orders import accepted_orders, inspect_orders, rejected_orders
 from salesmix.session import materialize, run_together
 from salesmix.sinks.reports import write_report
 from salesmix.sources.exports import read_order_files, usable_lines
-from salesmix.sources.files import FilePatterns, name_matches
-from salesmix.streaming.runner import start_loads
+from salesmix.sources.files import FilePatterns, empty_files, name_matches
+from salesmix.streaming.runner import start_loads, stream_folder
 
 
 def start_order_files(
-    files: DataFrame, root: str, every: str | None = None, pattern: str = FilePatterns.orders
+    files: DataFrame,
+    root: str,
+    every: str | None = None,
+    pattern: str = FilePatterns.orders,
+    after_load: Callable[[], None] = lambda: None,
 ) -> StreamingQuery:
     """Watch a stream of files and load those whose names match the pattern."""
 
@@ -33,15 +38,32 @@ def start_order_files(
         def append(table: str, rows: DataFrame) -> None:
             write_report(rows, f"{root}/{table}/load={load}")
 
-        records = materialize(read_order_files(arrived, pattern))
+        records = materialize(inspect_orders(read_order_files(arrived, pattern)))
         lines = usable_lines(records)
-        tables = {"cleaned": clean_orders(lines), "quarantine": rejected_orders(lines)}
+        tables = {"cleaned": accepted_orders(lines), "quarantine": rejected_orders(lines)}
         run_together(files.sparkSession, [partial(append, *table) for table in tables.items()])
         append("files", _file_outcomes(records))
+        after_load()
 
     return start_loads(files.where(name_matches(pattern)), root, apply_load, every)
 
 
+def watch_order_folder(
+    spark: SparkSession,
+    folder: str,
+    root: str,
+    every: str | None = None,
+    pattern: str = FilePatterns.orders,
+) -> StreamingQuery:
+    """Watch a real folder. Spark's stream skips files of zero bytes, so they are listed apart."""
+
+    def list_empty_files() -> None:
+        records = read_order_files(empty_files(spark, folder), pattern)
+        write_report(_file_outcomes(inspect_orders(records)), f"{root}/files/load=empty")
+
+    return start_order_files(stream_folder(spark, folder), root, every, pattern, list_empty_files)
+
+
 def read_loaded(spark: SparkSession, root: str, table: str) -> DataFrame:
     """Read the table "cleaned", "quarantine" or "files" as loaded so far."""
     return spark.read.parquet(f"{root}/{table}").drop("load")
@@ -50,12 +72,8 @@ def read_loaded(spark: SparkSession, root: str, table: str) -> DataFrame:
 def _file_outcomes(records: DataFrame) -> DataFrame:
     usable = "status = 'ok' AND is_record"
     accepted = f"{usable} AND reason IS NULL"
-    return (
-        inspect_orders(records)
-        .groupBy("file_name", "status")
-        .agg(
-            F.expr(f"count_if({accepted}) AS accepted"),
-            F.expr(f"count_if({usable} AND reason IS NOT NULL) AS rejected"),
-            F.expr(f"coalesce(sum(qty) FILTER (WHERE {accepted}), 0) AS accepted_qty"),
-        )
+    return records.groupBy("file_name", "status").agg(
+        F.expr(f"count_if({accepted}) AS accepted"),
+        F.expr(f"count_if({usable} AND reason IS NOT NULL) AS rejected"),
+        F.expr(f"coalesce(sum(qty) FILTER (WHERE {accepted}), 0) AS accepted_qty"),
     )

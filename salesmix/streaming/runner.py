@@ -58,7 +58,7 @@ def _reader(spark: SparkSession, size: BatchSize) -> DataStreamReader:
 
 
 def start_loads(
-    stream: DataFrame, root: str, apply_load: Callable[[str, DataFrame], None], every: str | None
+    stream: DataFrame, root: str, apply_load: Callable[[str, DataFrame], object], every: str | None
 ) -> StreamingQuery:
     """Call `apply_load` with a name and the rows of each micro-batch.
 

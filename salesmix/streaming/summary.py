@@ -1,29 +1,41 @@
 """Keep the whole monthly summary current while the three export feeds stream in.
 
 Each feed has its own job and table, so it moves at its own pace. A fourth stream follows the load
-records of these tables and refreshes the summary from the earliest month that they touched: that
-covers the other SKUs of a touched group, and the later months that smoothing reaches. Only touched
-months are read at the grain of days.
+records of these tables. It recomputes the product groups that the loads touched, from the earliest
+touched month on: that covers the other SKUs of a group, and the later months that smoothing
+reaches. Days are read only for the touched months. New rows are appended, and outrank older ones.
 """
 
 from __future__ import annotations
 
 from collections import ChainMap
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import date
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from salesmix.operators import reports
+from salesmix.operators.catalog import require_product
+from salesmix.operators.skew import join_lookup
+from salesmix.plans import loads
 from salesmix.plans.flow import AttributionRules, SalesFlow
-from salesmix.schemas import EXPORT_TABLES
-from salesmix.sinks.monthly_table import MonthlyTable, months_in, stream_touched_months
+from salesmix.plans.restatement import SUMMARY_KEY
+from salesmix.schemas import EXPORT_TABLES, MONTH, PRODUCT
+from salesmix.session import materialize
+from salesmix.sinks.monthly_table import MonthlyTable, stream_loads
 from salesmix.sources.tables import empty_table
 from salesmix.streaming import feeds
 from salesmix.streaming.runner import await_all, start_loads
 
+_FEED_TABLES = {
+    "order_lines": loads.daily_sales_table,
+    "ppc_lines": loads.ppc_totals_table,
+    "stockout_lines": loads.stockouts_table,
+}
+
 
 class SummaryStream:
     """The summary under one root, and the jobs that maintain it. `sheets` are the static inputs."""
@@ -41,8 +53,13 @@ class SummaryStream:
         # A feed that has delivered nothing yet counts as empty.
         self._tables = ChainMap({t: empty_table(spark, t) for t in EXPORT_TABLES}, sheets)
         self._feed_roots = {table: f"{root}/feeds/{table}" for table in EXPORT_TABLES}
-        self._ledger = MonthlyTable(spark, f"{root}/ledger")
-        self._facts = feeds.result_table(spark, root)
+        self._sheets = SalesFlow(spark, self._tables, rules)
+        self._feeds = {
+            feed: open_table(spark, feeds.result_path(self._feed_roots[feed]))
+            for feed, open_table in _FEED_TABLES.items()
+        }
+        self._ledger = MonthlyTable(spark, f"{root}/ledger", partial(_newest, MONTH))
+        self._facts = MonthlyTable(spark, feeds.result_path(root), partial(_newest, SUMMARY_KEY))
 
     def read(self) -> DataFrame:
         """Read the summary as it stands."""
@@ -50,13 +67,13 @@ class SummaryStream:
 
     def monthly_facts(self) -> DataFrame:
         """Read the summary's figures before they are laid out, as the analyses take them."""
-        return self._facts.read()
+        return self._facts.read().drop("version")
 
     def catch_up(self, streams: Mapping[str, DataFrame]) -> None:
         """Take in what the streams, given by table name, hold now. Returns when that is done."""
+        self._publish_sheets_alone()
         await_all(self._start_feeds(streams, every=None))
         self._start_refreshing(every=None).awaitTermination()
-        self._publish_sheets_alone()
 
     def start(self, streams: Mapping[str, DataFrame], every: str) -> list[StreamingQuery]:
         """Start the four queries and leave them running."""
@@ -64,45 +81,75 @@ class SummaryStream:
         return [*self._start_feeds(streams, every), self._start_refreshing(every)]
 
     def _publish_sheets_alone(self) -> None:
-        if not self._facts.loads():
-            self._refresh("sheets", set())
+        """Parse the sheets, once for all refreshes, and begin a new summary with their sales."""
+        self._sheets.store("products", "promotions", "history_types")
+        sales = reports.with_revenue(self._sheets.history_types)
+        _supersede(self._facts, "sheets", reports.monthly_facts(sales, self._sheets.sku_stockouts))
 
     def _start_feeds(
         self, streams: Mapping[str, DataFrame], every: str | None
     ) -> list[StreamingQuery]:
-        flow = SalesFlow(self._spark, self._tables)
+        flow, formats = self._sheets, self._rules.date_formats
         orders, ppc, stockouts = (streams[table] for table in EXPORT_TABLES)
         orders_root, ppc_root, stockouts_root = self._feed_roots.values()
         return [
-            feeds.start_daily_sales(orders, flow.listings, flow.price_limits, orders_root, every),
+            feeds.start_daily_sales(
+                orders, flow.listings, flow.price_limits, orders_root, every, formats
+            ),
             feeds.start_ppc_totals(ppc, flow.listings, flow.products, ppc_root, every),
             feeds.start_stockouts(stockouts, flow.listings, stockouts_root, every),
         ]
 
     def _start_refreshing(self, every: str | None) -> StreamingQuery:
-        touched = stream_touched_months(self._spark, f"{self._root}/feeds/*/table")
-        return start_loads(
-            touched, self._root, lambda load, rows: self._refresh(load, months_in(rows)), every
-        )
-
-    def _refresh(self, load: str, touched: set[date]) -> None:
-        daily, ppc, stockouts = (
-            feeds.result_table(self._spark, root) for root in self._feed_roots.values()
-        )
+        records = stream_loads(self._spark, feeds.result_path(f"{self._root}/feeds/*"))
+        return start_loads(records, self._root, self._take_in, every)
+
+    def _take_in(self, load: str, records: DataFrame) -> None:
+        """Find the months and product groups that some loads of the feeds touched."""
+        applied = records.selectExpr("element_at(split(path, '/'), -4)", "load").collect()
+        months, groups = set(), []
+        for feed, table in self._feeds.items():
+            if names := [name for source, name in applied if source == feed]:
+                months = months.union(*map(table.touched_by, names))
+                rows = table.brought_by(names)
+                if "sku" in rows.columns:
+                    rows = require_product(rows.select("sku").distinct(), self._sheets.products)
+                groups.append(rows.select(*PRODUCT))
+        if months:
+            self._refresh(load, months, materialize(reduce(DataFrame.union, groups).distinct()))
+
+    def _refresh(self, load: str, months: set[date], groups: DataFrame) -> None:
+        def of_groups(rows: DataFrame) -> DataFrame:
+            return join_lookup(rows, groups, PRODUCT, "left_semi")
+
+        def of_products(rows: DataFrame) -> DataFrame:
+            return join_lookup(rows, flow.products.select("sku"), ["sku"], "left_semi")
+
+        daily, ppc, stockouts = self._feeds.values()
         flow = SalesFlow(self._spark, self._tables, self._rules)
+        flow.resume_from(products=materialize(of_groups(self._sheets.products)))
+        flow.resume_from(
+            promotions=of_products(self._sheets.promotions),
+            history_types=of_groups(self._sheets.history_types),
+        )
         if daily.loads():
-            flow.resume_from(daily_sales=daily.read(touched))
-            ledger = flow.product_ledger.where(F.col("month_start").isin(touched))
-            self._ledger.replace(load, ledger, touched)
-            flow.resume_from(product_ledger=self._ledger.read())
+            flow.resume_from(daily_sales=of_products(daily.read(months)))
+            ledger = flow.product_ledger.where(F.col("month_start").isin(months))
+            _supersede(self._ledger, load, ledger)
+            flow.resume_from(product_ledger=of_groups(self._ledger.read().drop("version")))
         if ppc.loads():
-            flow.resume_from(ppc_totals=ppc.read())
+            flow.resume_from(ppc_totals=of_groups(ppc.read()))
         if stockouts.loads():
-            flow.resume_from(sku_stockouts=stockouts.read())
-
-        if not self._facts.loads():
-            self._facts.replace(load, flow.monthly_facts)
-        elif touched:
-            reached = touched | {month for month in self._facts.months() if month > min(touched)}
-            facts = flow.monthly_facts.where(F.col("month_start").isin(reached))
-            self._facts.replace(load, facts, reached)
+            flow.resume_from(sku_stockouts=of_products(stockouts.read()))
+        _supersede(self._facts, load, flow.monthly_facts.where(F.col("month_start") >= min(months)))
+
+
+def _supersede(table: MonthlyTable, load: str, rows: DataFrame) -> None:
+    """Append rows that outrank the stored ones with their keys. No export ever removes a key."""
+    table.merge(load, rows.withColumn("version", F.lit(len(table.loads()))))
+
+
+def _newest(keys: Sequence[str], rows: DataFrame) -> DataFrame:
+    figures = F.struct(*(column for column in rows.columns if column not in keys))
+    newest = rows.groupBy(*keys).agg(F.max_by(figures, "version").alias("figures"))
+    return newest.select(*keys, "figures.*")
