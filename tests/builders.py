@@ -144,8 +144,8 @@ def add_rows(folder: str | Path, table: str, rows: Iterable[Sequence]) -> None:
 
 
 def write_tables(folder: str | Path, tables: Mapping[str, Iterable[Sequence]]) -> str:
-    """Store all nine input tables; those not given are empty."""
-    for table in EXPORT_TABLES + SHEET_TABLES:
+    """Store the given tables, and those of the nine inputs that are not given as empty ones."""
+    for table in {*EXPORT_TABLES, *SHEET_TABLES, *tables}:
         add_rows(folder, table, tables.get(table, ()))
     return str(folder)
 

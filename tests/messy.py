@@ -123,6 +123,13 @@ def tables(seed: int) -> dict[str, list[tuple]]:
             mostly(chance.choice(["9.5", "12"]), BAD_NUMBERS, ODD_NUMBERS),
         )
 
+    def campaign(number: int) -> tuple:
+        start = day()
+        stop = start + timedelta(days=chance.choice([-3, 0, 1, 14, 60]))
+        spend = mostly(chance.choice([2.5, 10.0]), [None, 0.0, float("nan"), float("inf")])
+        period = mostly(start, [None]), mostly(stop, [None, date.max])
+        return number, market(), asin(), *period, spend
+
     def with_repeats(make, count: int) -> list[tuple]:
         rows = [make() for _ in range(count)]
         return rows + chance.sample(rows, count // 10)
@@ -141,4 +148,5 @@ def tables(seed: int) -> dict[str, list[tuple]]:
         ],
         "liquidation_limits": with_repeats(limit_row, 300),
         **{table: with_repeats(history_row, 300) for table in HISTORY_TABLES},
+        "ad_campaigns": [campaign(number) for number in range(300)],
     }

@@ -84,7 +84,7 @@ def test_an_order_counts_once_against_the_highest_limit_in_binary_floats(spark):
     sheet.append(("B", "2019", "January", "10", "0.9"))
     lines = [order("2019-01-05", "a", "12"), order("2019-01-05", "b", "1")]
     flow = flow_of(spark, order_lines=lines, liquidation_limits=sheet, **TWO_MUGS)
-    sold_off = limits.liquidation_orders(flow.sku_orders, flow.price_limits)
+    sold_off = limits.liquidation_orders(flow.clean_orders, flow.listings, flow.price_limits)
     assert_same_rows(sold_off.select("sku"), [("A",)])
 
 

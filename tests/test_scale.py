@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmix.analytics.families import listing_families
-from salesmix.operators import skew
-from salesmix.operators.sizes import fits_broadcast
+from salesmix.operators import limits, skew
+from salesmix.operators.sizes import EXPANSION_IN_MEMORY, fits_broadcast, stored_bytes
+from salesmix.plans.default_limits import refresh_limits
 from salesmix.plans.flow import SalesFlow
 from salesmix.queries import all_queries
 from salesmix.session import shared_folder
@@ -22,6 +23,7 @@ from tests.builders import (
     EXAMPLE_SUMMARY,
     csv_bytes,
     files_frame,
+    order,
     summary_figures,
     write_tables,
 )
@@ -33,6 +35,20 @@ def final_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().executedPlan().toString()
 
 
+def shuffled_rows(rows: DataFrame) -> int:
+    """Run a query and add up the rows that its shuffles moved."""
+    rows.collect()
+    nodes, total = [rows._jdf.queryExecution().executedPlan().executedPlan()], 0
+    while nodes:
+        node = nodes.pop()
+        if node.nodeName() == "Exchange":
+            total += node.metrics().apply("shuffleRecordsWritten").value()
+        if node.nodeName().endswith("QueryStage"):
+            nodes.append(node.plan())
+        nodes += [node.children().apply(i) for i in range(node.children().size())]
+    return total
+
+
 def largest_task(rows: DataFrame) -> int:
     return rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
 
@@ -88,11 +104,37 @@ def test_running_totals_equal_a_window_without_gathering_the_group(eager_to_spli
 def test_one_large_csv_file_is_parsed_by_many_tasks(eager_to_split):
     content = csv_bytes([["n", "title"], *([n, 'two "long"\nlines'] for n in range(40_000))])
     files = files_frame(eager_to_split, {"ORDERS.csv": content})
-    records = read_csv_records(files, {"n": "n"}, "latin-1", records_per_piece=1_000)
+    records = read_csv_records(files, {"n": "n"}, "latin-1", 1_000, large_file_bytes=100_000)
     assert_same_rows(records.select("n"), [(str(n),) for n in range(40_000)])
     assert largest_task(records) <= 2_000
 
 
+def test_ordinary_csv_files_are_parsed_where_they_are_read(spark):
+    files = files_frame(spark, {"ORDERS.csv": csv_bytes([["n"], ["é"]])})
+    records = read_csv_records(files, {"n": "n"}, "latin-1").select("n")
+    assert_same_rows(records, [("é",)])
+    assert shuffled_rows(records) == 0
+
+
+def test_only_likely_exceptions_are_shuffled_to_large_lookups(shuffling_spark, tmp_path):
+    sound = [order("2019-01-05", "a1", f"${20 + n}") for n in range(3000)]
+    folder = write_tables(tmp_path, EXAMPLE | {"order_lines": EXAMPLE["order_lines"] + sound})
+    exceptions = SalesFlow.from_folder(shuffling_spark, folder).order_exceptions
+    assert 0 < shuffled_rows(exceptions) < 100
+    reasons = ["price", "customer_pays", "zero_qty", "no_sku", "no_limit"]
+    assert sorted(row.reason for row in exceptions.collect()) == sorted(reasons)
+
+
+def test_millions_of_limits_in_a_tiny_file_are_not_broadcast(spark, tmp_path):
+    skus = spark.range(80_000).selectExpr("concat('S', id) AS sku", "DATE '2019-01-05' AS date")
+    refresh_limits(skus, f"{tmp_path}/liquidation_limits.parquet")
+    defaults = SalesFlow.from_folder(spark, str(tmp_path)).price_limits
+    assert stored_bytes(defaults) * EXPANSION_IN_MEMORY < 10 * 2**20
+    assert not fits_broadcast(defaults)
+    plan = limits.attach_price_limit(skus, defaults)._jdf.queryExecution().executedPlan()
+    assert "Broadcast" not in plan.toString()
+
+
 def test_families_of_long_chains_hot_listings_and_tangles(spark):
     chance = random.Random(2)
     chain = [f"chain{n}" for n in chance.sample(range(400), 400)]

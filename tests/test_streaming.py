@@ -12,14 +12,16 @@ from pyspark.errors import StreamingQueryException
 
 from salesmix.operators.sales import DAILY_SALES_COLUMNS
 from salesmix.plans.flow import SalesFlow
+from salesmix.plans.loads import daily_sales_table
 from salesmix.queries import streams
 from salesmix.schemas import EXPORT_TABLES, SHEET_TABLES
+from salesmix.sinks.monthly_table import MonthlyTable
 from salesmix.sinks.reports import write_report
 from salesmix.sources.exports import ORDER_HEADERS
 from salesmix.sources.tables import StoredTables, table_path
 from salesmix.storage import Folder
 from salesmix.streaming import feeds, order_files
-from salesmix.streaming.runner import BatchSize, stream_folder, stream_table
+from salesmix.streaming.runner import BatchSize, stream_table
 from salesmix.streaming.summary import SummaryStream
 from tests import builders, messy
 from tests.builders import EXAMPLE, EXAMPLE_SUMMARY, add_rows, order, summary_figures
@@ -106,7 +108,7 @@ def test_small_batches_and_a_replay_of_one_that_was_applied(spark, tmp_path):
     (root / "progress" / "commits" / "2").unlink()
     (root / "progress" / "commits" / ".2.crc").unlink(missing_ok=True)
     run()
-    table = feeds.result_table(spark, str(root))
+    table = daily_sales_table(spark, feeds.result_path(str(root)))
     assert table.loads() == ["batch-0", "batch-1", "batch-2"]
     assert_matches_sql(table.read().select(*DAILY_SALES_COLUMNS), folder, "daily_sales")
 
@@ -141,6 +143,20 @@ def test_the_summary_follows_feeds_that_arrive_at_their_own_pace(spark, tmp_path
     assert restated in rows_of(summary_figures(summary))
 
 
+def test_a_late_line_adds_its_own_day_and_refreshes_only_its_group(spark, tmp_path):
+    sheets = EXAMPLE | {"product_map": [*EXAMPLE["product_map"], (4, "C", "Acme", "Pans")]}
+    folder, root = with_sheets_only(tmp_path / "in", sheets), f"{tmp_path}/out"
+    for table in ("ppc_lines", "stockout_lines"):
+        add_rows(folder, table, EXAMPLE[table])
+    for lines in (EXAMPLE["order_lines"], [order("2019-01-31", "c1", "$40", 2)]):
+        add_rows(folder, "order_lines", lines)
+        summary = streams.stream_sales_summary(spark, folder, root)
+    assert_matches_sql(summary, folder, "sales_summary")
+    for job_root, row_count in ((f"{root}/feeds/order_lines", 1), (root, 2)):
+        table = MonthlyTable(spark, feeds.result_path(job_root))
+        assert_same_rows(table.brought_by(table.loads()[-1:]).select("sku"), [("C",)] * row_count)
+
+
 def test_the_summary_can_be_left_running(spark, tmp_path):
     folder = with_sheets_only(tmp_path / "in", EXAMPLE)
     for table in EXPORT_TABLES:
@@ -165,7 +181,7 @@ def test_each_order_file_of_a_watched_folder_is_loaded_once(spark, tmp_path, mon
     content = builders.csv_bytes([list(ORDER_HEADERS), *records])
 
     def run() -> None:
-        order_files.start_order_files(stream_folder(spark, str(folder)), root).awaitTermination()
+        order_files.watch_order_folder(spark, str(folder), root).awaitTermination()
 
     def stop_before_the_last_table(rows, destination):
         if "/files/" in destination:
@@ -180,9 +196,11 @@ def test_each_order_file_of_a_watched_folder_is_loaded_once(spark, tmp_path, mon
     with monkeypatch.context() as patch, interrupted():
         patch.setattr(order_files, "write_report", stop_before_the_last_table)
         run()
+    (folder / "ORDERS 3.csv").touch()
     run()
 
     outcomes = [(f"ORDERS {n}.csv", "ok", 11, 3, 77.0) for n in (1, 2)]
+    outcomes.append(("ORDERS 3.csv", "unreadable", 0, 0, 0.0))
     assert_same_rows(order_files.read_loaded(spark, root, "files"), outcomes)
     assert order_files.read_loaded(spark, root, "cleaned").count() == 22
     reasons = order_files.read_loaded(spark, root, "quarantine").select("reason")
