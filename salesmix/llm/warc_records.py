@@ -61,10 +61,7 @@ class Record:
 def scan_records(file: io.BufferedReader, size: int) -> Iterator[Record]:
     """Go through the records of a file of `size` bytes. Blocks that nobody reads are skipped."""
     scan = _scan_members if file.peek(2).startswith(_GZIP_MAGIC) else _scan_plain
-    try:
-        yield from scan(file, size)
-    except zlib.error as error:
-        raise DamagedArchive(str(error)) from error
+    return scan(file, size)
 
 
 def _scan_plain(file: io.BufferedReader, size: int) -> Iterator[Record]:
@@ -110,7 +107,10 @@ class _Member(io.RawIOBase):
         inflater, data = self._inflater, b""
         while not data and not inflater.eof:
             packed = inflater.unconsumed_tail or self._file.read(4096)
-            data = inflater.decompress(packed, len(target))
+            try:
+                data = inflater.decompress(packed, len(target))
+            except zlib.error as error:
+                raise DamagedArchive(str(error)) from error
             if inflater.eof:
                 self._file.seek(-len(inflater.unused_data), io.SEEK_CUR)
             elif not packed and not data:

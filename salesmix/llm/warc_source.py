@@ -77,6 +77,8 @@ def register_warc(spark: SparkSession) -> None:
     """Make the format `warc` known to a session, and let it push filters to Python sources."""
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
     spark.dataSource.register(WarcDataSource)
+    # Spark looks Python formats up in the thread's active session, and a new thread has none.
+    spark._jsparkSession.setActiveSession(spark._jsparkSession)
 
 
 class WarcDataSource(datasource.DataSource):
