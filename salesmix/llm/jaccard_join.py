@@ -25,7 +25,7 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmix.llm.arrays import sorted_groups, text_slices
@@ -45,6 +45,7 @@ from salesmix.session import materialize
 
 _SHINGLES_PER_CELL = 2**19
 _SAMPLED_PAIRS = 3
+_MANY_SETS = 4
 _ROWS_PER_BATCH = 10_000
 
 
@@ -123,7 +124,7 @@ def jaccard_join(docs: DataFrame, settings: ChosenPath = ChosenPath()) -> DataFr
     )
     sets = materialize(
         sketches.where("shingles > 0")
-        .groupBy("wording", "roots", "parity")
+        .groupBy("wording", "roots")
         .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
     )
 
@@ -150,26 +151,46 @@ def drop_near_copies(docs: DataFrame, settings: ChosenPath = ChosenPath()) -> Da
 
 
 def _final_buckets(sets: DataFrame, sketches: DataFrame, settings: ChosenPath) -> DataFrame:
-    """Split level by level. Returns `path`, `size` and members of the buckets to brute-force."""
-    members, finished = sets.selectExpr("explode(roots) AS path", "doc_id", "parity"), []
+    """Split level by level. Returns `path`, `size` and members of the buckets to brute-force.
+
+    The members of a bucket that is split again are picked by a Bloom filter alone, so they are
+    never shuffled to it; a set that slips in only takes one more path.
+    """
+    members, likeness, finished = sets.selectExpr("explode(roots) AS path", "doc_id"), F.lit(0), []
     for depth in itertools.count(1):
-        sizes = members.groupBy("path").agg(F.count("*").alias("size")).where("size > 1")
-        buckets = materialize(join_skewed(members, sizes, ["path"]))
-        is_large = F.col("size") > settings.bucket_size
-        if depth == settings.max_depth or buckets.where(is_large).isEmpty():
-            return reduce(DataFrame.unionByName, finished, buckets).drop("parity")
-        large = materialize(_with_likeness(buckets.where(is_large)))
-        splitting_pays = F.col("likeness") * settings.branching < 1
-        finished += [buckets.where(~is_large), large.where(~splitting_pays).drop("likeness")]
-        members = materialize(_split(large.where(splitting_pays), sketches, settings))
-
-
-def _with_likeness(buckets: DataFrame) -> DataFrame:
-    """Estimate the mean similarity in each bucket from the parities of a few random pairs."""
+        buckets = materialize(_shared_paths(members, likeness, settings))
+        goes_on = F.col("splitting_pays") & F.lit(depth < settings.max_depth)
+        leaves, branches = buckets.where(~goes_on), buckets.where(goes_on)
+        # The first level has all sets, and most of them are alone on their paths.
+        placed = screen(members, leaves, ["path"])[0] if depth == 1 else members
+        finished.append(join_skewed(placed, leaves, ["path"]).select("path", "size", "doc_id"))
+        if branches.isEmpty():
+            return materialize(reduce(DataFrame.union, finished))
+        splitting = materialize(screen(members, branches, ["path"])[0].select("path", "doc_id"))
+        members, likeness = materialize(_split(splitting, sketches, settings)), _mean_similarity()
+
+
+def _shared_paths(members: DataFrame, likeness: Column, settings: ChosenPath) -> DataFrame:
+    """Size the paths that several sets take. Of small buckets with equal members, one is enough."""
+    roster = ["count(*) AS size", "min(doc_id) AS first", "bit_xor(xxhash64(doc_id)) AS roster"]
+    is_large = F.col("size") > settings.bucket_size
+    return (
+        members.groupBy("path")
+        .agg(*map(F.expr, roster), likeness.alias("likeness"))
+        .where("size > 1")
+        .withColumn("splitting_pays", is_large & (F.col("likeness") * settings.branching < 1))
+        .withColumn("roster", F.when(is_large, F.col("path")).otherwise(F.col("roster")))
+        .groupBy("size", "first", "roster", "splitting_pays")
+        .agg(F.min("path").alias("path"))
+        .select("path", "size", "splitting_pays")
+    )
+
+
+def _mean_similarity() -> Column:
+    """Estimate the mean similarity in a bucket from the parities of a few random pairs."""
     draws = (f"xxhash64(path, doc_id, {pair})" for pair in range(_SAMPLED_PAIRS))
     differing = " + ".join(f"bit_count(min_by(parity, {d}) ^ max_by(parity, {d}))" for d in draws)
-    likeness = F.expr(f"1 - 2 * ({differing}) / {_SAMPLED_PAIRS * PARITY_BITS} AS likeness")
-    return join_skewed(buckets, buckets.groupBy("path").agg(likeness), ["path"])
+    return F.expr(f"1 - 2 * ({differing}) / {_SAMPLED_PAIRS * PARITY_BITS}")
 
 
 def _split(buckets: DataFrame, sketches: DataFrame, settings: ChosenPath) -> DataFrame:
@@ -177,7 +198,7 @@ def _split(buckets: DataFrame, sketches: DataFrame, settings: ChosenPath) -> Dat
     samples = f"int({settings.branching} + pmod(xxhash64(path), 1024) / 1024)"
     shingle = f"signature[int(pmod(xxhash64(path, sample), {SIGNATURE_LENGTH}))]"
     return (
-        buckets.join(_rows_for(sketches, buckets).select("doc_id", "signature"), "doc_id")
+        buckets.join(_rows_for(sketches, buckets), "doc_id")
         .selectExpr("*", f"explode(sequence(1, {samples})) AS sample")
         .selectExpr(f"xxhash64(path, sample, {shingle}) AS path", "doc_id", "parity")
     )
@@ -206,8 +227,12 @@ def _candidates(buckets: DataFrame, sketches: DataFrame, settings: ChosenPath) -
         f"explode(sequence(0, {blocks} - 1)) AS other_side",
     )
     compare = partial(_compare_sketches, least_agreement=settings.least_agreement)
-    meetings = _map_tiles(members, ["path"], compare, ["doc_id", "cell", "other_cell"])
-    return materialize(meetings.distinct())
+    columns = ["doc_id", "cell", "other_cell"]
+    meetings = materialize(_map_tiles(members, ["path"], compare, [*columns, "for_all"]).distinct())
+    single = meetings.where("for_all = 0").select(columns)
+    whole_cells = meetings.where("for_all = 1").select("cell", "other_cell")
+    joint = single.where("cell = other_cell").drop("other_cell").join(whole_cells, "cell")
+    return materialize(single.unionByName(joint).distinct())
 
 
 def _verify(
@@ -253,7 +278,7 @@ def _map_tiles(
             yield pa.record_batch(list(np.concatenate(pending).T), list(columns))
 
     ends = {"low": F.least("side", "other_side"), "high": F.greatest("side", "other_side")}
-    tiled = members.withColumns(ends).drop("other_side").repartition(*tile)
+    tiled = members.withColumns(ends).drop("other_side").repartitionByRange(*tile)
     schema = ", ".join(f"{name} bigint" for name in columns)
     return tiled.sortWithinPartitions(*tile).mapInArrow(compare_all, schema)
 
@@ -261,15 +286,32 @@ def _map_tiles(
 def _compare_sketches(
     rows: pa.RecordBatch, left: np.ndarray, right: np.ndarray, least_agreement: int
 ) -> np.ndarray:
+    """List which cells each set must meet. If many of a cell must, one row speaks for them all.
+
+    That row has no `doc_id`, and holds for the sets that are listed as meeting their own cell.
+    """
     ids, cells = rows["doc_id"].to_numpy(), rows["cell"].to_numpy()
     signatures = rows["signature"].flatten().to_numpy().reshape(len(rows), -1)
     close = agreements(signatures[left], signatures[right]) >= least_agreement
     member, partner = _links_both_ways(close, left, right)
+    if not len(member):
+        return np.empty((0, 4), np.int64)
     distinct_cells, cell_numbers = np.unique(cells, return_inverse=True)
     must_meet = np.zeros((len(rows), len(distinct_cells)), bool)
     must_meet[member, cell_numbers[partner]] = True
     member, met = np.nonzero(must_meet)
-    return np.column_stack([ids[member], cells[member], distinct_cells[met]])
+
+    demand = np.zeros((len(distinct_cells),) * 2, np.int32)
+    np.add.at(demand, (cell_numbers[member], met), 1)
+    is_joint = demand >= _MANY_SETS
+    covered = is_joint[cell_numbers[member], met]
+    must_meet[member[covered], met[covered]] = False
+    must_meet[member[covered], cell_numbers[member[covered]]] = True
+
+    member, met = np.nonzero(must_meet)
+    single = ids[member], cells[member], distinct_cells[met], 0
+    joint = 0, *(distinct_cells[numbers] for numbers in np.nonzero(is_joint)), 1
+    return np.hstack([np.broadcast_arrays(*single), np.broadcast_arrays(*joint)]).T
 
 
 def _compare_texts(
