@@ -8,11 +8,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from salesmix.llm.arrays import bounds_of, list_array, owners, text_slices
+from salesmix.llm.arrays import bounds_of, owners, text_slices
 from salesmix.llm.documents import texts_of
 from salesmix.llm.tokenizing import expand_words, is_word_end_bpe
+from salesmix.llm.word_encoder import WordEncoder, open_tokenizer
 
 _ID_TYPE = np.dtype("<u4")
 
@@ -27,10 +27,7 @@ def cut_into_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int)
     encode = _encode_by_word if is_word_end_bpe(tokenizer) else _encode_by_text
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Tokenizer.from_str(tokenizer)
-        encoder.no_truncation()
-        encoder.no_padding()
-        for batch, ids, bounds in encode(batches, encoder):
+        for batch, ids, bounds in encode(batches, tokenizer):
             ended = np.insert(ids.astype(_ID_TYPE), bounds[1:], end_id)
             yield _pieces(batch["doc_id"], ended, np.diff(bounds) + 1, capacity)
 
@@ -58,8 +55,9 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
 
 
 def _encode_by_text(
-    batches: Iterable[pa.RecordBatch], encoder: Tokenizer
+    batches: Iterable[pa.RecordBatch], tokenizer: str
 ) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    encoder = open_tokenizer(tokenizer)
     for batch in text_slices(batches):
         encoded = [encoder.encode(t, add_special_tokens=False).ids for t in batch["text"].tolist()]
         ids = pa.array(encoded, pa.list_(pa.uint32()))
@@ -67,14 +65,9 @@ def _encode_by_text(
 
 
 def _encode_by_word(
-    batches: Iterable[pa.RecordBatch], encoder: Tokenizer
+    batches: Iterable[pa.RecordBatch], tokenizer: str
 ) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
-    def ids_of(words: list[str]) -> pa.ListArray:
-        encoded = encoder.encode(words, is_pretokenized=True, add_special_tokens=False)
-        counts = np.bincount(np.array(encoded.word_ids, np.intp), minlength=len(words))
-        return list_array(np.array(encoded.ids, np.uint32), bounds_of(counts))
-
-    return expand_words(batches, ids_of)
+    return expand_words(batches, WordEncoder(tokenizer).encode)
 
 
 def _pieces(doc_ids: pa.Array, ids: np.ndarray, sizes: np.ndarray, capacity: int) -> pa.RecordBatch:

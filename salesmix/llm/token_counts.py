@@ -64,9 +64,9 @@ def truncated_to(budget: Column | int) -> Column:
     return F.left("text", characters_within(budget))
 
 
-def _count_steps(counter: PrefixCounter, words: list[str]) -> pa.ListArray:
+def _count_steps(counter: PrefixCounter, words: pa.Array) -> pa.ListArray:
     """Return by how much each character of each word changes the count."""
-    counts = pa.array([counter.counts(word) for word in words], pa.list_(pa.int32()))
+    counts = pa.array([counter.counts(word) for word in words.to_pylist()], pa.list_(pa.int32()))
     bounds = counts.offsets.to_numpy()
     steps = np.delete(np.diff(counts.values.to_numpy(), prepend=np.int32(0)), bounds[:-1])
     return list_array(steps, bounds - np.arange(len(bounds)))

@@ -32,7 +32,7 @@ _PRE_TOKENIZERS = [
 
 # Words are told apart within this much text at a time.
 _VOCABULARY_SPAN_BYTES = 2**25
-_WORDS_PER_STEP = 2**13
+_WORDS_PER_STEP = 2**15
 
 
 def read_tokenizer(file: str, folder: str | None = None) -> str:
@@ -58,7 +58,7 @@ def is_word_end_bpe(definition: str) -> bool:
 
 
 def expand_words(
-    batches: Iterable[pa.RecordBatch], values_of: Callable[[list[str]], pa.ListArray]
+    batches: Iterable[pa.RecordBatch], values_of: Callable[[pa.Array], pa.ListArray]
 ) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     """Replace each word of each `text` by a list of values.
 
@@ -69,7 +69,7 @@ def expand_words(
         codes, word_bounds, vocabulary = _coded_words(span["text"])
         order = pc.sort_indices(vocabulary).to_numpy()
         steps = np.split(order, range(_WORDS_PER_STEP, len(order), _WORDS_PER_STEP))
-        values = pa.concat_arrays([values_of(vocabulary.take(step).to_pylist()) for step in steps])
+        values = pa.concat_arrays([values_of(vocabulary.take(step)) for step in steps])
         places, first = np.argsort(order), 0
         for batch in text_slices([span]):
             bounds = word_bounds[first : first + len(batch) + 1]
