@@ -12,11 +12,8 @@ from pyspark.sql import functions as F
 from salesmix.operators.screening import screen
 from salesmix.session import materialize
 
-# A word is a run of anything but ASCII white space.
-WORD = r"[^\x20\x09-\x0D]+"
-
-# Matches every run of ASCII white space but a lone space, which needs no replacing.
-_UNTIDY_SPACE = r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]"
+# ASCII white space, apart from the space itself.
+_CONTROL_SPACES = "\t\n\v\f\r"
 
 
 def texts_of(docs: DataFrame, *more: str | Column) -> DataFrame:
@@ -30,8 +27,20 @@ def text_or_empty(column: str = "text") -> Column:
 
 
 def single_spaced(text: Column) -> Column:
-    """Replace each run of ASCII white space by one space."""
-    return F.regexp_replace(text, _UNTIDY_SPACE, " ")
+    """Replace each run of ASCII white space by one space.
+
+    Plain replacements are far cheaper than a regular expression, which few texts then still need.
+    """
+    for space in _CONTROL_SPACES:
+        text = F.replace(text, F.lit(space), F.lit(" "))
+    return F.when(text.contains("  "), F.regexp_replace(text, "  +", " ")).otherwise(text)
+
+
+def word_count(text: Column) -> Column:
+    """Count the runs of anything but ASCII white space."""
+    framed = single_spaced(F.concat(F.lit(" "), text, F.lit(" ")))
+    spaces = F.octet_length(framed) - F.octet_length(F.replace(framed, F.lit(" ")))
+    return spaces.cast("bigint") - 1
 
 
 def keep_representatives(docs: DataFrame, members: DataFrame) -> DataFrame:

@@ -151,7 +151,8 @@ def drop_exact_copies(docs: DataFrame, batches: int = 2) -> DataFrame:
 
 def _digested(texts: DataFrame, digest: Digest) -> DataFrame:
     normalised = texts.withColumn("text", single_spaced(F.col("text")))
-    return normalised.withColumn("digest", digest(F.col("text")))
+    # If it could be null, joins would test that at the scan, and so digest every text once more.
+    return normalised.withColumn("digest", F.coalesce(digest(F.col("text")), F.lit(b"")))
 
 
 def _compare_bytes(suspects: DataFrame, known: DataFrame) -> DataFrame:
