@@ -15,7 +15,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesmix.llm.documents import WORD, text_or_empty
+from salesmix.llm.documents import text_or_empty, word_count
 from salesmix.operators.skew import running_totals
 from salesmix.session import materialize
 
@@ -74,7 +74,7 @@ def _plan(
         docs.select(
             F.col("doc_id").cast("bigint"),
             F.col("source").cast("string"),
-            F.regexp_count(text_or_empty(), F.lit(WORD)).cast("bigint").alias("size"),
+            word_count(text_or_empty()).alias("size"),
             *_source_and_hash(seed),
         )
     )
