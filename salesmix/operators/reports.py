@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmix.functions.dates import month_name, report_date
-from salesmix.operators.catalog import attach_product
 from salesmix.operators.stockouts import attach_stockout_days
 from salesmix.schemas import MONTH, PRODUCT, SERIES
 
@@ -23,9 +22,9 @@ _LABELS = ["brand", "country", "sales_channel", "product_group", "sku", "sales_t
 _MONTHLY_FIGURES = ["sales_qty", "out_of_stock_days", "avg_sale_price", "revenue"]
 
 
-def daily_report(daily_sales: DataFrame, products: DataFrame, stockouts: DataFrame) -> DataFrame:
-    """Lay out daily sales of any kind. SKUs without a brand or product group stay."""
-    labelled = attach_product(attach_stockout_days(daily_sales, stockouts), products).selectExpr(
+def daily_report(product_days: DataFrame, stockouts: DataFrame) -> DataFrame:
+    """Lay out daily sales of any kind, given with a brand and product group that may be null."""
+    labelled = attach_stockout_days(product_days, stockouts).selectExpr(
         "*",
         "marketplace AS country",
         "if(kind = 'Non-Amazon', 'Non-Amazon', 'Amazon') AS sales_channel",

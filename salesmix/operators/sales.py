@@ -62,12 +62,13 @@ def label_kinds(tallies: DataFrame, limits: DataFrame) -> DataFrame:
     return attach_price_limit(tallies, limits).selectExpr("*", f"explode({kinds}) AS kind")
 
 
-def daily_sales(tallies: DataFrame) -> DataFrame:
+def daily_sales(tallies: DataFrame, *carried: str) -> DataFrame:
     """Add up labelled tallies into one per kind, SKU, marketplace and day.
 
-    Grouping by `month_start` as well lets Spark keep the partitioning of the limits join.
+    `carried` names columns to keep, which must follow from the SKU. Grouping by `month_start` as
+    well lets Spark keep the partitioning of the limits join.
     """
-    return tallies.groupBy("kind", *DAY, "month_start").agg(
+    return tallies.groupBy("kind", *DAY, "month_start", *carried).agg(
         F.expr("sum(line_count) AS line_count"),
         F.expr("sum(qty) AS qty"),
         F.expr("sum(unit_price * line_count) / sum(line_count) AS unit_price"),

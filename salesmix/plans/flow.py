@@ -36,7 +36,7 @@ from salesmix.operators import (
     sales,
     stockouts,
 )
-from salesmix.schemas import DAY, HISTORY_TABLES
+from salesmix.schemas import DAY, HISTORY_TABLES, MONTH, PRODUCT
 from salesmix.session import materialize, run_together
 from salesmix.sources.tables import StoredTables
 
@@ -266,9 +266,21 @@ class SalesFlow:
     def sales_summary(self) -> DataFrame:
         return reports.sales_summary(self.monthly_facts)
 
+    @cached_property
+    def daily_total_report(self) -> DataFrame:
+        """The daily report of both channels, straight from the order lines.
+
+        The products ride on the listing map, and the days are summed where they will meet the
+        stock-outs, so neither join shuffles them again.
+        """
+        listings = catalog.attach_product(self.listings, self.products)
+        tallies = sales.label_channels(sales.sku_tallies(self.clean_orders, listings))
+        days = sales.daily_sales(tallies.repartition(*MONTH), *PRODUCT)
+        return reports.daily_report(days, self.sku_stockouts)
+
     def daily_report(self, days: DataFrame) -> DataFrame:
         """Lay out some rows of `daily_sales` or `daily_channel_sales`."""
-        return reports.daily_report(days, self.products, self.sku_stockouts)
+        return reports.daily_report(catalog.attach_product(days, self.products), self.sku_stockouts)
 
     def allocation_report(self, sales_type: str) -> DataFrame:
         """Lay out the "PPC" or the "Organic" half of the allocation."""
