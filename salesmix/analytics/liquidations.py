@@ -82,11 +82,13 @@ def liquidations_with_carried_limits(
     )
     return (
         join_lookup(tallies, in_force, LIMIT_KEY, "left")
-        .groupBy(*MONTH, *carried)
+        # If the sums could keep the join's partitioning, Spark would not cut up a hot SKU there.
+        .groupBy(F.struct(*MONTH).alias("month"), *carried)
         .agg(
             F.expr("sum(qty) AS amazon_qty"),
             F.expr("sum(if(unit_price <= price_limit, qty, 0)) AS liquidation_qty"),
         )
+        .select("month.*", *carried, "amazon_qty", "liquidation_qty")
     )
 
 

@@ -10,8 +10,11 @@ from pyspark.sql import functions as F
 from salesmix.operators.sizes import broadcast_threshold, fits_broadcast, stored_bytes
 from salesmix.session import materialize
 
-# A group is dealt into this many slices, one for each bit of a BIGINT.
-SLICES = 64
+# The session setting for the number of slices that a group is dealt into.
+SLICES_SETTING = "spark.salesmix.groupSlices"
+
+# The slices form this many bands, one for each bit of a BIGINT.
+_BANDS = 64
 
 
 def join_skewed(
@@ -38,33 +41,38 @@ def join_lookup(
 
 
 def group_totals(rows: DataFrame, keys: Sequence[str], salt: str, *totals: Column) -> DataFrame:
-    """Aggregate rows by group for `attach_group_totals`, noting which slices each group occupies.
+    """Aggregate rows by group for `attach_group_totals`, noting which bands each group occupies.
 
     `salt` names a column that varies within a group; its hash deals the rows into slices.
     """
-    slices = F.expr(f"bit_or(shiftleft(1L, {_slice_of(salt)})) AS slices")
+    slices = F.expr(f"bit_or(shiftleft(1L, {_slice_of(salt, _BANDS)})) AS slices")
     return rows.groupBy(*keys).agg(*totals, slices)
 
 
 def attach_group_totals(
-    rows: DataFrame, totals: DataFrame, keys: Sequence[str], salt: str
+    rows: DataFrame, totals: DataFrame, keys: Sequence[str], salt: str, slices: int | None = None
 ) -> DataFrame:
     """Give each row the `group_totals` of its group without gathering the group in one task.
 
-    This is a salted join. A group's totals are copied only to the slices that it occupies, so the
-    copies never outnumber the rows.
+    This is a salted join over `slices`, a multiple of 64 that defaults to the session's setting or
+    else to 64. A group's totals are copied only to the bands that it occupies, so there are at most
+    `slices / 64` copies for each row.
     """
+    if slices is None:
+        slices = int(rows.sparkSession.conf.get(SLICES_SETTING, str(_BANDS)))
+    if slices < 1 or slices % _BANDS:
+        raise ValueError(f"the slices must be a positive multiple of {_BANDS}, not {slices}")
     copies = (
-        totals.selectExpr("*", f"explode(sequence(0, {SLICES - 1})) AS slice")
-        .where("bit_get(slices, slice) = 1")
+        totals.selectExpr("*", f"explode(sequence(0, {slices - 1})) AS slice")
+        .where(f"bit_get(slices, slice % {_BANDS}) = 1")
         .drop("slices")
     )
-    sliced = rows.selectExpr("*", f"{_slice_of(salt)} AS slice")
+    sliced = rows.selectExpr("*", f"{_slice_of(salt, slices)} AS slice")
     return sliced.join(copies, [*keys, "slice"], "left").drop("slice")
 
 
-def _slice_of(salt: str) -> str:
-    return f"int(pmod(xxhash64({salt}), {SLICES}))"
+def _slice_of(salt: str, slices: int) -> str:
+    return f"int(pmod(xxhash64({salt}), {slices}))"
 
 
 def running_totals(

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmix.analytics.families import listing_families
+from salesmix.analytics.liquidations import liquidations_with_carried_limits
 from salesmix.operators import limits, skew
 from salesmix.operators.sizes import EXPANSION_IN_MEMORY, fits_broadcast, stored_bytes
 from salesmix.plans.default_limits import refresh_limits
@@ -87,6 +88,32 @@ def test_group_totals_reach_every_row_without_gathering_the_group(eager_to_split
     assert largest_task(joined) < 6_000
 
 
+def test_a_session_can_deal_groups_into_more_slices(eager_to_split):
+    eager_to_split.conf.set("spark.sql.adaptive.skewJoin.enabled", "false")
+    eager_to_split.conf.set("spark.sql.shuffle.partitions", "96")
+    eager_to_split.conf.set(skew.SLICES_SETTING, "512")
+    rows = eager_to_split.range(4_000, numPartitions=2).selectExpr("id", "least(id, 9) AS key")
+    totals = skew.group_totals(rows, ["key"], "id", F.count("*").alias("total"))
+    joined = skew.attach_group_totals(rows, totals, ["key"], "id")
+    found = joined.select("total", F.spark_partition_id().alias("task")).collect()
+    assert sorted(row.total for row in found) == [1] * 9 + [3_991] * 3_991
+    assert len({row.task for row in found if row.total > 1}) > 64
+    with pytest.raises(ValueError, match="multiple of 64"):
+        skew.attach_group_totals(rows, totals, ["key"], "id", slices=100)
+
+
+def test_a_hot_sku_meets_its_carried_limit_in_many_tasks_in_any_session(eager_to_split):
+    eager_to_split.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")
+    fixed = ["'US' AS marketplace", "'Amazon' AS channel", "DATE '2019-03-05' AS date", "1D AS qty"]
+    lines = hot_rows(eager_to_split).selectExpr("key AS asin", "id / 7 AS unit_price", *fixed)
+    listings = eager_to_split.range(1000).selectExpr("id AS asin", "concat('S', id) AS sku")
+    known = listings.selectExpr("sku", "DATE '2019-01-01' AS month_start", "3D AS price_limit")
+    counted = liquidations_with_carried_limits(lines, listings, known)
+    assert re.search(r"skew=true\) \[sku#\d+, month_start", final_plan(counted))
+    hot = next(row for row in counted.collect() if row.sku == "S0")
+    assert (hot.amazon_qty, hot.liquidation_qty) == (20_040, 8)
+
+
 def test_running_totals_equal_a_window_without_gathering_the_group(eager_to_split):
     rows, order = hot_rows(eager_to_split), [F.desc("units"), F.asc("id")]
     ranked = skew.running_totals(rows, ["key"], order, ["units"])
@@ -181,6 +208,13 @@ def test_order_lines_are_parsed_once_and_folded_before_any_shuffle(verbose_spark
     assert not [keys for keys in shuffles if "marketplace" in keys and "month_start" in keys]
 
 
+def test_the_daily_report_does_not_shuffle_its_days_again(verbose_spark, data_root):
+    report = SalesFlow.from_folder(verbose_spark, str(data_root / "sf0.001")).daily_total_report
+    down_to_the_lines = re.split("FileScan.*order_lines", final_plan(report))[0]
+    shuffles = re.findall(r"hashpartitioning\((.*), 8\)", re.sub(r"#\d+", "", down_to_the_lines))
+    assert shuffles == ["sku, marketplace, month_start", "asin", "asin, marketplace, date, channel"]
+
+
 @pytest.mark.parametrize(
     "name",
     [
