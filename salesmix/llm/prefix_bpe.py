@@ -6,6 +6,9 @@ Take the last token off a byte-pair encoding, and the encoding of a shorter pref
 
 and the last token follows from the last tokens of the shorter prefixes. Each character extends the
 state of an earlier prefix, so the work is linear in the word, and no prefix is ever encoded.
+
+Most words are *plain*: short, and free of marks, apostrophes and special tokens. These advance side
+by side in arrays, a byte at a time. The others take the same steps one by one.
 """
 
 from __future__ import annotations
@@ -13,16 +16,22 @@ from __future__ import annotations
 import json
 import os.path
 import unicodedata
+from functools import lru_cache
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
+from salesmix.llm.arrays import bounds_of, list_array, owners
 from salesmix.llm.tokenizing import CONTRACTIONS
 
 _SPACE, _LETTER, _DIGIT, _OTHER = range(4)
 _OPENINGS = {contraction[:2] for contraction in CONTRACTIONS}
 _NO_TOKEN = -1
 _REMEMBERED_PAIRS = 2**19
+_LONGEST_PLAIN_WORD = 128
 
 # A prefix's state is (tokens, tokens before its last piece, that piece's kind, history, opening).
 # The history holds the last token and the count of the piece's prefixes, longest first, as if the
@@ -40,6 +49,9 @@ class _Character(NamedTuple):
     final_token: int
 
 
+_NOT_PLAIN = _Character("", False, _SPACE, [], _NO_TOKEN)
+
+
 class PrefixCounter:
     """Counts prefixes for a word-end BPE. It is fastest when the words come in sorted order."""
 
@@ -54,6 +66,23 @@ class PrefixCounter:
         self._grown: dict[int, int] = {}
         self._word, self._states, self._clusters = "", [_between_pieces(0)], [(0, "")]
 
+    def steps(self, words: pa.Array) -> pa.ListArray:
+        """Return by how much each character of each word changes the count."""
+        texts, bounds = words.to_pylist(), bounds_of(pc.utf8_length(words).to_numpy())
+        points = pa.array(np.frombuffer("".join(texts).encode("utf-32-le"), "<u4"))
+        coded, word = points.dictionary_encode(), owners(bounds)
+        alphabet = [self._if_plain(chr(point)) for point in coded.dictionary.to_pylist()]
+        codes = coded.indices.to_numpy()
+        is_plain = np.diff(bounds) <= _LONGEST_PLAIN_WORD
+        is_plain[word[np.array([c is _NOT_PLAIN for c in alphabet], bool)[codes]]] = False
+
+        steps, plain = np.empty(len(word), np.int32), is_plain[word]
+        if plain.any():
+            steps[plain] = self._plain_steps(alphabet, codes[plain], word[plain])
+        for other in np.flatnonzero(~is_plain):
+            steps[bounds[other] : bounds[other + 1]] = np.diff(self.counts(texts[other]))
+        return list_array(steps, bounds)
+
     def counts(self, word: str) -> list[int]:
         """Return the number of tokens of `word[:i]` for each i from 0 to the word's length."""
         states, clusters = self._states, self._clusters
@@ -77,6 +106,53 @@ class PrefixCounter:
             states.append(state)
         return [state[0] for state in states]
 
+    def _if_plain(self, char: str) -> _Character:
+        """Return the one character that `char` is normalised to, unless it needs more care."""
+        given = self._characters.get(char) or self._probe(char)
+        opens = given.normalised == "'" or any(special[0] == char for special in self._specials)
+        if opens or given.combines or len(given.normalised) != 1:
+            return _NOT_PLAIN
+        character = self._characters.get(given.normalised) or self._probe(given.normalised)
+        return _NOT_PLAIN if character.kind == _SPACE else character
+
+    def _plain_steps(
+        self, alphabet: list[_Character], codes: np.ndarray, word: np.ndarray
+    ) -> np.ndarray:
+        """Run the programme on all pieces at once. `codes` and `word` describe each character."""
+        kinds = np.array([c.kind for c in alphabet])[codes]
+        opens_piece = (np.diff(word, prepend=-1) > 0) | (np.diff(kinds, prepend=_SPACE) != 0)
+        opens_piece |= kinds == _DIGIT
+        spelled = pa.array([c.inner_tokens for c in alphabet], pa.list_(pa.int64())).take(codes)
+        last, offsets = np.array(spelled.flatten()), spelled.offsets.to_numpy()
+        starts, counts = offsets[:-1][opens_piece], np.ones(len(last), np.int32)
+        depth = np.arange(len(last)) - np.repeat(starts, np.diff(starts, append=len(last)))
+
+        def grow(places: np.ndarray, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            totals, growing = np.ones(len(places), np.int32), np.flatnonzero(depth[places])
+            while len(growing):
+                left = places[growing] - self._length_table[tokens[growing]]
+                merged = self._first_merges(last[left], tokens[growing])
+                ends = merged == _NO_TOKEN
+                totals[growing[ends]] += counts[left[ends]]
+                growing, merged = growing[~ends], merged[~ends]
+                tokens[growing] = merged
+                growing = growing[self._length_table[merged] <= depth[places[growing]]]
+            return tokens, totals
+
+        places, goes_on = starts, np.append(depth[1:] > 0, False)
+        while len(places := places[goes_on[places]] + 1):
+            last[places], counts[places] = grow(places, last[places])
+        _, totals = grow(offsets[1:] - 1, np.array([c.final_token for c in alphabet])[codes])
+        return np.where(opens_piece, totals, np.diff(totals, prepend=0))
+
+    def _first_merges(self, left: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+        pairs, grown = pa.array(left << 32 | tokens).dictionary_encode(), self._grown
+        merged = [
+            grown[pair] if pair in grown else self._first_merge(*divmod(pair, 2**32))
+            for pair in pairs.dictionary.to_numpy().tolist()
+        ]
+        return np.array(merged)[pairs.indices.to_numpy()]
+
     def _recombine(self, end: int) -> tuple[_State, str]:
         """Add a mark to the last cluster. Returns the state to go on from, and what to add."""
         start, before = self._clusters[-1]
@@ -148,7 +224,7 @@ class PrefixCounter:
             self._merges[left, right] = merged
             self._ranks[merged], self._right_parts[merged] = rank, right
             self._lengths[merged] = self._lengths[left] + self._lengths[right]
-        self._longest = max(self._lengths)
+        self._longest, self._length_table = max(self._lengths), np.array(self._lengths)
 
     def _probe(self, char: str) -> _Character:
         """Ask the tokenizer about a character, so that its own Unicode tables decide."""
@@ -171,5 +247,11 @@ class PrefixCounter:
         return self._characters[char]
 
 
+@lru_cache(maxsize=1)
+def open_counter(definition: str) -> PrefixCounter:
+    """Return a counter that the tasks of one worker process use in turn."""
+    return PrefixCounter(definition)
+
+
 def _between_pieces(total: int) -> _State:
     return total, total, _SPACE, (), None

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from salesmix.llm.arrays import WHITESPACE, bounds_of, list_array, utf8_bytes
 from salesmix.llm.documents import texts_of
-from salesmix.llm.prefix_bpe import PrefixCounter
+from salesmix.llm.prefix_bpe import open_counter
 from salesmix.llm.tokenizing import expand_words, is_word_end_bpe
 
 
@@ -35,8 +35,7 @@ def with_prefix_counts(docs: DataFrame, tokenizer: str) -> DataFrame:
         raise ValueError("prefix counts need a lower-casing BPE tokenizer with word ends")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter = PrefixCounter(tokenizer)
-        for batch, steps, _ in expand_words(batches, lambda words: _count_steps(counter, words)):
+        for batch, steps, _ in expand_words(batches, open_counter(tokenizer).steps):
             yield batch.append_column("prefix_tokens", _accumulate(batch["text"], steps))
 
     return texts_of(docs).mapInArrow(count, "doc_id bigint, text string, prefix_tokens array<int>")
@@ -64,14 +63,6 @@ def truncated_to(budget: Column | int) -> Column:
     return F.left("text", characters_within(budget))
 
 
-def _count_steps(counter: PrefixCounter, words: pa.Array) -> pa.ListArray:
-    """Return by how much each character of each word changes the count."""
-    counts = pa.array([counter.counts(word) for word in words.to_pylist()], pa.list_(pa.int32()))
-    bounds = counts.offsets.to_numpy()
-    steps = np.delete(np.diff(counts.values.to_numpy(), prepend=np.int32(0)), bounds[:-1])
-    return list_array(steps, bounds - np.arange(len(bounds)))
-
-
 def _accumulate(texts: pa.Array, steps: np.ndarray) -> pa.ListArray:
     """Add up the steps of the words' characters along each text. White space changes no count."""
     data, _ = utf8_bytes(texts)
