@@ -189,7 +189,9 @@ class SalesFlow:
         promoted = sales.promotion_tallies(self.promotions)
         if "daily_sales" in self._stored:
             promoted = sales.label_channels(promoted)
-            labelled = self.daily_sales.unionByName(promoted, allowMissingColumns=True)
+            stacked = self.daily_sales.unionByName(promoted, allowMissingColumns=True)
+            # Stored days hardly fold any further, so one shuffle serves them and their months.
+            labelled = stacked.repartition(*MONTH)
         else:
             stacked = self.sku_tallies.unionByName(promoted, allowMissingColumns=True)
             labelled = sales.label_kinds(stacked, self.price_limits)

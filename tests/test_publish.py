@@ -75,6 +75,26 @@ def test_a_run_that_was_stopped_is_completed_by_the_next(
         assert_matches_sql(spark.read.parquet(f"{root}/quality/{listing}"), messy_dir, listing)
 
 
+def test_the_reports_fold_the_days_once_and_do_not_wait_for_the_listings(
+    spark, example_dir, tmp_path, monkeypatch
+):
+    flow, stored = SalesFlow.from_folder(spark, example_dir), []
+
+    def stop_at_the_exceptions(*steps):
+        if "order_exceptions" in steps:
+            raise InterruptedError
+        stored.extend(steps)
+        SalesFlow.store(flow, *steps)
+
+    monkeypatch.setattr(flow, "store", stop_at_the_exceptions)
+    target = publish.Publication(spark, str(tmp_path))
+    with pytest.raises(InterruptedError):
+        publish.publish_reports(flow, target)
+    assert_same_rows(summary_figures(target.report("Output File")), EXAMPLE_SUMMARY)
+    assert target.manifest().isEmpty()
+    assert {"product_ledger", "monthly_net_sales"} & set(stored) == {"product_ledger"}
+
+
 def test_missing_inputs_are_all_named_before_anything_is_written(spark, example_dir, tmp_path):
     lines = builders.arrow_table("order_lines", EXAMPLE["order_lines"])
     pq.write_table(lines.drop_columns(["qty", "price"]), tmp_path / "orders.parquet")

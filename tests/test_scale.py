@@ -208,6 +208,17 @@ def test_order_lines_are_parsed_once_and_folded_before_any_shuffle(verbose_spark
     assert not [keys for keys in shuffles if "marketplace" in keys and "month_start" in keys]
 
 
+def test_stored_days_reach_their_months_in_one_shuffle(verbose_spark, messy_dir):
+    flow = SalesFlow.from_folder(verbose_spark, messy_dir)
+    flow.store("daily_sales")
+    plan = re.sub(r"#\d+", "", final_plan(flow.monthly_ledger))
+    of_days, of_repeated_promotions = re.findall(r"hashpartitioning\((.*), 8\)", plan)
+    assert of_days == "sku, marketplace, month_start"
+    assert "Promotions" in of_repeated_promotions
+    unstored = SalesFlow.from_folder(verbose_spark, messy_dir)
+    assert_same_rows(flow.monthly_ledger, unstored.monthly_ledger)
+
+
 def test_the_daily_report_does_not_shuffle_its_days_again(verbose_spark, data_root):
     report = SalesFlow.from_folder(verbose_spark, str(data_root / "sf0.001")).daily_total_report
     down_to_the_lines = re.split("FileScan.*order_lines", final_plan(report))[0]
