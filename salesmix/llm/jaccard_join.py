@@ -38,6 +38,7 @@ from salesmix.llm.shingles import (
     similarities,
     sketch_texts,
 )
+from salesmix.llm.workers import map_batches, small_batches
 from salesmix.operators.components import component_roots
 from salesmix.operators.screening import screen
 from salesmix.operators.skew import join_skewed
@@ -119,17 +120,19 @@ def jaccard_join(docs: DataFrame, settings: ChosenPath = ChosenPath()) -> DataFr
     sketch = partial(
         sketch_texts, shingle_words=settings.shingle_words, runs=settings.runs, seed=settings.seed
     )
-    sketches = materialize(
-        texts.mapInArrow(lambda batches: map(sketch, text_slices(batches)), SKETCH_COLUMNS)
-    )
+    with small_batches(docs.sparkSession):
+        sketches = materialize(
+            map_batches(texts, lambda batches: map(sketch, text_slices(batches)), SKETCH_COLUMNS)
+        )
     sets = materialize(
         sketches.where("shingles > 0")
         .groupBy("wording", "roots")
         .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
     )
 
-    candidates = _candidates(_final_buckets(sets, sketches, settings), sketches, settings)
-    found = _verify(candidates, texts, sets, settings)
+    with small_batches(docs.sparkSession):
+        candidates = _candidates(_final_buckets(sets, sketches, settings), sketches, settings)
+        found = _verify(candidates, texts, sets, settings)
     edges = found.where("anchor < doc_id").selectExpr("doc_id AS node", "anchor AS other")
     classes = (
         sets.join(found.groupBy("doc_id").agg(F.sum("links").alias("links")), "doc_id", "left")
@@ -280,7 +283,7 @@ def _map_tiles(
     ends = {"low": F.least("side", "other_side"), "high": F.greatest("side", "other_side")}
     tiled = members.withColumns(ends).drop("other_side").repartitionByRange(*tile)
     schema = ", ".join(f"{name} bigint" for name in columns)
-    return tiled.sortWithinPartitions(*tile).mapInArrow(compare_all, schema)
+    return map_batches(tiled.sortWithinPartitions(*tile), compare_all, schema)
 
 
 def _compare_sketches(

@@ -13,6 +13,7 @@ from salesmix.llm.arrays import bounds_of, owners, text_slices
 from salesmix.llm.documents import texts_of
 from salesmix.llm.tokenizing import expand_words, is_word_end_bpe
 from salesmix.llm.word_encoder import WordEncoder, open_tokenizer
+from salesmix.llm.workers import map_batches
 
 _ID_TYPE = np.dtype("<u4")
 
@@ -32,7 +33,7 @@ def cut_into_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int)
             yield _pieces(batch["doc_id"], ended, np.diff(bounds) + 1, capacity)
 
     schema = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
-    return texts_of(docs).mapInArrow(cut, schema)
+    return map_batches(texts_of(docs), cut, schema)
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:

@@ -23,6 +23,7 @@ from salesmix.llm.tokenizing import read_tokenizer
 from salesmix.llm.top_k import quantize, search_top_k
 from salesmix.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from salesmix.llm.url_filter import UrlRule, judge_urls
+from salesmix.llm.workers import small_batches
 from salesmix.session import scratch_path
 from salesmix.sources.tables import table_path
 
@@ -128,7 +129,8 @@ def packing_layout(docs: DataFrame, tokenizer: str = TOKENIZER_FILE) -> DataFram
     """Pack documents, with a checksum in place of each piece's ids."""
     pieces = cut_into_pieces(docs, read_tokenizer(tokenizer), SEQUENCE_TOKENS, END_OF_DOCUMENT)
     summed = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
-    return pack_best_fit(summed, SEQUENCE_TOKENS)
+    with small_batches(docs.sparkSession):
+        return pack_best_fit(summed, SEQUENCE_TOKENS)
 
 
 def _in_fold(fold: int, of: int) -> Column:

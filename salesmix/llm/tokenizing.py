@@ -65,21 +65,38 @@ def expand_words(
     `values_of` gets distinct words in sorted order. Yields slices of the batches, each with the
     values of all its words in a row and the bounds between its texts.
     """
-    for span in text_slices(batches, _VOCABULARY_SPAN_BYTES):
-        codes, word_bounds, vocabulary = _coded_words(span["text"])
+    for span in _spans(text_slices(batches)):
+        codes, word_bounds, vocabulary = _coded_words(span)
         order = pc.sort_indices(vocabulary).to_numpy()
         steps = np.split(order, range(_WORDS_PER_STEP, len(order), _WORDS_PER_STEP))
         values = pa.concat_arrays([values_of(vocabulary.take(step)) for step in steps])
-        places, first = np.argsort(order), 0
-        for batch in text_slices([span]):
-            bounds = word_bounds[first : first + len(batch) + 1]
-            lists = values.take(places[codes[bounds[0] : bounds[-1]]])
+        places = np.argsort(order)
+        for batch, words, bounds in zip(span, codes, word_bounds):
+            lists = values.take(places[words])
             value_bounds = bounds_of(lists.value_lengths().to_numpy())
-            yield batch, lists.flatten().to_numpy(), value_bounds[bounds - bounds[0]]
-            first += len(batch)
-
-
-def _coded_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
-    words = pc.ascii_split_whitespace(texts)
-    coded = words.flatten().dictionary_encode()
-    return coded.indices.to_numpy(), bounds_of(words.value_lengths().to_numpy()), coded.dictionary
+            yield batch, lists.flatten().to_numpy(), value_bounds[bounds]
+
+
+def _spans(slices: Iterable[pa.RecordBatch]) -> Iterator[list[pa.RecordBatch]]:
+    """Gather the slices that share a vocabulary. Each list is emptied before the next is read."""
+    span, size = [], 0
+    for batch in slices:
+        span.append(batch)
+        size += batch.nbytes
+        if size >= _VOCABULARY_SPAN_BYTES:
+            yield span
+            span.clear()
+            size = 0
+    if span:
+        yield span
+
+
+def _coded_words(span: list[pa.RecordBatch]) -> tuple[list[np.ndarray], list[np.ndarray], pa.Array]:
+    """Number each slice's words in one vocabulary. Only one slice at a time is split into words."""
+    coded, bounds = [], []
+    for batch in span:
+        words = pc.ascii_split_whitespace(batch["text"])
+        coded.append(words.flatten().dictionary_encode())
+        bounds.append(bounds_of(words.value_lengths().to_numpy()))
+    coded = pa.chunked_array(coded).unify_dictionaries().chunks
+    return [words.indices.to_numpy() for words in coded], bounds, coded[0].dictionary

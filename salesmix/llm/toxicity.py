@@ -37,6 +37,7 @@ from salesmix.llm.arrays import (
 from salesmix.llm.documents import texts_of
 from salesmix.llm.kneser_ney import ClassModels
 from salesmix.llm.shingles import sample_shingles
+from salesmix.llm.workers import map_batches, small_batches
 from salesmix.operators.screening import drop_matching, screen
 from salesmix.operators.skew import join_skewed
 from salesmix.session import materialize
@@ -104,12 +105,13 @@ def fit_toxicity(
         .agg(F.max("toxic").alias("toxic"))
     )
     labelled, _ = screen(texts_of(docs), verdicts, ["doc_id"])
-    weighted = verdicts.join(_copy_weights(labelled), "doc_id")
-    examples = materialize(join_skewed(labelled, weighted, ["doc_id"]).drop("doc_id"))
+    with small_batches(docs.sparkSession):
+        weighted = verdicts.join(_copy_weights(labelled), "doc_id")
+        examples = materialize(join_skewed(labelled, weighted, ["doc_id"]).drop("doc_id"))
 
-    expressions = _marked_expressions(examples, settings)
-    model = ToxicityModel(expressions, _language_models(examples, expressions, settings))
-    return _calibrated(model, examples)
+        expressions = _marked_expressions(examples, settings)
+        model = ToxicityModel(expressions, _language_models(examples, expressions, settings))
+        return _calibrated(model, examples)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -126,7 +128,8 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7) ->
     Rows that share a `doc_id` go together, and rows without one go too.
     """
     rejected = score_toxicity(docs, model).where(F.col("score") >= threshold).select("doc_id")
-    return drop_matching(docs.where("doc_id IS NOT NULL"), materialize(rejected), ["doc_id"])
+    with small_batches(docs.sparkSession):
+        return drop_matching(docs.where("doc_id IS NOT NULL"), materialize(rejected), ["doc_id"])
 
 
 def _copy_weights(texts: DataFrame) -> DataFrame:
@@ -137,7 +140,7 @@ def _copy_weights(texts: DataFrame) -> DataFrame:
             shingles = matrix_rows(sample_shingles(batch["text"], shingle_words=3, count=5))
             yield pa.record_batch({"doc_id": batch["doc_id"], "shingles": shingles})
 
-    sampled = materialize(texts.mapInArrow(sample, "doc_id bigint, shingles array<bigint>"))
+    sampled = materialize(map_batches(texts, sample, "doc_id bigint, shingles array<bigint>"))
     samples = sampled.selectExpr("doc_id", "explode(shingles) AS shingle")
     return (
         join_skewed(samples, samples.groupBy("shingle").count(), ["shingle"])
@@ -148,7 +151,8 @@ def _copy_weights(texts: DataFrame) -> DataFrame:
 
 def _marked_expressions(examples: DataFrame, settings: ToxicitySettings) -> np.ndarray:
     """Find the words and stems whose use differs between the classes."""
-    usage = materialize(examples.mapInArrow(_count_usage, _COUNTS).groupBy("key").agg(*_in_texts()))
+    counts = map_batches(examples, _count_usage, _COUNTS)
+    usage = materialize(counts.groupBy("key").agg(*_in_texts()))
     totals = usage.agg(*_sums()).first()
     if not all(totals):
         return np.empty(0, np.int64)
@@ -173,7 +177,7 @@ def _language_models(
 ) -> ClassModels:
     token_count = len(expressions) + 1
     count = partial(_count_pairs, expressions=expressions)
-    pairs = materialize(examples.mapInArrow(count, _COUNTS).groupBy("key").agg(*_in_texts()))
+    pairs = materialize(map_batches(examples, count, _COUNTS).groupBy("key").agg(*_in_texts()))
 
     def per_token(token: str, measures: list[Column]) -> np.ndarray:
         rows = pairs.groupBy(F.expr(token).alias("token")).agg(*measures).toArrow()
@@ -251,7 +255,7 @@ def _weigh(texts: DataFrame, model: ToxicityModel) -> DataFrame:
             yield batch.drop_columns("text").append_column("evidence", evidence)
 
     schema = texts.drop("text").withColumn("evidence", F.lit(None).cast("double")).schema
-    return texts.mapInArrow(weigh, schema)
+    return map_batches(texts, weigh, schema)
 
 
 def _sums() -> list[Column]:
