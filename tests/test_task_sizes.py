@@ -22,6 +22,7 @@ FITTED = ("segment", "risk")
 
 QUERIES = [
     "summarize_sales_types",
+    "monthly_growth",
 ]
 
 
