@@ -23,6 +23,7 @@ FITTED = ("segment", "risk")
 QUERIES = [
     "summarize_sales_types",
     "monthly_growth",
+    "restate_summary",
 ]
 
 
