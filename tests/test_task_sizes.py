@@ -24,6 +24,7 @@ QUERIES = [
     "summarize_sales_types",
     "monthly_growth",
     "restate_summary",
+    "sales_mix_rollup",
 ]
 
 
