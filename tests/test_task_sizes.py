@@ -25,6 +25,7 @@ QUERIES = [
     "monthly_growth",
     "restate_summary",
     "sales_mix_rollup",
+    "sales_summary",
 ]
 
 
