@@ -26,6 +26,7 @@ QUERIES = [
     "restate_summary",
     "sales_mix_rollup",
     "sales_summary",
+    "sales_type_pivot",
 ]
 
 
