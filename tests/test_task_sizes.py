@@ -27,6 +27,7 @@ QUERIES = [
     "sales_mix_rollup",
     "sales_summary",
     "sales_type_pivot",
+    "sku_mix_segments",
 ]
 
 
