@@ -30,6 +30,7 @@ QUERIES = [
     "sku_mix_segments",
     "top_skus_per_group",
     "publish_sales_reports",
+    "liquidation_risk",
 ]
 
 
