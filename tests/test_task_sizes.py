@@ -31,6 +31,7 @@ QUERIES = [
     "top_skus_per_group",
     "publish_sales_reports",
     "liquidation_risk",
+    "daily_net_sales",
 ]
 
 
