@@ -32,6 +32,7 @@ QUERIES = [
     "publish_sales_reports",
     "liquidation_risk",
     "daily_net_sales",
+    "daily_sales",
 ]
 
 
