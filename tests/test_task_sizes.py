@@ -35,6 +35,7 @@ QUERIES = [
     "daily_sales",
     "ppc_incrementality",
     "stream_sales_summary",
+    "allocate_ppc",
 ]
 
 
