@@ -36,6 +36,7 @@ QUERIES = [
     "ppc_incrementality",
     "stream_sales_summary",
     "allocate_ppc",
+    "allocate_unadvertised_as_organic",
 ]
 
 
