@@ -38,6 +38,7 @@ QUERIES = [
     "allocate_ppc",
     "allocate_unadvertised_as_organic",
     "capped_ppc_allocation",
+    "monthly_net_sales",
 ]
 
 
