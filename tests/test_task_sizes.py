@@ -39,6 +39,7 @@ QUERIES = [
     "allocate_unadvertised_as_organic",
     "capped_ppc_allocation",
     "monthly_net_sales",
+    "monthly_organic_report",
 ]
 
 
