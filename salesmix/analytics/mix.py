@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from salesmix.functions.dates import month_index
 from salesmix.functions.numbers import snap_to_zero
 from salesmix.operators.catalog import map_asin_to_sku
+from salesmix.operators.partitioning import partition_if_large
 from salesmix.operators.skew import running_totals
 from salesmix.schemas import PRODUCT, SALES_TYPES
 
@@ -93,7 +94,8 @@ def monthly_growth(facts: DataFrame) -> DataFrame:
         return f"CASE WHEN {base} > 0 THEN (sales_qty - {base}) / {base} END"
 
     return (
-        facts.withColumn("month_index", month_index("month_start"))
+        partition_if_large(facts, *series)
+        .withColumn("month_index", month_index("month_start"))
         .select(
             *series,
             "month_start",
