@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from salesmix.analytics import mix
+from salesmix.plans import restatement
 from salesmix.plans.flow import SalesFlow
 from salesmix.session import materialize
 from tests.builders import EXAMPLE, order, ppc, stockout, write_tables
@@ -50,3 +51,9 @@ def assert_spread(rows: DataFrame, count: int, each: str) -> None:
 def test_growth_is_worked_out_in_small_tasks(flow):
     unchanged = "month_growth <=> if(month(month_start) = 2, 0, NULL)"
     assert_spread(mix.monthly_growth(flow.monthly_sales), 6 * SKUS, unchanged)
+
+
+def test_two_summaries_are_compared_in_small_tasks(flow):
+    new = materialize(flow.monthly_facts)
+    old = new.where("sales_type <> 'PPC'")
+    assert_spread(restatement._differences(old, new), 2 * SKUS, "old IS NULL AND new.sales_qty = 1")
