@@ -57,3 +57,7 @@ def test_two_summaries_are_compared_in_small_tasks(flow):
     new = materialize(flow.monthly_facts)
     old = new.where("sales_type <> 'PPC'")
     assert_spread(restatement._differences(old, new), 2 * SKUS, "old IS NULL AND new.sales_qty = 1")
+
+
+def test_advertising_repeats_are_dropped_in_small_tasks(flow):
+    assert_spread(flow.sku_ppc, 2 * SKUS, "ppc_orders = 1")
