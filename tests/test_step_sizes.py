@@ -61,3 +61,7 @@ def test_two_summaries_are_compared_in_small_tasks(flow):
 
 def test_advertising_repeats_are_dropped_in_small_tasks(flow):
     assert_spread(flow.sku_ppc, 2 * SKUS, "ppc_orders = 1")
+
+
+def test_first_listings_are_picked_in_small_tasks(flow):
+    assert_spread(flow.sku_stockouts, 2 * SKUS, "out_of_stock_days = 2")
