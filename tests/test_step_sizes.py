@@ -65,3 +65,8 @@ def test_advertising_repeats_are_dropped_in_small_tasks(flow):
 
 def test_first_listings_are_picked_in_small_tasks(flow):
     assert_spread(flow.sku_stockouts, 2 * SKUS, "out_of_stock_days = 2")
+
+
+def test_sales_types_are_set_side_by_side_in_small_tasks(flow):
+    units = "ppc_qty = 1 AND organic_qty = 2 AND shopify_qty = 4 AND country = 'US'"
+    assert_spread(mix.sales_type_pivot(flow.monthly_facts), 2 * SKUS, units)
