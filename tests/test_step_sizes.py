@@ -70,3 +70,7 @@ def test_first_listings_are_picked_in_small_tasks(flow):
 def test_sales_types_are_set_side_by_side_in_small_tasks(flow):
     units = "ppc_qty = 1 AND organic_qty = 2 AND shopify_qty = 4 AND country = 'US'"
     assert_spread(mix.sales_type_pivot(flow.monthly_facts), 2 * SKUS, units)
+
+
+def test_history_sheets_are_totalled_in_small_tasks(flow):
+    assert_spread(flow.history_types, 2 * SKUS, "sales_qty = 4 AND avg_sale_price = 10")
