@@ -74,3 +74,7 @@ def test_sales_types_are_set_side_by_side_in_small_tasks(flow):
 
 def test_history_sheets_are_totalled_in_small_tasks(flow):
     assert_spread(flow.history_types, 2 * SKUS, "sales_qty = 4 AND avg_sale_price = 10")
+
+
+def test_portions_are_smoothed_in_small_tasks(flow):
+    assert_spread(flow.allocation_basis, 2 * SKUS, f"smoothed_portion = 1 / {SKUS}")
