@@ -78,3 +78,10 @@ def test_history_sheets_are_totalled_in_small_tasks(flow):
 
 def test_portions_are_smoothed_in_small_tasks(flow):
     assert_spread(flow.allocation_basis, 2 * SKUS, f"smoothed_portion = 1 / {SKUS}")
+
+
+def test_stored_days_meet_their_stockouts_in_small_tasks(flow):
+    flow.spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    flow.store("daily_sales", "sku_stockouts")
+    report = flow.daily_report(flow.daily_sales)
+    assert_spread(report, 2 * SKUS, "revenue = 60 AND out_of_stock_days = 2")
