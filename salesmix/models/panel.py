@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from salesmix.analytics.availability import months_out_of_stock
 from salesmix.functions.dates import month_index
+from salesmix.operators.partitioning import partition_if_large
 from salesmix.schemas import MONTH, SERIES
 
 # How far a feature may look back. A series is carried this many months past each sale.
@@ -65,7 +66,7 @@ def monthly_panel(activity: DataFrame, stockouts: DataFrame, last_month: int) ->
         month_index("month_start").alias("t"),
         F.expr("out_days / day(last_day(month_start)) AS out_share"),
     )
-    return (
+    panel = (
         activity.where(F.col("t") <= last_month)
         .withColumn("next_sale", next_sale)
         .selectExpr("*", f"least(next_sale - t - 1, {LOOKBACK_MONTHS}) AS quiet_months")
@@ -79,6 +80,8 @@ def monthly_panel(activity: DataFrame, stockouts: DataFrame, last_month: int) ->
         .join(outages, [*SERIES, "t"], "left")
         .fillna({"out_share": 0.0})
     )
+    # The features are windows over a series, which sort their rows in these tasks.
+    return partition_if_large(panel, *SERIES)
 
 
 def fit_and_predict(

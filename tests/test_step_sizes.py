@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 import pytest
 from pyspark.sql import DataFrame
 
 from salesmix.analytics import mix
+from salesmix.models import panel
 from salesmix.plans import restatement
 from salesmix.plans.flow import SalesFlow
 from salesmix.session import materialize
@@ -85,3 +88,10 @@ def test_stored_days_meet_their_stockouts_in_small_tasks(flow):
     flow.store("daily_sales", "sku_stockouts")
     report = flow.daily_report(flow.daily_sales)
     assert_spread(report, 2 * SKUS, "revenue = 60 AND out_of_stock_days = 2")
+
+
+def test_trailing_features_are_worked_out_in_small_tasks(flow):
+    activity = materialize(panel.monthly_activity(flow.daily_sales))
+    months = panel.monthly_panel(activity, flow.sku_stockouts, panel.index_of(date(2019, 3, 1)))
+    features = months.selectExpr(f"{panel.trailing('max(qty)', 12)} AS most")
+    assert_spread(features, 3 * SKUS, "most = 3")
