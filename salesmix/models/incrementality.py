@@ -19,6 +19,7 @@ from salesmix.analytics.availability import months_out_of_stock
 from salesmix.functions.dates import month_start
 from salesmix.functions.numbers import snap_to_zero
 from salesmix.operators.catalog import require_product
+from salesmix.operators.partitioning import partition_if_large
 from salesmix.operators.sharing import shared
 from salesmix.operators.skew import attach_group_totals, group_totals
 from salesmix.schemas import GROUP, MONTH, PRODUCT, SERIES
@@ -112,7 +113,8 @@ def _group_months(months: DataFrame, products: DataFrame) -> DataFrame:
         excess = f"ppc_{h} - lines_{h} * try_divide(usual_ppc_{h}, usual_lines_{h})"
         pressure = f"coalesce(try_divide(sum({excess}), sum(usual_lines_{h})), 0)"
         totals.append(F.expr(f"{pressure} AS pressure_{h}"))
-    return require_product(months.withColumns(usual), products).groupBy(*GROUP).agg(*totals)
+    compared = partition_if_large(months, *SERIES).withColumns(usual)
+    return require_product(compared, products).groupBy(*GROUP).agg(*totals)
 
 
 def _with_swings(group_months: DataFrame) -> DataFrame:

@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
+import re
 from datetime import date
 
 import pytest
 from pyspark.sql import DataFrame
 
 from salesmix.analytics import mix
-from salesmix.models import panel
+from salesmix.models import incrementality, panel
 from salesmix.plans import restatement
 from salesmix.plans.flow import SalesFlow
 from salesmix.session import materialize
 from tests.builders import EXAMPLE, order, ppc, stockout, write_tables
-from tests.test_scale import largest_task
+from tests.test_scale import final_plan, largest_task
 from tests.test_task_sizes import session_with
 
 SKUS = 2_000
@@ -51,6 +52,13 @@ def assert_spread(rows: DataFrame, count: int, each: str) -> None:
     assert largest_task(stored) < 1.5 * count / TASKS
 
 
+def tasks_of_last_shuffle(rows: DataFrame, *keys: str) -> int:
+    """Run a query and say into how many tasks it last dealt its rows by `keys`; 0 if it did not."""
+    columns = "".join(rf"{key}#\d+, " for key in keys)
+    found = re.search(rf"hashpartitioning\({columns}(\d+)\), REPARTITION_BY_NUM", final_plan(rows))
+    return int(found[1]) if found else 0
+
+
 def test_growth_is_worked_out_in_small_tasks(flow):
     unchanged = "month_growth <=> if(month(month_start) = 2, 0, NULL)"
     assert_spread(mix.monthly_growth(flow.monthly_sales), 6 * SKUS, unchanged)
@@ -95,3 +103,12 @@ def test_trailing_features_are_worked_out_in_small_tasks(flow):
     months = panel.monthly_panel(activity, flow.sku_stockouts, panel.index_of(date(2019, 3, 1)))
     features = months.selectExpr(f"{panel.trailing('max(qty)', 12)} AS most")
     assert_spread(features, 3 * SKUS, "most = 3")
+
+
+def test_months_are_compared_with_their_usual_in_small_tasks(flow):
+    outages = flow.sku_stockouts.where("month(month_start) = 1")
+    estimate = incrementality.ppc_incrementality(
+        flow.daily_sales, flow.sku_ppc, flow.promotions, outages, flow.products
+    )
+    assert tasks_of_last_shuffle(estimate, "sku", "marketplace") >= TASKS
+    assert [(row.ppc_orders, row.observations) for row in estimate.collect()] == [(2 * SKUS, 1)]
