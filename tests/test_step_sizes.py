@@ -7,9 +7,11 @@ from datetime import date
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from salesmix.analytics import mix
 from salesmix.models import incrementality, panel
+from salesmix.operators import skew
 from salesmix.plans import restatement
 from salesmix.plans.flow import SalesFlow
 from salesmix.session import materialize
@@ -112,3 +114,13 @@ def test_months_are_compared_with_their_usual_in_small_tasks(flow):
     )
     assert tasks_of_last_shuffle(estimate, "sku", "marketplace") >= TASKS
     assert [(row.ppc_orders, row.observations) for row in estimate.collect()] == [(2 * SKUS, 1)]
+
+
+def test_one_large_group_is_accumulated_in_small_tasks(flow):
+    rows = flow.spark.range(8_000).selectExpr("id", "id DIV 8000 AS key", "2 AS units")
+    ranked = materialize(skew.running_totals(rows, ["key"], [F.asc("id")], ["units"]))
+    right = "place = id + 1 AND running_units = 2 * place AND total_units = 16000"
+    assert ranked.count() == ranked.where(right).count() == 8_000
+    assert ranked.groupBy("range_id").count().agg(F.max("count")).first()[0] < 1.5 * ROWS_PER_TASK
+    # Ranges are dealt out by their hash, so a task may get several of them.
+    assert largest_task(ranked) < 8_000 / 3
