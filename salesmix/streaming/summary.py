@@ -19,7 +19,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from salesmix.operators import reports
 from salesmix.operators.catalog import require_product
-from salesmix.operators.skew import join_lookup
+from salesmix.operators.partitioning import partition_if_large
+from salesmix.operators.skew import join_unsorted
 from salesmix.plans import loads
 from salesmix.plans.flow import AttributionRules, SalesFlow
 from salesmix.plans.restatement import SUMMARY_KEY
@@ -120,10 +121,10 @@ class SummaryStream:
 
     def _refresh(self, load: str, months: set[date], groups: DataFrame) -> None:
         def of_groups(rows: DataFrame) -> DataFrame:
-            return join_lookup(rows, groups, PRODUCT, "left_semi")
+            return join_unsorted(rows, groups, PRODUCT, "left_semi")
 
         def of_products(rows: DataFrame) -> DataFrame:
-            return join_lookup(rows, flow.products.select("sku"), ["sku"], "left_semi")
+            return join_unsorted(rows, flow.products.select("sku"), ["sku"], "left_semi")
 
         daily, ppc, stockouts = self._feeds.values()
         flow = SalesFlow(self._spark, self._tables, self._rules)
@@ -151,5 +152,6 @@ def _supersede(table: MonthlyTable, load: str, rows: DataFrame) -> None:
 
 def _newest(keys: Sequence[str], rows: DataFrame) -> DataFrame:
     figures = F.struct(*(column for column in rows.columns if column not in keys))
-    newest = rows.groupBy(*keys).agg(F.max_by(figures, "version").alias("figures"))
+    by_key = partition_if_large(rows, *keys).groupBy(*keys)
+    newest = by_key.agg(F.max_by(figures, "version").alias("figures"))
     return newest.select(*keys, "figures.*")
