@@ -87,3 +87,9 @@ def test_a_large_load_is_written_by_small_tasks_into_few_files(session, tmp_path
 def test_the_newest_rows_are_picked_in_small_tasks(session):
     versions = session.range(2 * len(CELLS)).selectExpr("id DIV 2 AS sku", "id % 2 AS version")
     assert_folded_in_small_tasks(summary._newest(["sku"], versions), "version = 1")
+
+
+def test_overlapping_advertising_exports_are_folded_in_small_tasks(session, tmp_path):
+    lines = [builders.ppc(day, f"a{n}", 4) for n, _, day in CELLS] * 2
+    counts = flow_of(session, tmp_path, ppc_lines=lines).listing_ppc
+    assert_folded_in_small_tasks(counts, "ppc_orders = 4")
