@@ -93,3 +93,9 @@ def test_overlapping_advertising_exports_are_folded_in_small_tasks(session, tmp_
     lines = [builders.ppc(day, f"a{n}", 4) for n, _, day in CELLS] * 2
     counts = flow_of(session, tmp_path, ppc_lines=lines).listing_ppc
     assert_folded_in_small_tasks(counts, "ppc_orders = 4")
+
+
+def test_the_highest_limits_are_picked_in_small_tasks(session, tmp_path):
+    sheet = [(f"S{n}", "2019", m, price, "0.25") for n, m, _ in CELLS for price in ("20", "40")]
+    limits = flow_of(session, tmp_path, liquidation_limits=sheet).price_limits
+    assert_folded_in_small_tasks(limits, "normal_price = 40 AND price_limit = 30")
