@@ -99,3 +99,13 @@ def test_the_highest_limits_are_picked_in_small_tasks(session, tmp_path):
     sheet = [(f"S{n}", "2019", m, price, "0.25") for n, m, _ in CELLS for price in ("20", "40")]
     limits = flow_of(session, tmp_path, liquidation_limits=sheet).price_limits
     assert_folded_in_small_tasks(limits, "normal_price = 40 AND price_limit = 30")
+
+
+def test_inventory_exports_are_folded_in_small_tasks(session, tmp_path):
+    lines = [
+        builders.stockout(f"INVENTORY {month} 2019.csv", f"a{n}", days)
+        for n, month, _ in CELLS
+        for days in (5, None, 2)
+    ]
+    stockouts = flow_of(session, tmp_path, stockout_lines=lines).listing_stockouts
+    assert_folded_in_small_tasks(stockouts, "out_of_stock_days = 2")
