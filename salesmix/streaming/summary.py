@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from salesmix.operators import reports
 from salesmix.operators.catalog import require_product
 from salesmix.operators.partitioning import partition_if_large
-from salesmix.operators.skew import join_unsorted
+from salesmix.operators.screening import screen
 from salesmix.plans import loads
 from salesmix.plans.flow import AttributionRules, SalesFlow
 from salesmix.plans.restatement import SUMMARY_KEY
@@ -59,8 +59,8 @@ class SummaryStream:
             feed: open_table(spark, feeds.result_path(self._feed_roots[feed]))
             for feed, open_table in _FEED_TABLES.items()
         }
-        self._ledger = MonthlyTable(spark, f"{root}/ledger", partial(_newest, MONTH))
-        self._facts = MonthlyTable(spark, feeds.result_path(root), partial(_newest, SUMMARY_KEY))
+        self._ledger = _versioned_table(spark, f"{root}/ledger", MONTH)
+        self._facts = _versioned_table(spark, feeds.result_path(root), SUMMARY_KEY)
 
     def read(self) -> DataFrame:
         """Read the summary as it stands."""
@@ -120,11 +120,17 @@ class SummaryStream:
             self._refresh(load, months, materialize(reduce(DataFrame.union, groups).distinct()))
 
     def _refresh(self, load: str, months: set[date], groups: DataFrame) -> None:
+        """Recompute some groups, picking their rows where they are scanned.
+
+        The screens let a few others through. Such a group passes in every table alike, so it is
+        recomputed whole. Such a SKU has no product in this flow, and so reaches no result.
+        """
+
         def of_groups(rows: DataFrame) -> DataFrame:
-            return join_unsorted(rows, groups, PRODUCT, "left_semi")
+            return screen(rows, groups, PRODUCT)[0]
 
         def of_products(rows: DataFrame) -> DataFrame:
-            return join_unsorted(rows, flow.products.select("sku"), ["sku"], "left_semi")
+            return screen(rows, flow.products, ["sku"])[0]
 
         daily, ppc, stockouts = self._feeds.values()
         flow = SalesFlow(self._spark, self._tables, self._rules)
@@ -145,9 +151,13 @@ class SummaryStream:
         _supersede(self._facts, load, flow.monthly_facts.where(F.col("month_start") >= min(months)))
 
 
+def _versioned_table(spark: SparkSession, path: str, keys: Sequence[str]) -> MonthlyTable:
+    return MonthlyTable(spark, path, partial(_newest, keys), keys=keys)
+
+
 def _supersede(table: MonthlyTable, load: str, rows: DataFrame) -> None:
-    """Append rows that outrank the stored ones with their keys. No export ever removes a key."""
-    table.merge(load, rows.withColumn("version", F.lit(len(table.loads()))))
+    """Append rows, one per key, that outrank the stored ones. No export ever removes a key."""
+    table.merge(load, rows.withColumn("version", F.lit(len(table.loads()))), distinct_keys=True)
 
 
 def _newest(keys: Sequence[str], rows: DataFrame) -> DataFrame:
