orders_in_declared_date_formats: match each date format with less work

Symptom: Loading order lines under six date formats cost 1,881 CPU seconds a GB, nearly all of it in the parsing stage.
Evidence: That stage took 101 s of JVM CPU for 4.6 million lines. Each format was written out twice for the date and twice for its name, with four regular expressions each time. The generated method had 12,161 bytes, too long for the JIT compiler, so it ran interpreted.
Fix: Work out the date and the format's name as separate fields, so that each holds a format once. Read a numeric format with one test and at most one replacement. The method now has 5,083 bytes. When no format fits, match_date gives a struct of nulls instead of null.
Effect: at 1 GB of input CPU 1394 -> 475 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 102 -> 24 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 7037 -> 1957 s, shuffle 0.48 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 3.06 -> 3.06 GB, longest task 110 -> 23 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 1314 -> 488 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.50 GB, longest task 98 -> 22 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -67,15 +67,14 @@ def match_date(column: str, formats: Sequence[str]) -> Column:
     """Like `read_date`, but give a struct of the `date` and the `date_format` that it was read by.
 
     In a format, yyyy is four digits, M and d are one or two, and MMM is an English month name in
-    any case, whole or its first three letters. Other characters stand for themselves.
+    any case, whole or its first three letters. Other characters stand for themselves. Both fields
+    are null if no format fits, and Spark works out only the one that is asked for.
     """
     check_date_formats(formats)
-    dates = ((_read_by_format(F.trim(column), each), F.lit(each)) for each in formats)
-    return F.coalesce(
-        *(
-            F.when(day.isNotNull(), F.struct(day.alias("date"), name.alias("date_format")))
-            for day, name in dates
-        )
+    days = {each: _read_by_format(F.trim(column), each) for each in formats}
+    names = (F.when(day.isNotNull(), each) for each, day in days.items())
+    return F.struct(
+        F.coalesce(*days.values()).alias("date"), F.coalesce(*names).alias("date_format")
     )
 
 
@@ -87,12 +86,17 @@ def _read_by_format(text: Column, date_format: str) -> Column:
     parts = _FIELD_OR_CHARACTER.findall(date_format)
     body = "".join(_FIELDS.get(part) or f"\\x{{{ord(part):x}}}" for part in parts)
     pattern = rf"^{body}(?=[ T]|\z)"
-    groups = enumerate(_fields_of(date_format), start=1)
-    cells = {field: F.regexp_extract(text, pattern, group) for group, field in groups}
-    if "MMM" in cells:
+    groups = {field: group for group, field in enumerate(_fields_of(date_format), start=1)}
+    # Spark's cast reads yyyy-M-d, and ignores what follows a space or a T.
+    if date_format == "yyyy-M-d":
+        written = text
+    elif "M" in groups:
+        written = F.regexp_replace(text, pattern, "${yyyy}-${M}-${d}".format(**groups))
+    else:
+        cells = {field: F.regexp_extract(text, pattern, group) for field, group in groups.items()}
         short_names = F.lit([month[:3].lower() for month in MONTH_NAMES])
-        cells["M"] = F.array_position(short_names, folded(F.left(cells["MMM"], F.lit(3))))
-    written = F.concat_ws("-", cells["yyyy"], cells["M"], cells["d"])
+        month = F.array_position(short_names, folded(F.left(cells["MMM"], F.lit(3))))
+        written = F.concat_ws("-", cells["yyyy"], month, cells["d"])
     return F.when(text.rlike(pattern), written.try_cast("date"))
 
 
